@@ -23,16 +23,18 @@ _DIRECTIONS = {
 }
 
 
-def csv_export(df: DataFrame, path: str, order: list[tuple[str, str]] | None = None) -> None:
+def csv_export(df: DataFrame, path: str, order: list[tuple[str, str]] | None = None,
+               columns: list[str] | None = None) -> None:
     """Write ``df`` as UTF-8 CSV: an unquoted header line, then every non-null field quoted.
 
     ``order`` lists (column, direction) pairs, direction one of ``asc`` (nulls
     first), ``asc_nulls_last``, ``desc`` (nulls last) or ``desc_nulls_first``.
     Rows keep that order across the output: a range-partitioned sort writes
     part files in key order with the header as the very first line of the first
-    part, so no single task has to hold the whole result.
+    part, so no single task has to hold the whole result. ``columns`` picks the
+    exported columns (default: all); order keys need not be exported.
     """
-    cols = df.columns
+    cols = columns or df.columns
     order = order or []
     keys = [F.col(c).alias(f"_k{i}") for i, (c, _) in enumerate(order)]
     body = df.select(F.lit(1).alias("_h"),
