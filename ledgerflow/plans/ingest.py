@@ -178,3 +178,27 @@ SELECT transaction_id, device_type, ip_address, geolocation, fraud_score FROM tr
 """
 
 EVENTS_JSON_ROUNDTRIP_SQL = READ_TRANSACTION_EVENTS_SQL
+
+LOAD_RAW_ZONE_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM customers
+UNION ALL SELECT 'accounts', COUNT(*) FROM accounts
+UNION ALL SELECT 'account_transactions', COUNT(*) FROM account_transactions
+UNION ALL SELECT 'transaction_events', COUNT(*) FROM transaction_events
+"""
+
+RELATIONAL_APPEND_SQL = """
+WITH c AS (SELECT customer_id FROM customers
+           WHERE coalesce(length(name) <= 100, true) AND coalesce(length(email) <= 100, true)
+             AND coalesce(length(phone) <= 20, true)),
+a AS (SELECT account_id FROM accounts
+      WHERE coalesce(length(account_type) <= 50, true)
+        AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM c))),
+t AS (SELECT transaction_id FROM account_transactions
+      WHERE coalesce(length(transaction_type) <= 20, true)
+        AND (account_id IS NULL OR account_id IN (SELECT account_id FROM a)))
+SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM c) AS inserted,
+       (SELECT COUNT(*) FROM customers) - (SELECT COUNT(*) FROM c) AS rejected
+UNION ALL SELECT 'accounts', (SELECT COUNT(*) FROM a), (SELECT COUNT(*) FROM accounts) - (SELECT COUNT(*) FROM a)
+UNION ALL SELECT 'transactions', (SELECT COUNT(*) FROM t),
+       (SELECT COUNT(*) FROM account_transactions) - (SELECT COUNT(*) FROM t)
+"""

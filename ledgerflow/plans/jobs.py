@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports, star
+from ledgerflow.plans import warehouse
 from ledgerflow.plans.privacy import hashed_customers
 from ledgerflow.session import work_dir
 from ledgerflow.sinks import files
@@ -93,3 +94,21 @@ def customer_totals_export(spark: SparkSession, data_dir: str) -> DataFrame:
     files.csv_export(text, out, [("_total", "desc"), ("name", "asc"), ("email", "asc")],
                      columns=["name", "email", "total_transaction_amount"])
     return files.read_csv_export(spark, out).select("name", "email", "total_transaction_amount")
+
+
+
+REGISTER_STAR_TABLES_SQL = (
+    f"SELECT 'dim_customers' AS table_name, COUNT(*) AS row_count FROM ({warehouse.DIM_CUSTOMERS_SQL})\n"
+    f"UNION ALL SELECT 'dim_accounts', COUNT(*) FROM ({warehouse.DIM_ACCOUNTS_SQL})\n"
+    f"UNION ALL SELECT 'dim_dates', COUNT(*) FROM ({warehouse.DIM_DATES_SQL})\n"
+    f"UNION ALL SELECT 'fact_transactions', COUNT(*) FROM ({warehouse.FACT_TRANSACTIONS_SQL})\n")
+
+CUSTOMER_TOTALS_EXPORT_SQL = (
+    "SELECT name, email, CAST(total_transaction_amount AS VARCHAR) AS total_transaction_amount FROM ("
+    + warehouse.CUSTOMER_TOTALS_SQL + ")")
+
+PRIVATE_STAR_SCHEMA_JOB_SQL = """
+SELECT customer_id AS customer_key, sha256(name) AS name, sha256(email) AS email,
+       sha256(address) AS address, sha256(phone) AS phone
+FROM customers
+"""

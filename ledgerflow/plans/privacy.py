@@ -83,3 +83,16 @@ FROM customers
 PII_DETOKENIZE_SQL = """
 SELECT customer_id AS customer_key, name, email, address, phone FROM customers
 """
+
+PII_MASK_CUSTOMERS_SQL = r"""
+SELECT customer_id AS customer_key,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(name, '\p{Lu}', chr(1), 'g'),
+    '\p{L}', 'x', 'g'), chr(1), 'X', 'g'), '\p{Nd}', 'n', 'g') AS name,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(email, '\p{Lu}', chr(1), 'g'),
+    '\p{L}', 'x', 'g'), chr(1), 'X', 'g'), '\p{Nd}', 'n', 'g') AS email,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(address, '\p{Lu}', chr(1), 'g'),
+    '\p{L}', 'x', 'g'), chr(1), 'X', 'g'), '\p{Nd}', 'n', 'g') AS address,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(phone, '\p{Lu}', chr(1), 'g'),
+    '\p{L}', 'x', 'g'), chr(1), 'X', 'g'), '\p{Nd}', 'n', 'g') AS phone
+FROM customers
+"""
