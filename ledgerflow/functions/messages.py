@@ -87,14 +87,23 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_LOCAL_TIME), text.try_cast("timestamp_ntz"))
 
 
-def normalize_number(value: Column) -> Column:
-    """Replace a fractional JSON number by the shortest decimal of its double.
+# A JSON string literal or a JSON number, whichever starts first: strings are consumed
+# whole, so digits inside text are never taken for numbers.
+_STRING_OR_NUMBER = _STRING + r"|-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
-    Integers, strings, booleans, nulls, lists and objects pass unchanged.
+
+def shortest_numbers(json_text: Column) -> Column:
+    """Rewrite every fractional number in JSON text as the shortest decimal of its double.
+
+    Works at any depth of lists and objects: the text is cut into string/number
+    tokens and the pieces between them; fractional numbers (with a point or an
+    exponent) go through DOUBLE and back to text, integers and strings are kept.
     """
-    k = kind(value)
-    return F.when(k.rlike(FRACTION_KIND),
-                  F.parse_json(F.variant_get(value, "$", "double").cast("string"))).otherwise(value)
+    tokens = F.regexp_extract_all(json_text, F.lit(_STRING_OR_NUMBER), 0)
+    pieces = F.split(json_text, _STRING_OR_NUMBER, -1)
+    fixed = F.transform(tokens, lambda t: F.when(t.startswith('"'), t)
+                        .when(t.rlike("[.eE]"), t.cast("double").cast("string")).otherwise(t))
+    return F.array_join(F.zip_with(pieces, fixed, lambda p, t: F.concat(p, F.coalesce(t, F.lit("")))), "")
 
 
 def with_fields(fields: Column, **values: Column) -> Column:

@@ -94,13 +94,10 @@ def tiered(messages: DataFrame, rules=CODE_TIERS, default: str = CODE_DEFAULT) -
 
 
 def stored_payload(fields: Column, **set_fields: Column) -> Column:
-    """The stored JSON object: every input field, top-level fractional numbers as the
-    shortest decimal of their double, and ``set_fields`` replacing same-named ones.
-
-    Numbers nested inside lists and objects keep their exact decimal value.
-    """
-    normalized = F.transform_values(fields, lambda _, v: m.normalize_number(v))
-    return m.object_json(m.with_fields(normalized, **set_fields))
+    """The stored JSON object: every input field at any depth, with ``set_fields``
+    replacing same-named ones; integers stay exact and every other number becomes
+    the shortest decimal of its double."""
+    return m.shortest_numbers(m.object_json(m.with_fields(fields, **set_fields)))
 
 
 def item_log(messages: DataFrame, processed_at: Column | None = None) -> DataFrame:
