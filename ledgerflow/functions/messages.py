@@ -29,22 +29,26 @@ FRACTION_KIND = r"^(FLOAT|DOUBLE|DECIMAL\([0-9]+,[1-9][0-9]*\))$"
 ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
-def holds_one_value(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is exactly one JSON value surrounded only by white space.
+def json_skeleton(body: Column) -> Column:
+    """The body with every string literal blanked to ``""`` (structure, numbers and literals stay)."""
+    return F.regexp_replace(body, F.lit(_STRING), F.lit('""'))
 
-    ``parsed`` is ``try_parse_json(body)``; where it is null the body is not JSON
-    at all. String literals are blanked, then innermost bracket pairs collapse
-    to ``0`` once per nesting level, so a lone object or array ends as ``0`` and a
-    scalar as one token; anything left over is text after the value.
+
+def holds_one_value(skeleton: Column) -> Column:
+    """True when a body that starts with a valid JSON value holds nothing after it.
+
+    ``skeleton`` is :func:`json_skeleton` of a body whose first value parses
+    (``try_parse_json`` is not null). A flat object or array (one bracket pair)
+    and a lone scalar are recognised by one pattern each; otherwise innermost
+    bracket pairs collapse to ``0`` once per nesting level, so a lone container
+    ends as ``0``; anything left over is text after the value.
     """
-    skeleton = F.regexp_replace(body, F.lit(_STRING), F.lit('""'))
+    flat = skeleton.rlike(f"^{_WS}{_INNERMOST}{_WS}$")
+    scalar = skeleton.rlike(f"^{_WS}{_SCALAR}{_WS}$")
     opens = F.length(skeleton) - F.length(F.regexp_replace(skeleton, F.lit(r"[\[{]"), F.lit("")))
-    collapsed = F.aggregate(F.sequence(F.lit(0), opens), skeleton,
+    collapsed = F.aggregate(F.sequence(F.lit(1), opens), skeleton,
                             lambda acc, _: F.regexp_replace(acc, F.lit(_INNERMOST), F.lit("0")))
-    container = F.schema_of_variant(parsed).rlike(r"^(OBJECT|ARRAY)")
-    return (F.when(parsed.isNull(), F.lit(False))
-            .when(container, collapsed.rlike(f"^{_WS}0{_WS}$"))
-            .otherwise(collapsed.rlike(f"^{_WS}{_SCALAR}{_WS}$")))
+    return F.when(flat | scalar, F.lit(True)).otherwise(collapsed.rlike(f"^{_WS}0{_WS}$"))
 
 
 def kind(value: Column) -> Column:
@@ -60,22 +64,23 @@ def text_field(value: Column) -> Column:
     return F.when(kind(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-def exact_amount(value: Column, to: str = "decimal(38,18)") -> Column:
+def exact_amount(value: Column, to: str = "decimal(38,18)", k: Column | None = None) -> Column:
     """A JSON number as a decimal.
 
     Integers keep their exact value; any other number becomes the shortest
     decimal that reads back as the same double (500.00000000000001 gives 500).
     Missing, booleans and non-numbers give null, as do values the type cannot hold.
+    ``k`` is the value's :func:`kind` when already computed.
     """
-    k = kind(value)
+    k = kind(value) if k is None else k
     return (F.when(k.rlike(INTEGER_KIND), F.try_variant_get(value, "$", to))
             .when(k.rlike(FRACTION_KIND),
                   F.try_variant_get(value, "$", "double").try_cast(to)))
 
 
-def tier_value(value: Column) -> Column:
+def tier_value(value: Column, k: Column | None = None) -> Column:
     """The amount as the tiering compares it: the nearest double; true 1, false or missing 0."""
-    k = kind(value)
+    k = kind(value) if k is None else k
     return (F.when(k.rlike(NUMERIC_KIND), F.try_variant_get(value, "$", "double"))
             .when(k == "BOOLEAN", F.when(F.variant_get(value, "$", "boolean"), F.lit(1.0))
                   .otherwise(F.lit(0.0)))
@@ -98,7 +103,13 @@ def shortest_numbers(json_text: Column) -> Column:
     Works at any depth of lists and objects: the text is cut into string/number
     tokens and the pieces between them; fractional numbers (with a point or an
     exponent) go through DOUBLE and back to text, integers and strings are kept.
+    A decimal of at most 15 significant digits already is the shortest form of
+    its double, so only texts with a run of 16 or more digits are rewritten.
     """
+    return F.when(json_text.rlike(r"[0-9][0-9.]{15}"), _rewrite_numbers(json_text)).otherwise(json_text)
+
+
+def _rewrite_numbers(json_text: Column) -> Column:
     tokens = F.regexp_extract_all(json_text, F.lit(_STRING_OR_NUMBER), 0)
     pieces = F.split(json_text, _STRING_OR_NUMBER, -1)
     fixed = F.transform(tokens, lambda t: F.when(t.startswith('"'), t)

@@ -40,18 +40,19 @@ def assign_serial_keys(df: DataFrame, order: list[Column], key: str = "serial_ke
                                .cast("bigint")).drop("_mid", "_part", "_offset")
 
 
-def nearest_rank_values(values: DataFrame, column: str, fractions: dict[str, float]) -> DataFrame:
+def nearest_rank_values(values: DataFrame, column: str, fractions: dict[str, float],
+                        n: int | None = None) -> DataFrame:
     """Exact nearest-rank percentiles of ``column``: the value at position ceil(p * n).
 
     Returns one row with a column per name in ``fractions``; null when there are
-    no values. Works through :func:`assign_serial_keys`, so no task ever holds
+    no values. ``n``, the number of non-null values, saves a counting pass when known. Works through :func:`assign_serial_keys`, so no task ever holds
     more than one range partition of the values.
     """
     import math
     from fractions import Fraction
 
     vals = values.select(column).where(F.col(column).isNotNull())
-    n = vals.count()
+    n = vals.count() if n is None else n
     wanted = {name: max(1, math.ceil(Fraction(str(p)) * n)) for name, p in fractions.items()}
     numbered = assign_serial_keys(vals, [F.asc(column)], "_pos")
     picked = numbered.where(F.col("_pos").isin(sorted(set(wanted.values()))))

@@ -42,18 +42,42 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``reject_reason`` is null for accepted messages.
     """
     allow_repeated_keys(messages.sparkSession)
-    parsed = F.try_parse_json("body")
-    fields = F.try_variant_get(parsed, "$", "map<string,variant>")
-    tid, amount = F.col("_fields")["transaction_id"], F.col("_fields")["amount"]
-    reason = (F.when(~m.holds_one_value(F.col("body"), F.col("_doc")), F.lit("malformed_json"))
+    doc = spread(messages).withColumn("_doc", F.try_parse_json("body"))
+    doc = doc.withColumns({
+        "_skeleton": F.when(F.col("_doc").isNotNull(), m.json_skeleton(F.col("body"))),
+        "_fields": F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"),
+    })
+    doc = doc.withColumns({
+        "_tid_kind": m.kind(F.col("_fields")["transaction_id"]),
+        "_amount_kind": m.kind(F.col("_fields")["amount"]),
+    })
+    tid_kind, amount_kind = F.col("_tid_kind"), F.col("_amount_kind")
+    reason = (F.when(F.col("_doc").isNull() | ~m.holds_one_value(F.col("_skeleton")), F.lit("malformed_json"))
               .when(F.col("_fields").isNull(), F.lit("not_object"))
-              .when((m.kind(tid) != "STRING") | (m.kind(tid).isNull()), F.lit("bad_transaction_id"))
-              .when(F.length(F.variant_get(tid, "$", "string")) == 0, F.lit("bad_transaction_id"))
-              .when(amount.isNotNull() & ~(m.kind(amount).rlike(m.NUMERIC_KIND) | (m.kind(amount) == "BOOLEAN")),
+              .when(tid_kind.isNull() | (tid_kind != "STRING"), F.lit("bad_transaction_id"))
+              .when(F.length(F.variant_get(F.col("_fields")["transaction_id"], "$", "string")) == 0,
+                    F.lit("bad_transaction_id"))
+              .when(amount_kind.isNotNull() & ~(amount_kind.rlike(m.NUMERIC_KIND) | (amount_kind == "BOOLEAN")),
                     F.lit("bad_amount")))
-    return (messages.withColumn("_doc", parsed)
-            .withColumn("_fields", fields)
-            .withColumn("reject_reason", reason))
+    # The never-true spark_partition_id() test makes reject_reason nondeterministic,
+    # so Catalyst keeps filters on it above this projection instead of inlining the
+    # decoding into them (which would parse each body once per condition, and do
+    # it before the spread).
+    barrier = F.when(F.spark_partition_id() < 0, F.lit("malformed_json")).otherwise(reason)
+    return doc.withColumn("reject_reason", barrier).drop("_skeleton")
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread a message scan over all cores when it arrives in fewer partitions.
+
+    Decoding is CPU-bound, and a small queue file is a single scan split; a
+    round-robin shuffle of the raw rows is far cheaper than decoding them in
+    one task. Scans that already have enough splits are left alone.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.isStreaming or messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -69,9 +93,9 @@ def with_typed_fields(decoded: DataFrame) -> DataFrame:
     """Typed columns for the known fields (text only when the field is a JSON string)."""
     f = F.col("_fields")
     cols = {name: m.text_field(f[name]) for name in TEXT_FIELDS}
-    cols["amount"] = m.exact_amount(f["amount"])
+    cols["amount"] = m.exact_amount(f["amount"], k=F.col("_amount_kind"))
     cols["event_time"] = m.event_time(cols["transaction_timestamp_utc"])
-    cols["_tier_value"] = m.tier_value(f["amount"])
+    cols["_tier_value"] = m.tier_value(f["amount"], k=F.col("_amount_kind"))
     return decoded.withColumns(cols)
 
 
@@ -93,11 +117,16 @@ def tiered(messages: DataFrame, rules=CODE_TIERS, default: str = CODE_DEFAULT) -
     return tiered_decoded(decode_messages(messages), rules, default)
 
 
-def stored_payload(fields: Column, **set_fields: Column) -> Column:
-    """The stored JSON object: every input field at any depth, with ``set_fields``
+def with_payload(df: DataFrame, name: str = "payload", **set_fields: Column) -> DataFrame:
+    """Add the stored JSON object: every input field at any depth, ``set_fields``
     replacing same-named ones; integers stay exact and every other number becomes
-    the shortest decimal of its double."""
-    return m.shortest_numbers(m.object_json(m.with_fields(fields, **set_fields)))
+    the shortest decimal of its double.
+
+    The object is serialised once into its own column, which the number
+    normalisation then reads.
+    """
+    raw = m.object_json(m.with_fields(F.col("_fields"), **set_fields))
+    return df.withColumn("_json", raw).withColumn(name, m.shortest_numbers(F.col("_json"))).drop("_json")
 
 
 def item_log(messages: DataFrame, processed_at: Column | None = None) -> DataFrame:
@@ -112,11 +141,9 @@ def items_from_decoded(decoded: DataFrame, processed_at: Column | None = None) -
     """Stored items of the accepted messages of a decoded frame."""
     stamp = processed_at if processed_at is not None else utc_now()
     items = tiered_decoded(decoded).withColumn("processed_at_utc", stamp)
-    payload = stored_payload(F.col("_fields"),
-                             transaction_category=F.col("transaction_category"),
-                             processed_at_utc=m.iso_timestamp(F.col("processed_at_utc")))
-    return items.withColumn("payload", payload).select(
-        "seq", *ITEM_COLUMNS, "processed_at_utc", "payload")
+    items = with_payload(items, transaction_category=F.col("transaction_category"),
+                         processed_at_utc=m.iso_timestamp(F.col("processed_at_utc")))
+    return items.select("seq", *ITEM_COLUMNS, "processed_at_utc", "payload")
 
 
 def utc_now() -> Column:
@@ -166,12 +193,19 @@ def stream_counts(decoded: DataFrame) -> DataFrame:
     return one.selectExpr(f"stack({len(names)}, {stacked}) as (outcome, messages)")
 
 
+def outcome_counts() -> list[Column]:
+    """Aggregates for one batch's outcomes: received, stored and each rejection reason."""
+    acc = F.col("reject_reason").isNull()
+    return ([F.count(F.lit(1)).alias("received"), F.count_if(acc).alias("stored")]
+            + [F.count_if(F.col("reject_reason") == r).alias(r) for r in REJECT_REASONS])
+
+
 def amounts_rounded(messages: DataFrame) -> DataFrame:
     """Accepted numeric amounts with their two-decimal money value (half to even).
 
     Null when the rounded value needs more than ten integer digits.
     """
     typed = with_typed_fields(accepted(decode_messages(messages)))
-    numeric = typed.where(m.kind(F.col("_fields")["amount"]).rlike(m.NUMERIC_KIND))
+    numeric = typed.where(F.col("_amount_kind").rlike(m.NUMERIC_KIND))
     return numeric.select("seq", "transaction_id", "amount",
                           F.bround("amount", 2).try_cast("decimal(12,2)").alias("amount_2dp"))

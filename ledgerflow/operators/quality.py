@@ -85,42 +85,67 @@ def too_long_rows(df: DataFrame, table_name: str) -> F.Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _check(name: str, table: str, count_col) -> DataFrame:
-    return count_col.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
-                            F.col("violations").cast("bigint").alias("violations"))
+def _cells(df: DataFrame, table: str, checks: dict[str, F.Column]) -> DataFrame:
+    """Evaluate several counting aggregates in one pass; one (check, table, violations) row each."""
+    row = df.agg(*[c.cast("bigint").alias(name) for name, c in checks.items()])
+    stacked = ", ".join(f"'{name}', `{name}`" for name in checks)
+    return row.selectExpr(f"stack({len(checks)}, {stacked}) as (check_name, violations)") \
+        .select("check_name", F.lit(table).alias("table_name"), "violations")
+
+
+def _row_and_key_repeats(df: DataFrame, key: str, table: str) -> DataFrame:
+    """duplicate_row and repeated_key from one aggregation over whole rows.
+
+    Grouping by every column counts identical rows (partial aggregation
+    collapses copies map-side); regrouping those counts by key gives how many
+    rows share each non-null key. Both cells read the same shuffle.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    dup = per_row.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
+    per_key = per_row.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_n").alias("_k"))
+    rep = per_key.agg(F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).alias("violations"))
+    cell = lambda frame, check: frame.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
+                                             F.col("violations").cast("bigint").alias("violations"))
+    return cell(dup, "duplicate_row").unionByName(cell(rep, "repeated_key"))
+
+
+def _count_cell(df: DataFrame, check: str, table: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "violations")
 
 
 def quality_summary(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
                     events: DataFrame) -> DataFrame:
-    """One scorecard row per (check, table): 21 rows, zero where clean."""
-    tables = {"customers": (customers, "customer_id"), "accounts": (accounts, "account_id"),
-              "account_transactions": (transactions, "transaction_id"),
-              "transaction_events": (events, "transaction_id")}
-    parts = []
-    for name, (df, key) in tables.items():
-        parts.append(_check("null_key", name, df.agg(F.count_if(F.col(key).isNull()).alias("violations"))))
-        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")) \
-            .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-        parts.append(_check("repeated_key", name, repeated))
-        dup = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")) \
-            .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
-        parts.append(_check("duplicate_row", name, dup))
-    parts.append(_check("null_reference", "accounts",
-                        accounts.agg(F.count_if(F.col("customer_id").isNull()).alias("violations"))))
-    parts.append(_check("null_reference", "account_transactions",
-                        transactions.agg(F.count_if(F.col("account_id").isNull()).alias("violations"))))
-    refs = [("accounts", accounts, customers, "customer_id", "customer_id"),
-            ("account_transactions", transactions, accounts, "account_id", "account_id"),
-            ("transaction_events", events, transactions, "transaction_id", "transaction_id")]
-    for name, child, parent, ck, pk in refs:
-        parts.append(_check("missing_parent", name,
-                            orphans(child, parent, ck, pk).agg(F.count(F.lit(1)).alias("violations"))))
-    for name in ("customers", "accounts", "account_transactions"):
-        df = tables[name][0]
-        parts.append(_check("too_long", name, df.agg(F.count_if(too_long_rows(df, name)).alias("violations"))))
-    no_event = transactions.join(events.select("transaction_id").where(F.col("transaction_id").isNotNull()),
-                                 "transaction_id", "left_anti")
-    parts.append(_check("no_event", "account_transactions", no_event.agg(F.count(F.lit(1)).alias("violations"))))
+    """One scorecard row per (check, table): 21 rows, zero where clean.
+
+    Null keys, null references and over-long values are counted in one scan per
+    table; duplicate rows and repeated keys share one aggregation per table;
+    missing parents and transactions without events are anti-joins.
+    """
+    def null(c: str) -> F.Column:
+        return F.count_if(F.col(c).isNull())
+
+    parts = [
+        _cells(customers, "customers", {"null_key": null("customer_id"),
+                                        "too_long": F.count_if(too_long_rows(customers, "customers"))}),
+        _cells(accounts, "accounts", {"null_key": null("account_id"), "null_reference": null("customer_id"),
+                                      "too_long": F.count_if(too_long_rows(accounts, "accounts"))}),
+        _cells(transactions, "account_transactions", {
+            "null_key": null("transaction_id"), "null_reference": null("account_id"),
+            "too_long": F.count_if(too_long_rows(transactions, "account_transactions"))}),
+        _cells(events, "transaction_events", {"null_key": null("transaction_id")}),
+    ]
+    for name, df, key in (("customers", customers, "customer_id"), ("accounts", accounts, "account_id"),
+                          ("account_transactions", transactions, "transaction_id"),
+                          ("transaction_events", events, "transaction_id")):
+        parts.append(_row_and_key_repeats(df, key, name))
+    refs = [("accounts", accounts, customers, "customer_id"),
+            ("account_transactions", transactions, accounts, "account_id"),
+            ("transaction_events", events, transactions, "transaction_id")]
+    for name, child, parent, k in refs:
+        parts.append(_count_cell(orphans(child, parent, k, k), "missing_parent", name))
+    no_event = transactions.join(events.select("transaction_id"), "transaction_id", "left_anti")
+    parts.append(_count_cell(no_event, "no_event", "account_transactions"))
     return reduce(DataFrame.unionByName, parts)
 
 

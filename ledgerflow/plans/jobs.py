@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,12 @@ def build_star_schema(raw: RawTables, out_dir: str, salt: str | None = None) ->
         "dim_dates": star.dim_dates(raw.transactions),
         "fact_transactions": star.fact_transactions(raw.transactions, raw.accounts, raw.events),
     }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        files.parquet_overwrite(df, paths[name])
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    # The four writes are independent; submitting them together lets the small
+    # dimension jobs run beside the fact job instead of after it.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(files.parquet_overwrite, df, paths[name]) for name, df in tables.items()]:
+            done.result()
     return paths
 
 

@@ -73,8 +73,7 @@ def latest_payment_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_payload_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored JSON object of each accepted message with its category set."""
     t = payments.tiered(_messages(spark, data_dir))
-    return t.select("seq", payments.stored_payload(
-        F.col("_fields"), transaction_category=F.col("transaction_category")).alias("payload"))
+    return payments.with_payload(t, transaction_category=F.col("transaction_category")).select("seq", "payload")
 
 
 def payment_amounts_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def delivery_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation-to-queue latency: exact min, max, mean and nearest-rank percentiles."""
     lat = _latencies(spark, data_dir).persist()
     stats = _latency_stats(lat).first()
-    pct = keys.nearest_rank_values(lat, "latency_ms", PERCENTILES).first()
+    pct = keys.nearest_rank_values(lat, "latency_ms", PERCENTILES, n=stats["messages"]).first()
     lat.unpersist()
     row = (stats["messages"], stats["min_ms"], pct["p50_ms"], pct["p95_ms"], pct["p99_ms"],
            stats["max_ms"], stats["mean_ms"], stats["under_100ms"])

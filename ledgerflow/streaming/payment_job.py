@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,17 +31,22 @@ class PaymentStreamJob:
         self.table = table
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's items, rejects and counts (each idempotent per batch_id)."""
-        messages = batch.persist()
-        decoded = payments.decode_messages(messages)
-        self.table.write_batch(payments.items_from_decoded(decoded), batch_id)
+        """Write one micro-batch's items, rejects and counts (each idempotent per batch_id).
+
+        The batch is decoded once and cached; its outcome counts are observed
+        while the items are written, so counting costs no extra pass.
+        """
+        spark = batch.sparkSession
+        decoded = payments.decode_messages(batch).drop("_doc").persist()
+        observation = Observation(f"payment_batch_{batch_id}")
+        observed = decoded.observe(observation, *payments.outcome_counts())
+        self.table.write_batch(payments.items_from_decoded(observed), batch_id)
         self.table.write_rejects(payments.rejected(decoded), batch_id)
-        counts = payments.stream_counts(decoded)
-        self.table.write_counts(counts, batch_id)
-        summary = {r.outcome: r.messages for r in self.table.spark.read.parquet(
-            f"{self.table.root}/counts/batch_id={batch_id}").collect()}
-        log.info("payment batch %s: %s", batch_id, summary)
-        messages.unpersist()
+        counts = observation.get
+        self.table.write_counts(spark.createDataFrame(list(counts.items()), "outcome string, messages bigint"),
+                                batch_id)
+        log.info("payment batch %s: %s", batch_id, counts)
+        decoded.unpersist()
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = False,
               processing_time: str = BATCH_WINDOW, handler=None) -> StreamingQuery:
