@@ -36,13 +36,15 @@ def allow_repeated_keys(spark) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, spread_first: bool = True) -> DataFrame:
     """Add ``_fields`` (the object as map of name to variant) and ``reject_reason``.
 
-    ``reject_reason`` is null for accepted messages.
+    ``reject_reason`` is null for accepted messages. With ``spread_first`` a scan
+    that arrives in fewer partitions than cores is spread out first (see
+    :func:`spread`); callers that partition the messages themselves pass False.
     """
     allow_repeated_keys(messages.sparkSession)
-    doc = spread(messages).withColumn("_doc", F.try_parse_json("body"))
+    doc = (spread(messages) if spread_first else messages).withColumn("_doc", F.try_parse_json("body"))
     doc = doc.withColumns({
         "_skeleton": F.when(F.col("_doc").isNotNull(), m.json_skeleton(F.col("body"))),
         "_fields": F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"),

@@ -10,20 +10,22 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators import payments
 from ledgerflow.session import work_dir
 from ledgerflow.sinks.keyed import KeyedPaymentTable
 from ledgerflow.sources.tables import RawTables
 from ledgerflow.streaming import payment_job, queue, running_totals
 
 QUEUE_FILES = 8
-FILES_PER_TRIGGER = 2
+FILES_PER_TRIGGER = 4
 
 
 class _Run:
     """Folders of one run: drop folder, keyed table, checkpoints."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER):
         self.spark = spark
+        self.files_per_trigger = files_per_trigger
         self.root = work_dir(spark, name)
         self.queue = f"{self.root}/queue"
         self.table = KeyedPaymentTable(spark, f"{self.root}/table")
@@ -31,7 +33,7 @@ class _Run:
         queue.publish_to_folder(RawTables(spark, data_dir).payment_messages, self.queue, QUEUE_FILES)
 
     def source(self) -> DataFrame:
-        return queue.folder_stream(self.spark, self.queue, FILES_PER_TRIGGER)
+        return queue.folder_stream(self.spark, self.queue, self.files_per_trigger)
 
     def run(self, handler=None) -> None:
         job = payment_job.PaymentStreamJob(self.table)
@@ -61,14 +63,13 @@ def payment_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     next batch wrote everything but before the stream committed it. Both
     batches are replayed on restart and overwrite their own output.
     """
-    run = _Run(spark, data_dir, "payment_stream_restart")
+    run = _Run(spark, data_dir, "payment_stream_restart", files_per_trigger=2)
     job = payment_job.PaymentStreamJob(run.table)
     seen = {"n": 0}
 
     def crash_mid_batch(batch, batch_id):
         seen["n"] += 1
         if seen["n"] == 2:
-            from ledgerflow.operators import payments
             run.table.write_batch(payments.item_log(batch), batch_id)
             raise Interrupted(f"stopped inside batch {batch_id}")
         job.process_batch(batch, batch_id)
