@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import messages as m
+from ledgerflow.functions.money import round_money
 from ledgerflow.functions.tiers import CODE_DEFAULT, CODE_TIERS, amount_tier
 
 REJECT_REASONS = ("malformed_json", "not_object", "bad_transaction_id", "bad_amount")
@@ -209,5 +210,4 @@ def amounts_rounded(messages: DataFrame) -> DataFrame:
     """
     typed = with_typed_fields(accepted(decode_messages(messages)))
     numeric = typed.where(F.col("_amount_kind").rlike(m.NUMERIC_KIND))
-    return numeric.select("seq", "transaction_id", "amount",
-                          F.bround("amount", 2).try_cast("decimal(12,2)").alias("amount_2dp"))
+    return numeric.select("seq", "transaction_id", "amount", round_money(F.col("amount")).alias("amount_2dp"))

@@ -73,3 +73,19 @@ def fact_transactions(transactions: DataFrame, accounts: DataFrame, events: Data
         F.col("customer_id").alias("customer_key"),
         "amount", "transaction_type", "device_type", "fraud_score", *account_columns,
     )
+
+
+def flatten_documents(events: DataFrame) -> DataFrame:
+    """Event documents with geolocation flattened into plain country and city columns."""
+    return events.select("transaction_id", "device_type", "ip_address",
+                         F.col("geolocation.country").alias("country"), F.col("geolocation.city").alias("city"),
+                         "fraud_score")
+
+
+def nest_documents(flat: DataFrame) -> DataFrame:
+    """The inverse of :func:`flatten_documents`: country and city back into geolocation.
+
+    A geolocation that was null comes back as one whose fields are null.
+    """
+    return flat.select("transaction_id", "device_type", "ip_address",
+                       F.struct("country", "city").alias("geolocation"), "fraud_score")

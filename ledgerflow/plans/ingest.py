@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.messages import iso_timestamp
 from ledgerflow.functions.text import prefixed_id
-from ledgerflow.operators import keys, quality
+from ledgerflow.operators import keys, quality, star
 from ledgerflow.session import work_dir
 from ledgerflow.sinks import files
 from ledgerflow.sources.tables import RawTables, read_transaction_events, table_path
@@ -116,10 +116,7 @@ def events_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event documents with geolocation flattened into country and city."""
-    ev = RawTables(spark, data_dir).events
-    return ev.select("transaction_id", "device_type", "ip_address",
-                     F.col("geolocation.country").alias("country"), F.col("geolocation.city").alias("city"),
-                     "fraud_score")
+    return star.flatten_documents(RawTables(spark, data_dir).events)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

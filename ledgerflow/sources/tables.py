@@ -40,6 +40,21 @@ def read_transaction_events(spark: SparkSession, path: str) -> DataFrame:
     return read_with_declared_schema(spark, path, schemas.TRANSACTION_EVENTS, "transaction_id")
 
 
+def document_full_load(spark: SparkSession, export_path: str, raw_path: str, schema=None,
+                       key: str = "transaction_id") -> int:
+    """Snapshot a JSON document export into the raw zone as nested Parquet.
+
+    Documents are read with the declared schema (nesting kept, unknown fields
+    ignored) and the previous snapshot is replaced. Returns the row count of
+    the new snapshot.
+    """
+    docs = spark.read.schema(schema or schemas.TRANSACTION_EVENTS).json(export_path)
+    if key not in docs.columns:
+        raise ValueError(f"declared schema lacks the key column {key!r}")
+    docs.write.mode("overwrite").parquet(raw_path)
+    return spark.read.parquet(raw_path).count()
+
+
 class RawTables:
     """The four raw inputs of the star-schema job, read lazily from one folder."""
 

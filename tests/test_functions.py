@@ -80,3 +80,34 @@ def test_payments_csv_round_trip(spark, odd_dir):
                         "transaction_timestamp_utc,user_id")
     first = next(csv.reader([lines[1]]))
     assert lines[1].startswith('"') and len(first) == 8
+
+
+def test_round_money_half_even(spark):
+    from ledgerflow.functions.money import round_money
+    df = spark.createDataFrame([("2.675",), ("2.665",), ("-0.125",), ("12345678901.999",)], "v string")
+    got = [r.r for r in df.select(round_money(F.col("v").cast("decimal(38,18)")).alias("r")).collect()]
+    assert got == [Decimal("2.68"), Decimal("2.66"), Decimal("-0.12"), None]
+
+
+def test_nest_flatten_law(spark, odd_dir):
+    from ledgerflow.operators.star import flatten_documents, nest_documents
+    from ledgerflow.sources.tables import read_transaction_events
+    ev = read_transaction_events(spark, os.path.join(odd_dir, "transaction_events.parquet"))
+    back = nest_documents(flatten_documents(ev))
+    fixed = ev.withColumn("geolocation", F.when(F.col("geolocation").isNull(),
+                                                F.struct(F.lit(None).cast("string").alias("country"),
+                                                         F.lit(None).cast("string").alias("city")))
+                          .otherwise(F.col("geolocation")))
+    assert back.exceptAll(fixed).count() == 0 and fixed.exceptAll(back).count() == 0
+
+
+def test_document_full_load(spark, odd_dir, tmp_path):
+    from ledgerflow.sinks.files import document_append
+    from ledgerflow.sources.tables import document_full_load, read_transaction_events
+    ev = read_transaction_events(spark, os.path.join(odd_dir, "transaction_events.parquet"))
+    export = str(tmp_path / "export")
+    document_append(ev, export)
+    n = document_full_load(spark, export, str(tmp_path / "raw"))
+    assert n == ev.count()
+    again = spark.read.parquet(str(tmp_path / "raw"))
+    assert again.exceptAll(ev).count() == 0 and ev.exceptAll(again).count() == 0
