@@ -17,18 +17,22 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int) -> DataFrame:
     return counts.where(F.col("_rows") > hot_rows).select(key)
 
 
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Inner equi-join of ``big`` to ``small`` on ``key`` with hot keys joined by broadcast.
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int, how: str = "inner") -> DataFrame:
+    """Equi-join of ``big`` to ``small`` on ``key`` with hot keys joined by broadcast.
 
-    Rows of ``big`` whose key is hot are joined to the matching rows of
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: joins in
+    which each row of ``big`` is answered by the rows of ``small`` with its own
+    key. Rows of ``big`` whose key is hot are joined to the matching rows of
     ``small`` through a broadcast (the hot set is bounded by rows / ``hot_rows``
     keys), so no task receives a hot key's rows through a shuffle. All other
-    rows take an ordinary shuffled join, where no key exceeds ``hot_rows``
-    rows. The result equals ``big.join(small, key)``.
+    rows, null keys included, take an ordinary shuffled join, where no key
+    exceeds ``hot_rows`` rows. The result equals ``big.join(small, key, how)``.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
     hot = hot_keys(big, key, hot_rows).withColumn("_hot", F.lit(True))
     tagged = big.join(F.broadcast(hot), key, "left")
     hot_small = small.join(F.broadcast(hot.select(key)), key, "left_semi")
-    hot_part = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_small), key)
-    cold_part = tagged.where(F.col("_hot").isNull()).drop("_hot").join(small, key)
+    hot_part = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_small), key, how)
+    cold_part = tagged.where(F.col("_hot").isNull()).drop("_hot").join(small, key, how)
     return hot_part.unionByName(cold_part)

@@ -12,8 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import split_hot_join
 from ledgerflow.schemas import DECLARED_LENGTHS
 
+# A key held by more rows than this is joined by broadcast instead of through the shuffle.
+HOT_KEY_ROWS = 1_000_000
+
 
 def key_occurrences(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values that are null or held by more than one row, with their row count.
@@ -26,10 +30,19 @@ def key_occurrences(df: DataFrame, key: str, table_name: str) -> DataFrame:
         "occurrences")
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Children whose non-null reference names no parent row (a foreign-key check)."""
+def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+            hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """Children whose non-null reference names no parent row (a foreign-key check).
+
+    A reference held by more than ``hot_rows`` children (one account may own a
+    large share of all transactions) is checked through a broadcast of just
+    those parent keys instead of the shuffle.
+    """
     parents = parent.select(F.col(parent_key).alias(child_key)).where(F.col(child_key).isNotNull())
-    return child.where(F.col(child_key).isNotNull()).join(parents, child_key, "left_anti")
+    children = child.where(F.col(child_key).isNotNull())
+    if hot_rows is None:
+        return children.join(parents, child_key, "left_anti")
+    return split_hot_join(children, parents, child_key, hot_rows, "left_anti")
 
 
 def unmatched_events(events: DataFrame, transactions: DataFrame) -> DataFrame:

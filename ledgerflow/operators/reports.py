@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import split_hot_join
+from ledgerflow.operators.quality import HOT_KEY_ROWS
+
 TOTAL = "decimal(22,2)"
 
 
@@ -124,7 +127,9 @@ def fact_with_dimensions(wide_fact: DataFrame, customers_dim: DataFrame, dates_d
     (see :func:`ledgerflow.operators.star.fact_transactions` with
     ``account_columns``), which spares a second join of the fact to accounts.
     """
-    with_customer = wide_fact.join(customers_dim.select("customer_key", "name", "email"), "customer_key")
+    # The customer of a hot account is a hot customer key: join it by broadcast.
+    with_customer = split_hot_join(wide_fact, customers_dim.select("customer_key", "name", "email"),
+                                   "customer_key", HOT_KEY_ROWS)
     with_date = with_customer.join(dates_dim, "date_key")
     return with_date.select("transaction_id", "date_key", "account_key", "customer_key", "amount",
                             "transaction_type", "device_type", "fraud_score", "name", "email",

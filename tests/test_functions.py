@@ -123,3 +123,8 @@ def test_split_hot_join_equals_plain_join(spark):
     want = big.join(small, "k")
     assert got.count() == want.count() == 250
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for how in ("left", "left_semi", "left_anti"):
+        got = split_hot_join(big, small, "k", hot_rows=50, how=how)
+        want = big.join(small, "k", how)
+        assert got.count() == want.count(), how
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, how
