@@ -211,3 +211,18 @@ def amounts_rounded(messages: DataFrame) -> DataFrame:
     typed = with_typed_fields(accepted(decode_messages(messages)))
     numeric = typed.where(F.col("_amount_kind").rlike(m.NUMERIC_KIND))
     return numeric.select("seq", "transaction_id", "amount", round_money(F.col("amount")).alias("amount_2dp"))
+
+
+def late_payments(messages: DataFrame, min_delay_ms: int = 60_000) -> DataFrame:
+    """Accepted messages queued at least ``min_delay_ms`` after their event time.
+
+    The usual gap between creation and queueing is tens of milliseconds; late
+    deliveries (minutes to days) show producer or network trouble, and since no
+    watermark is used they are still stored, so this report is how they are watched.
+    """
+    typed = with_typed_fields(accepted(decode_messages(messages)))
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("enqueued_at")) / F.lit(1000.0)
+    return (typed.where(F.col("event_time").isNotNull())
+            .select("seq", "transaction_id", "user_id", "merchant", "event_time", "enqueued_at",
+                    delay.alias("delay_ms"))
+            .where(F.col("delay_ms") >= F.lit(float(min_delay_ms))))

@@ -156,6 +156,22 @@ def fact_reconciliation(transactions: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_fraud_exposure(fact: DataFrame, customers_dim: DataFrame, risky_score: float = 0.8) -> DataFrame:
+    """Per customer: fact rows, rows scored at or above ``risky_score``, their amount and the top score.
+
+    Fraud scores come from the event enrichment, so rows without an event are
+    counted but never risky. Aggregated per customer key before the join.
+    """
+    risky = F.col("fraud_score") >= F.lit(risky_score)
+    per_key = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(risky).alias("risky_rows"),
+        F.sum(F.when(risky, F.col("amount"))).cast(TOTAL).alias("risky_amount"),
+        F.max("fraud_score").alias("max_fraud_score"))
+    return per_key.join(customers_dim.select("customer_key", "name", "email"), "customer_key").select(
+        "customer_key", "name", "email", "fact_rows", "risky_rows", "risky_amount", "max_fraud_score")
+
+
 def table_preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any n rows of a table, as analysts glance at a freshly built table."""
     return df.limit(n)

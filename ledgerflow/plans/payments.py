@@ -91,6 +91,11 @@ def stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.stream_counts(payments.decode_messages(_messages(spark, data_dir)))
 
 
+def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted payments queued a minute or more after they were created."""
+    return payments.late_payments(_messages(spark, data_dir))
+
+
 def _latencies(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = payments.parse_payment_messages(_messages(spark, data_dir))
     return parsed.where(F.col("event_time").isNotNull()).select(

@@ -117,6 +117,12 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fact_reconciliation(raw.transactions, _fact(raw))
 
 
+def customer_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: how many transactions carry a high fraud score, and their amount."""
+    raw = RawTables(spark, data_dir)
+    return reports.customer_fraud_exposure(_fact(raw), star.dim_customers(raw.customers))
+
+
 def preview_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten rows of the customer dimension."""
     return reports.table_preview(star.dim_customers(RawTables(spark, data_dir).customers), 10)
@@ -256,3 +262,12 @@ SELECT COALESCE(s.date_key, g.date_key) AS date_key,
        COALESCE(g.n, 0) AS fact_rows, CAST(g.amt AS DECIMAL(22,2)) AS fact_amount
 FROM s FULL OUTER JOIN g ON s.date_key IS NOT DISTINCT FROM g.date_key
 """
+
+CUSTOMER_FRAUD_EXPOSURE_SQL = _WITH_FACT + """
+SELECT c.customer_id AS customer_key, c.name, c.email, COUNT(*) AS fact_rows,
+       COUNT(*) FILTER (WHERE f.fraud_score >= 0.8) AS risky_rows,
+       CAST(SUM(CASE WHEN f.fraud_score >= 0.8 THEN f.amount END) AS DECIMAL(22,2)) AS risky_amount,
+       MAX(f.fraud_score) AS max_fraud_score
+FROM fact f JOIN customers c ON f.customer_key = c.customer_id
+GROUP BY c.customer_id, c.name, c.email
+"""

@@ -214,3 +214,21 @@ def test_latency_summary_exact_and_approx(spark, odd_dir):
         pos = math.ceil(p * len(lat))
         lo, hi = lat[max(0, pos - 1 - int(0.01 * len(lat)))], lat[min(len(lat) - 1, pos - 1 + int(0.01 * len(lat)))]
         assert lo <= approx[name] <= hi
+
+
+def test_late_payments_match_rules(spark, odd_dir):
+    msgs = duckdb.connect().execute(
+        f"select seq, enqueued_at, body from '{odd_dir}/payment_messages.parquet'").fetchall()
+    want = {}
+    for seq, enq, body in msgs:
+        reason, obj = R.decode(body)
+        if reason:
+            continue
+        et = R.event_time(R.text(obj, "transaction_timestamp_utc"))
+        if et is None:
+            continue
+        delay = (enq - et) / dt.timedelta(microseconds=1) / 1000.0
+        if delay >= 60000:
+            want[seq] = (obj["transaction_id"], delay)
+    got = {r.seq: (r.transaction_id, r.delay_ms) for r in plans.late_payments(spark, odd_dir).collect()}
+    assert got == want and len(want) > 0

@@ -78,3 +78,7 @@ def test_sum_conserved_when_keys_clean(spark, small_dir):
     date_keys = w.dim_dates(spark, small_dir).select("date_key")
     missing = fact.where(F.col("date_key").isNotNull()).join(date_keys, "date_key", "left_anti")
     assert missing.count() == 0
+
+
+def test_customer_fraud_exposure(spark, odd_dir):
+    assert_same_rows(w.customer_fraud_exposure(spark, odd_dir), odd_dir, w.CUSTOMER_FRAUD_EXPOSURE_SQL)
