@@ -45,6 +45,18 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
     return split_hot_join(children, parents, child_key, hot_rows, "left_anti")
 
 
+def missing_parent_count(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """Number of children whose non-null reference names no parent row, as one ``violations`` row.
+
+    Children are first counted per reference (map-side partial aggregation),
+    so the anti-join sees one row per distinct reference and no key can be hot.
+    """
+    per_key = child.where(F.col(child_key).isNotNull()).groupBy(child_key).agg(F.count(F.lit(1)).alias("_n"))
+    parents = parent.select(F.col(parent_key).alias(child_key))
+    missing = per_key.join(parents, child_key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
+
+
 def unmatched_events(events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Event rows naming no existing transaction (or none at all), counted per id."""
     lost = events.join(transactions.select("transaction_id"), "transaction_id", "left_anti")
@@ -156,7 +168,9 @@ def quality_summary(customers: DataFrame, accounts: DataFrame, transactions: Dat
             ("account_transactions", transactions, accounts, "account_id"),
             ("transaction_events", events, transactions, "transaction_id")]
     for name, child, parent, k in refs:
-        parts.append(_count_cell(orphans(child, parent, k, k), "missing_parent", name))
+        parts.append(missing_parent_count(child, parent, k, k).select(
+            F.lit("missing_parent").alias("check_name"), F.lit(name).alias("table_name"),
+            F.col("violations").cast("bigint").alias("violations")))
     no_event = transactions.join(events.select("transaction_id"), "transaction_id", "left_anti")
     parts.append(_count_cell(no_event, "no_event", "account_transactions"))
     return reduce(DataFrame.unionByName, parts)
