@@ -73,11 +73,14 @@ def running_totals(items: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def start_totals(spark, log_path: str, group_cols: list[str], out_path: str, checkpoint: str,
-                 available_now: bool = True, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = 8,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Stream the item log into per-group totals.
 
     Each micro-batch writes only the groups it changed into ``out_path/batch_id=N``;
-    :func:`read_totals` takes the newest row per group.
+    :func:`read_totals` takes the newest row per group. ``state_partitions``
+    (default: twice the cluster's cores) fixes how many partitions the keyed
+    state is spread over; it is recorded in the checkpoint on the first start.
     """
     reader = spark.readStream.schema(ITEM_SCHEMA)
     if max_files_per_trigger:
@@ -90,7 +93,15 @@ def start_totals(spark, log_path: str, group_cols: list[str], out_path: str, che
     writer = (totals.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    # The query runs on a copy of the session taken at start, so the partition
+    # count is set only around the start and the caller's setting is restored.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_totals(spark, out_path: str, group_cols: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, normalized, sf_dir, spark_rows
+from conftest import assert_same_rows, duck_rows, normalized, spark_rows
 from ledgerflow.plans import ingest, jobs, privacy, quality
 from ledgerflow.plans import warehouse as w
 
