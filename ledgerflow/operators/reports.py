@@ -175,3 +175,32 @@ def customer_fraud_exposure(fact: DataFrame, customers_dim: DataFrame, risky_sco
 def table_preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any n rows of a table, as analysts glance at a freshly built table."""
     return df.limit(n)
+
+
+def fact_preview(transactions: DataFrame, accounts: DataFrame, events: DataFrame, n: int = 10,
+                 probe: int = 1000, max_probe: int = 100_000) -> DataFrame:
+    """Any n fact rows, without building the whole fact table.
+
+    A bounded probe of transactions (each scan split stops after ``probe``
+    rows) is joined to only the accounts and event documents of those
+    transactions, through broadcast filters of at most ``probe`` ids, so every
+    fact row of a probed transaction is complete and genuine. The probe grows
+    tenfold while it yields fewer than n rows; beyond ``max_probe`` the full
+    fact plan is limited instead. The n rows found are returned as a small
+    local table.
+    """
+    from ledgerflow.operators.star import fact_transactions
+
+    spark = transactions.sparkSession
+    t = transactions.select("transaction_id", "account_id", "transaction_type", "amount", "timestamp")
+    size = probe
+    while size <= max_probe:
+        sample = t.limit(size)
+        acc = accounts.join(F.broadcast(sample.select("account_id").distinct()), "account_id", "left_semi")
+        ev = events.join(F.broadcast(sample.select("transaction_id")), "transaction_id", "left_semi")
+        found = fact_transactions(sample, acc, ev, hot_rows=None).limit(n)
+        rows = found.collect()
+        if len(rows) >= n:
+            return spark.createDataFrame(rows, found.schema)
+        size *= 10
+    return fact_transactions(transactions, accounts, events).limit(n)

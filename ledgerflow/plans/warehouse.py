@@ -129,8 +129,9 @@ def preview_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any ten rows of the fact table."""
-    return reports.table_preview(_fact(RawTables(spark, data_dir)), 10)
+    """Any ten rows of the fact table, found from a bounded probe of transactions."""
+    raw = RawTables(spark, data_dir)
+    return reports.fact_preview(raw.transactions, raw.accounts, raw.events, 10)
 
 
 # ---------------------------------------------------------------------------
