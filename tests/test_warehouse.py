@@ -82,3 +82,14 @@ def test_sum_conserved_when_keys_clean(spark, small_dir):
 
 def test_customer_fraud_exposure(spark, odd_dir):
     assert_same_rows(w.customer_fraud_exposure(spark, odd_dir), odd_dir, w.CUSTOMER_FRAUD_EXPOSURE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_fact_preview_rows_are_fact_rows(spark, scale):
+    from collections import Counter
+    from conftest import sf_dir
+    d = sf_dir(scale)
+    preview = Counter(normalized(spark_rows(w.preview_fact_transactions(spark, d))))
+    full = Counter(normalized(spark_rows(w.fact_transactions(spark, d))))
+    assert sum(preview.values()) == 10
+    assert all(full[row] >= k for row, k in preview.items())
