@@ -16,21 +16,28 @@ from ledgerflow.sinks.keyed import KeyedPaymentTable
 from ledgerflow.sources.tables import RawTables
 from ledgerflow.streaming import payment_job, queue, running_totals
 
-QUEUE_FILES = 8
-FILES_PER_TRIGGER = 4
+MIN_QUEUE_FILES = 8
+MICRO_BATCHES = 2
 
 
 class _Run:
-    """Folders of one run: drop folder, keyed table, checkpoints."""
+    """Folders of one run: drop folder, keyed table, checkpoints.
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER):
+    The drop folder gets one file per scan split of the message table (at least
+    ``MIN_QUEUE_FILES``), and each trigger takes enough files to drain the queue
+    in about ``micro_batches`` micro-batches, so batch size follows the data.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, micro_batches: int = MICRO_BATCHES):
         self.spark = spark
-        self.files_per_trigger = files_per_trigger
         self.root = work_dir(spark, name)
         self.queue = f"{self.root}/queue"
         self.table = KeyedPaymentTable(spark, f"{self.root}/table")
         self.checkpoint = f"{self.root}/checkpoints/payments"
-        queue.publish_to_folder(RawTables(spark, data_dir).payment_messages, self.queue, QUEUE_FILES)
+        messages = RawTables(spark, data_dir).payment_messages
+        files = max(MIN_QUEUE_FILES, messages.rdd.getNumPartitions())
+        self.files_per_trigger = max(1, -(-files // micro_batches))
+        queue.publish_to_folder(messages, self.queue, files)
 
     def source(self) -> DataFrame:
         return queue.folder_stream(self.spark, self.queue, self.files_per_trigger)
@@ -63,7 +70,7 @@ def payment_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     next batch wrote everything but before the stream committed it. Both
     batches are replayed on restart and overwrite their own output.
     """
-    run = _Run(spark, data_dir, "payment_stream_restart", files_per_trigger=2)
+    run = _Run(spark, data_dir, "payment_stream_restart", micro_batches=4)
     job = payment_job.PaymentStreamJob(run.table)
     seen = {"n": 0}
 
@@ -91,7 +98,9 @@ def _totals(spark: SparkSession, data_dir: str, grouping: str) -> DataFrame:
     run = _processed(spark, data_dir, f"totals_{grouping}")
     cols = running_totals.GROUPINGS[grouping]
     out = f"{run.root}/totals_{grouping}"
-    q = running_totals.start_totals(spark, run.table.log_path, cols, out, f"{run.root}/checkpoints/{grouping}")
+    log_files = len(spark.read.parquet(run.table.log_path).inputFiles())
+    q = running_totals.start_totals(spark, run.table.log_path, cols, out, f"{run.root}/checkpoints/{grouping}",
+                                    max_files_per_trigger=max(1, -(-log_files // MICRO_BATCHES)))
     q.awaitTermination()
     return running_totals.read_totals(spark, out, cols)
 
