@@ -24,15 +24,25 @@ def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int, ho
     which each row of ``big`` is answered by the rows of ``small`` with its own
     key. Rows of ``big`` whose key is hot are joined to the matching rows of
     ``small`` through a broadcast (the hot set is bounded by rows / ``hot_rows``
-    keys), so no task receives a hot key's rows through a shuffle. All other
-    rows, null keys included, take an ordinary shuffled join, where no key
-    exceeds ``hot_rows`` rows. The result equals ``big.join(small, key, how)``.
+    keys), so no task receives a hot key's rows through a shuffle. Rows with a
+    null key match nothing, so they never enter a join: anti and left joins
+    pass them through, inner and semi joins drop them. All other rows take an
+    ordinary shuffled join, where no key exceeds ``hot_rows`` rows. The result
+    equals ``big.join(small, key, how)``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, key, hot_rows).withColumn("_hot", F.lit(True))
-    tagged = big.join(F.broadcast(hot), key, "left")
+    keyed = big.where(F.col(key).isNotNull())
+    hot = hot_keys(keyed, key, hot_rows).withColumn("_hot", F.lit(True))
+    tagged = keyed.join(F.broadcast(hot), key, "left")
     hot_small = small.join(F.broadcast(hot.select(key)), key, "left_semi")
     hot_part = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_small), key, how)
     cold_part = tagged.where(F.col("_hot").isNull()).drop("_hot").join(small, key, how)
-    return hot_part.unionByName(cold_part)
+    out = hot_part.unionByName(cold_part)
+    if how in ("left", "left_anti"):
+        nulls = big.where(F.col(key).isNull())
+        if how == "left":
+            extra = [f for f in small.schema.fields if f.name != key]
+            nulls = nulls.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+        out = out.unionByName(nulls.select(*out.columns))
+    return out

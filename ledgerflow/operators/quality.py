@@ -58,8 +58,12 @@ def missing_parent_count(child: DataFrame, parent: DataFrame, child_key: str, pa
 
 
 def unmatched_events(events: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Event rows naming no existing transaction (or none at all), counted per id."""
-    lost = events.join(transactions.select("transaction_id"), "transaction_id", "left_anti")
+    """Event rows naming no existing transaction (or none at all), counted per id.
+
+    Documents without a transaction id never enter the join (see split_hot_join).
+    """
+    lost = split_hot_join(events.select("transaction_id"), transactions.select("transaction_id"),
+                          "transaction_id", HOT_KEY_ROWS, "left_anti")
     return lost.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("event_rows"))
 
 

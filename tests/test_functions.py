@@ -116,8 +116,8 @@ def test_document_full_load(spark, odd_dir, tmp_path):
 def test_split_hot_join_equals_plain_join(spark):
     from ledgerflow.operators.joins import split_hot_join
     # made-up rows: key 1 is hot, key 2 warm, key 9 has no partner, null keys never match
-    big = spark.createDataFrame([(i, 1 if i % 3 else (2 if i % 2 else 9)) for i in range(300)] + [(999, None)],
-                                "id long, k long")
+    big = spark.createDataFrame([(i, 1 if i % 3 else (2 if i % 2 else 9)) for i in range(300)]
+                                + [(999, None), (998, None)], "id long, k long")
     small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
     got = split_hot_join(big, small, "k", hot_rows=50)
     want = big.join(small, "k")
