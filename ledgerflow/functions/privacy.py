@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import split_hot_join
-from ledgerflow.operators.quality import HOT_KEY_ROWS
+from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
 
 
 def pii_mask(text: Column) -> Column:

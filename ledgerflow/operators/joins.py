@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key held by more rows than this is joined by broadcast of just its partner
+# rows instead of through the shuffle: one task should never receive more.
+HOT_KEY_ROWS = 1_000_000
+
 
 def hot_keys(big: DataFrame, key: str, hot_rows: int) -> DataFrame:
     """Keys of ``big`` held by more than ``hot_rows`` rows (nulls never count).

@@ -12,12 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import split_hot_join
+from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
 from ledgerflow.schemas import DECLARED_LENGTHS
 
-# A key held by more rows than this is joined by broadcast instead of through the shuffle.
-HOT_KEY_ROWS = 1_000_000
-
 
 def key_occurrences(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values that are null or held by more than one row, with their row count.

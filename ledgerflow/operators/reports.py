@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import split_hot_join
-from ledgerflow.operators.quality import HOT_KEY_ROWS
+from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
 
 TOTAL = "decimal(22,2)"
 

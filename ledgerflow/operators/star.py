@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import date_key, date_parts, timestamp_to_date
-from ledgerflow.operators.joins import split_hot_join
+from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
 
 FACT_COLUMNS = ["transaction_id", "date_key", "account_key", "customer_key", "amount",
                 "transaction_type", "device_type", "fraud_score"]
@@ -45,14 +45,9 @@ def dim_dates(transactions: DataFrame) -> DataFrame:
     return distinct_dates(transactions).select(d, date_key(d).alias("date_key"), *date_parts(d))
 
 
-# An account holding more transactions than this is joined by broadcast instead of
-# through the shuffle (see ledgerflow.operators.joins.split_hot_join).
-HOT_ACCOUNT_ROWS = 1_000_000
-
-
 def fact_transactions(transactions: DataFrame, accounts: DataFrame, events: DataFrame,
                       account_columns: tuple[str, ...] = (),
-                      hot_rows: int | None = HOT_ACCOUNT_ROWS) -> DataFrame:
+                      hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Transactions with a known account, enriched from their event documents.
 
     Inner join to accounts on account_id, then left join to events on

@@ -11,7 +11,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.messages import iso_timestamp
 from ledgerflow.functions.text import prefixed_id
 from ledgerflow.operators import keys, quality, star
-from ledgerflow.operators.joins import split_hot_join
+from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
 from ledgerflow.session import work_dir
 from ledgerflow.sinks import files
 from ledgerflow.sources.tables import RawTables, read_transaction_events, table_path
@@ -79,7 +79,7 @@ def relational_append(spark: SparkSession, data_dir: str, database: str | None =
             col, parent, parent_key = ref
             parents = spark.read.parquet(f"{root}/{parent}").select(
                 F.col(parent_key).alias(col), F.col(parent_key).alias("_parent"))
-            rows = split_hot_join(rows, parents, col, quality.HOT_KEY_ROWS, "left")
+            rows = split_hot_join(rows, parents, col, HOT_KEY_ROWS, "left")
             reason = reason.when(F.col(col).isNotNull() & F.col("_parent").isNull(), F.lit("missing_parent"))
         existing = _read_or_none(spark, target)
         if existing is not None:
