@@ -93,3 +93,22 @@ def test_batch_schedule(spark, odd_dir):
     assert sum(r.messages for r in rows) == total
     assert all(r.messages <= 10 for r in rows)
     assert all((r.last_enqueued_at - r.first_enqueued_at).total_seconds() < 5 for r in rows)
+
+
+def test_batches_after_compaction_apply_on_top(spark, odd_dir, tmp_path):
+    from ledgerflow.operators import payments
+    from ledgerflow.sinks.keyed import KeyedPaymentTable
+    msgs = spark.read.parquet(f"{odd_dir}/payment_messages.parquet")
+    middle = msgs.approxQuantile("seq", [0.5], 0.0)[0]
+    table = KeyedPaymentTable(spark, str(tmp_path / "keyed"))
+    table.write_batch(payments.item_log(msgs.where(F.col("seq") <= middle)), 0)
+    table.compact()
+    table.write_batch(payments.item_log(msgs.where(F.col("seq") > middle)), 1)
+    table.write_batch(payments.item_log(msgs.where(F.col("seq") > middle)), 1)  # a replayed batch
+    got = {r.transaction_id: (r.last_seq, r.versions, r.transaction_category) for r in table.current().collect()}
+    want = {r.transaction_id: (r.last_seq, r.versions, r.transaction_category)
+            for r in batch.current_items(spark, odd_dir).collect()}
+    assert got == want
+    table.compact()
+    again = {r.transaction_id: (r.last_seq, r.versions, r.transaction_category) for r in table.current().collect()}
+    assert again == want
