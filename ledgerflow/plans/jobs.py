@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import reports, star
 from ledgerflow.plans import warehouse
 from ledgerflow.plans.privacy import hashed_customers
-from ledgerflow.session import work_dir
+from ledgerflow.session import shared_dir, work_dir
 from ledgerflow.sinks import files
 from ledgerflow.sinks.catalog import register_tables
 from ledgerflow.sources.tables import RawTables
@@ -58,10 +58,14 @@ def private_star_schema_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(paths["dim_customers"])
 
 
+def _database_location(spark: SparkSession, database: str) -> str:
+    return f"{shared_dir(spark)}/ledgerflow/catalog/{database}.db"
+
+
 def register_star_tables(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Build the star schema, register its four tables by path, and count them through SQL."""
     paths = build_star_schema(RawTables(spark, data_dir), work_dir(spark, "star_schema"))
-    register_tables(spark, database, paths)
+    register_tables(spark, database, paths, _database_location(spark, database))
     counts = [spark.sql(f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM `{database}`.`{t}`")
               for t in STAR_TABLES]
     return reduce(DataFrame.unionByName, counts)
@@ -81,7 +85,7 @@ def warehouse_sql(spark: SparkSession, data_dir: str, sql: str | None = None,
                   database: str = DEFAULT_DATABASE) -> DataFrame:
     """Run analyst SQL against freshly registered star tables (``{db}`` names the database)."""
     paths = build_star_schema(RawTables(spark, data_dir), work_dir(spark, "star_schema"))
-    register_tables(spark, database, paths)
+    register_tables(spark, database, paths, _database_location(spark, database))
     return spark.sql((sql or SAMPLE_ANALYST_SQL).format(db=f"`{database}`"))
 
 
