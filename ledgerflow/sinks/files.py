@@ -46,10 +46,17 @@ def csv_export(df: DataFrame, path: str, order: list[tuple[str, str]] | None = N
     lines.orderBy(*sort).select("line").write.mode("overwrite").text(path)
 
 
+# Stands in for a quoted empty field while reading, so that it stays apart from
+# an unquoted empty field (null).
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back as text columns: quoted empty is "", an empty field is null."""
-    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("inferSchema", False).csv(path))
+    """Read an export back as text columns: a quoted empty field is "", an empty field is null."""
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("inferSchema", False).option("emptyValue", _QUOTED_EMPTY).csv(path))
+    return raw.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in raw.columns])
 
 
 def json_lines(df: DataFrame, json_col: str, path: str) -> None:

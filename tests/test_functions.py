@@ -128,3 +128,17 @@ def test_split_hot_join_equals_plain_join(spark):
         want = big.join(small, "k", how)
         assert got.count() == want.count(), how
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, how
+
+
+def test_csv_export_round_trip_keeps_empty_and_null(spark, tmp_path):
+    from ledgerflow.sinks.files import csv_export, read_csv_export
+    # made-up values with quotes, commas, line breaks, empty text and nulls
+    rows = [("", None, 'say "hi"'), ("a,b", "x\ny", ""), ("Zoë", "ü@example.com", None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    out = str(tmp_path / "csv")
+    csv_export(df, out, [("a", "asc")])
+    back = sorted((tuple(r) for r in read_csv_export(spark, out).collect()), key=repr)
+    assert back == sorted(rows, key=repr)
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(out + "/part-*")))
+    assert text.splitlines()[0] == "a,b,c"
+    assert '"",,"say ""hi"""' in text
