@@ -118,6 +118,8 @@ class KeyedPaymentTable:
             start = previous[1] if previous is not None else -1
             chunk = log.where((F.col("batch_id") > start) & (F.col("batch_id") <= through))
             parts.append(chunk.drop("batch_id").withColumn("versions", F.lit(1).cast("bigint")))
+        if not parts:
+            raise FileNotFoundError(f"{self.root}: nothing to compact yet")
         items = parts[0]
         for p in parts[1:]:
             items = items.unionByName(p)
