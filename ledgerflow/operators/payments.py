@@ -89,6 +89,7 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
+    """Accepted messages of a decoded frame."""
     return decoded.where(F.col("reject_reason").isNull())
 
 

@@ -25,6 +25,8 @@ from ledgerflow.operators.payments import latest_by_key
 
 
 class KeyedPaymentTable:
+    """A keyed payment table rooted at one folder (see the module description for its layout)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
