@@ -24,6 +24,8 @@ _SCALAR = r'(?:""|true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0
 NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 INTEGER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 FRACTION_KIND = r"^(FLOAT|DOUBLE|DECIMAL\([0-9]+,[1-9][0-9]*\))$"
+# A decimal of at most 15 significant digits already is the shortest text of its double.
+SHORT_DECIMAL_KIND = r"^DECIMAL\(([1-9]|1[0-5]),[0-9]+\)$"
 
 # Text of an event time: yyyy-MM-ddTHH:mm:ss with an optional 1-6 digit fraction, nothing else.
 ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -73,9 +75,23 @@ def exact_amount(value: Column, to: str = "decimal(38,18)", k: Column | None = N
     ``k`` is the value's :func:`kind` when already computed.
     """
     k = kind(value) if k is None else k
-    return (F.when(k.rlike(INTEGER_KIND), F.try_variant_get(value, "$", to))
+    return (F.when(k.rlike(INTEGER_KIND) | k.rlike(SHORT_DECIMAL_KIND), F.try_variant_get(value, "$", to))
             .when(k.rlike(FRACTION_KIND),
-                  F.try_variant_get(value, "$", "double").try_cast(to)))
+                  shortest_double_text(F.try_variant_get(value, "$", "double")).try_cast(to)))
+
+
+def shortest_double_text(d: Column) -> Column:
+    """The shortest decimal text that reads back as the same double.
+
+    Tries 15, 16 and 17 significant digits in turn (a double always reads back
+    from 17). Java's own double-to-text can carry one digit too many, which
+    would change the decimal value of the text, so it is not used.
+    """
+    texts = [F.format_string(f"%.{n}g", d) for n in (15, 16)]
+    return (F.when(d.isNull(), F.lit(None).cast("string"))
+            .when(texts[0].try_cast("double") == d, texts[0])
+            .when(texts[1].try_cast("double") == d, texts[1])
+            .otherwise(F.format_string("%.17g", d)))
 
 
 def tier_value(value: Column, k: Column | None = None) -> Column:
@@ -113,7 +129,7 @@ def _rewrite_numbers(json_text: Column) -> Column:
     tokens = F.regexp_extract_all(json_text, F.lit(_STRING_OR_NUMBER), 0)
     pieces = F.split(json_text, _STRING_OR_NUMBER, -1)
     fixed = F.transform(tokens, lambda t: F.when(t.startswith('"'), t)
-                        .when(t.rlike("[.eE]"), t.cast("double").cast("string")).otherwise(t))
+                        .when(t.rlike("[.eE]"), shortest_double_text(t.cast("double"))).otherwise(t))
     return F.array_join(F.zip_with(pieces, fixed, lambda p, t: F.concat(p, F.coalesce(t, F.lit("")))), "")
 
 
