@@ -62,13 +62,15 @@ def delivery_schedule(messages: DataFrame, max_messages: int = 10, max_seconds:
     window holding a large share of all traffic is never funnelled into one task.
     Returns one row per batch: its window, chunk number, size and seq/time span.
     """
+    from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
     from ledgerflow.operators.keys import assign_serial_keys
 
     win = F.window("enqueued_at", f"{max_seconds} seconds").start.cast("timestamp_ntz")
     keyed = messages.select("seq", "enqueued_at", win.alias("window_start"))
     numbered = assign_serial_keys(keyed, [F.asc("window_start"), F.asc("seq")], "_n")
     firsts = numbered.groupBy("window_start").agg(F.min("_n").alias("_first"))
-    chunked = numbered.join(firsts, "window_start").withColumn(
+    # A busy window is a hot key: its rows meet their window's start by broadcast.
+    chunked = split_hot_join(numbered, firsts, "window_start", HOT_KEY_ROWS).withColumn(
         "chunk", ((F.col("_n") - F.col("_first")) / F.lit(max_messages)).cast("bigint"))
     return chunked.groupBy("window_start", "chunk").agg(
         F.count(F.lit(1)).alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
