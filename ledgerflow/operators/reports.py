@@ -119,17 +119,26 @@ def top_fraud_transactions(fact: DataFrame, k: int = 100) -> DataFrame:
                          "transaction_type", "device_type", "fraud_score")
 
 
-def fact_with_dimensions(wide_fact: DataFrame, customers_dim: DataFrame, dates_dim: DataFrame) -> DataFrame:
+def accounts_with_owner(accounts: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Accounts carrying their owner's name and email; accounts without a known owner drop out.
+
+    Joining the customer attributes to the account side (far smaller than the
+    transactions) lets the fact pick them up in its one account join, instead
+    of joining the whole fact to customers on a key a hot account makes hot.
+    """
+    owners = customers_dim.select(F.col("customer_key").alias("customer_id"), "name", "email")
+    return accounts.join(owners, "customer_id")
+
+
+def fact_with_dimensions(wide_fact: DataFrame, dates_dim: DataFrame) -> DataFrame:
     """Each fact row with customer, account and date attributes (all inner joins).
 
-    ``wide_fact`` is the fact carrying the account's account_type and balance
-    (see :func:`ledgerflow.operators.star.fact_transactions` with
-    ``account_columns``), which spares a second join of the fact to accounts.
+    ``wide_fact`` is the fact built over :func:`accounts_with_owner`, carrying
+    account_type, balance, name and email (see
+    :func:`ledgerflow.operators.star.fact_transactions` with ``account_columns``);
+    the date dimension, one row per calendar day, is joined last.
     """
-    # The customer of a hot account is a hot customer key: join it by broadcast.
-    with_customer = split_hot_join(wide_fact, customers_dim.select("customer_key", "name", "email"),
-                                   "customer_key", HOT_KEY_ROWS)
-    with_date = with_customer.join(dates_dim, "date_key")
+    with_date = wide_fact.join(dates_dim, "date_key")
     return with_date.select("transaction_id", "date_key", "account_key", "customer_key", "amount",
                             "transaction_type", "device_type", "fraud_score", "name", "email",
                             "account_type", "balance", "date", "year", "month", "day")

@@ -106,9 +106,10 @@ def top_fraud_transactions(spark: SparkSession, data_dir: str, k: int = 100) ->
 def fact_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with its customer, account and date attributes."""
     raw = RawTables(spark, data_dir)
-    wide = _fact(raw, ("account_type", "balance"))
-    return reports.fact_with_dimensions(wide, star.dim_customers(raw.customers),
-                                        star.dim_dates(raw.transactions))
+    owned = reports.accounts_with_owner(raw.accounts, star.dim_customers(raw.customers))
+    wide = star.fact_transactions(raw.transactions, owned, raw.events,
+                                  ("account_type", "balance", "name", "email"))
+    return reports.fact_with_dimensions(wide, star.dim_dates(raw.transactions))
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
