@@ -232,3 +232,10 @@ def test_late_payments_match_rules(spark, odd_dir):
             want[seq] = (obj["transaction_id"], delay)
     got = {r.seq: (r.transaction_id, r.delay_ms) for r in plans.late_payments(spark, odd_dir).collect()}
     assert got == want and len(want) > 0
+
+
+def test_payment_plans_stay_in_the_jvm(spark, small_dir):
+    for query in (plans.parse_payment_messages, plans.payment_tiers, plans.stored_payload_exact,
+                  plans.latest_payment_per_id, plans.duplicate_deliveries, plans.stream_counts):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "CartesianProduct" not in plan, query.__name__
