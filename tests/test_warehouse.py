@@ -93,3 +93,14 @@ def test_fact_preview_rows_are_fact_rows(spark, scale):
     full = Counter(normalized(spark_rows(w.fact_transactions(spark, d))))
     assert sum(preview.values()) == 10
     assert all(full[row] >= k for row, k in preview.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_amount_conserved_per_transaction(spark, scale):
+    from conftest import sf_dir
+    d = sf_dir(scale)
+    fact = w.fact_transactions(spark, d).dropDuplicates(["transaction_id"])
+    got = fact.agg(F.sum("amount")).first()[0]
+    want = duck_rows(d, "SELECT SUM(t.amount) FROM account_transactions t "
+                        "WHERE t.account_id IN (SELECT account_id FROM accounts)")[0][0]
+    assert got == want
