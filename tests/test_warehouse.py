@@ -104,3 +104,15 @@ def test_amount_conserved_per_transaction(spark, scale):
     want = duck_rows(d, "SELECT SUM(t.amount) FROM account_transactions t "
                         "WHERE t.account_id IN (SELECT account_id FROM accounts)")[0][0]
     assert got == want
+
+
+def test_scans_are_pruned_and_filtered(spark, small_dir):
+    plan = w.customer_totals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    schemas = {s.split("ReadSchema: ")[1] for s in scans}
+    # events: only the join key; transactions: key, account and amount; customers: key, name, email
+    assert "struct<transaction_id:bigint>" in schemas
+    assert any(s.startswith("struct<transaction_id:bigint,account_id:bigint,amount:decimal(12,2)>") for s in schemas)
+    assert any(s.startswith("struct<customer_id:bigint,name:string,email:string>") for s in schemas)
+    assert all("address" not in s and "ip_address" not in s and "geolocation" not in s for s in schemas)
+    assert "PushedFilters: [IsNotNull(account_id)" in plan
