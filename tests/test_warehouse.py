@@ -116,3 +116,12 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert any(s.startswith("struct<customer_id:bigint,name:string,email:string>") for s in schemas)
     assert all("address" not in s and "ip_address" not in s and "geolocation" not in s for s in schemas)
     assert "PushedFilters: [IsNotNull(account_id)" in plan
+
+
+def test_fact_with_hot_accounts_split(spark, odd_dir):
+    from ledgerflow.operators import star
+    from ledgerflow.sources.tables import RawTables
+    raw = RawTables(spark, odd_dir)
+    # a low threshold sends the busiest accounts (one holds about a tenth of all rows) down the broadcast path
+    fact = star.fact_transactions(raw.transactions, raw.accounts, raw.events, hot_rows=100)
+    assert_same_rows(fact, odd_dir, w.FACT_TRANSACTIONS_SQL)
