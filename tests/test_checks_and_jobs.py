@@ -192,3 +192,12 @@ def test_serial_keys_law(spark, odd_dir):
     n = keys.count()
     agg = keys.agg(F.min("serial_key"), F.max("serial_key"), F.count_distinct("serial_key")).first()
     assert tuple(agg) == (1, n, n)
+
+
+def test_orphans_with_hot_references_split(spark, odd_dir):
+    from ledgerflow.operators.quality import orphans
+    from ledgerflow.sources.tables import RawTables
+    raw = RawTables(spark, odd_dir)
+    found = orphans(raw.transactions, raw.accounts, "account_id", "account_id", hot_rows=10) \
+        .select("transaction_id", "account_id")
+    assert_same_rows(found, odd_dir, quality.ORPHAN_TRANSACTIONS_SQL)
