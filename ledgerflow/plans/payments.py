@@ -70,6 +70,19 @@ def latest_payment_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_items(spark, data_dir).select(*CURRENT_ITEM_COLUMNS)
 
 
+def merchant_daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value of current payment items per merchant, currency and event date.
+
+    The settlement view for merchants: each transaction_id counts once with its
+    latest item; items whose event time is unreadable form the null date.
+    Amounts in different currencies are never combined.
+    """
+    cur = current_items(spark, data_dir)
+    day = F.to_date(m.event_time(F.col("transaction_timestamp_utc")))
+    return cur.groupBy("merchant", "currency", day.alias("event_date")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("amount").cast("decimal(38,18)").alias("total_amount"))
+
+
 def stored_payload_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored JSON object of each accepted message with its category set."""
     t = payments.tiered(_messages(spark, data_dir))

@@ -239,3 +239,22 @@ def test_payment_plans_stay_in_the_jvm(spark, small_dir):
                   plans.latest_payment_per_id, plans.duplicate_deliveries, plans.stream_counts):
         plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, query.__name__
+
+
+def test_merchant_daily_payments_match_rules(spark, odd_dir):
+    msgs = duckdb.connect().execute(f"select seq, body from '{odd_dir}/payment_messages.parquet'").fetchall()
+    best = {}
+    for seq, body in msgs:
+        reason, obj = R.decode(body)
+        if reason is None and (obj["transaction_id"] not in best or seq > best[obj["transaction_id"]][0]):
+            best[obj["transaction_id"]] = (seq, obj)
+    want = {}
+    for _, obj in best.values():
+        et = R.event_time(R.text(obj, "transaction_timestamp_utc"))
+        k = (R.text(obj, "merchant"), R.text(obj, "currency"), et.date() if et else None)
+        items, total = want.get(k, (0, None))
+        a = R.exact_amount(obj.get("amount"))
+        want[k] = (items + 1, total if a is None else (a if total is None else total + a))
+    got = {(r.merchant, r.currency, r.event_date): (r.items, r.total_amount)
+           for r in plans.merchant_daily_payments(spark, odd_dir).collect()}
+    assert got == want
