@@ -71,7 +71,3 @@ def keyed_result(table: KeyedPaymentTable) -> DataFrame:
     """The keyed table as the job's result: one current item per transaction_id."""
     return table.current().select(*STREAM_COLUMNS)
 
-
-def rejects_once(table: KeyedPaymentTable) -> DataFrame:
-    """Every rejected message exactly once, whatever batches were replayed."""
-    return table.rejects().select("seq", "reject_reason", "body").where(F.col("seq").isNotNull())
