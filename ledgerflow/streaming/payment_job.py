@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import payments
