@@ -112,3 +112,11 @@ def test_batches_after_compaction_apply_on_top(spark, odd_dir, tmp_path):
     table.compact()
     again = {r.transaction_id: (r.last_seq, r.versions, r.transaction_category) for r in table.current().collect()}
     assert again == want
+
+
+def test_tier_counts_equal_batch_at_larger_scale(spark, mid_dir):
+    cur = batch.current_items(spark, mid_dir)
+    want = cur.groupBy("transaction_category").agg(F.count(F.lit(1)).alias("items"),
+                                                   F.sum("amount").cast("decimal(38,18)").alias("total_amount"))
+    got = stream.tier_counts_stream(spark, mid_dir)
+    assert normalized(spark_rows(got)) == normalized(spark_rows(want))
