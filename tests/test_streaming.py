@@ -120,3 +120,11 @@ def test_tier_counts_equal_batch_at_larger_scale(spark, mid_dir):
                                                    F.sum("amount").cast("decimal(38,18)").alias("total_amount"))
     got = stream.tier_counts_stream(spark, mid_dir)
     assert normalized(spark_rows(got)) == normalized(spark_rows(want))
+
+
+def test_restart_equals_uninterrupted_at_larger_scale(spark, mid_dir):
+    cur = batch.current_items(spark, mid_dir)
+    want = {r.transaction_id: (tuple(r[c] for c in COMPARED), _without_stamp(r.payload)) for r in cur.collect()}
+    got = stream.payment_stream_restart(spark, mid_dir)
+    rows = {r.transaction_id: (tuple(r[c] for c in COMPARED), _without_stamp(r.payload)) for r in got.collect()}
+    assert rows == want
