@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +66,20 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         open_links = root[a] != root[b]
         a, b = a[open_links], b[open_links]
     return root
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted batches cut anew, so that no group (rows with an equal last column) is torn."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        groups = batch.columns[-1].to_numpy()
+        changes = np.flatnonzero(np.diff(groups)) + 1
+        if len(changes) or held and held[-1].columns[-1][-1].as_py() != groups[0]:
+            cut = int(changes[-1]) if len(changes) else 0
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)

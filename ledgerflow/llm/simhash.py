@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.arrays import byte_slices
-from ledgerflow.llm.components import connected_components, local_roots, split_groups
+from ledgerflow.llm.components import connected_components, local_roots, split_groups, whole_groups
 from ledgerflow.llm.corpus import read_table
 
 SHINGLE_WORDS = 4
@@ -140,7 +140,8 @@ def find_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
               .select("id", "code", F.xxhash64("key", "left", "right").alias("tree")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, codes, trees in whole_groups(batches):
+        for shard in whole_groups(batches):
+            ids, codes, trees = (c.to_numpy() for c in shard.columns)
             roots = link_codes(codes.view(np.uint64), np.cumsum(np.diff(trees, prepend=trees[0]) != 0), max_bits)
             tied = np.flatnonzero(roots != np.arange(len(ids)))
             yield pa.record_batch({"a": ids[tied], "b": ids[roots[tied]]})
@@ -148,27 +149,6 @@ def find_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return shards.mapInArrow(search, "a long, b long")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of sorted batches, cut anew so that no group (equal last column) is torn."""
-    held: list[list[np.ndarray]] = []
-    for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if not len(columns[0]):
-            continue
-        changes = np.flatnonzero(np.diff(columns[-1]))
-        if held and columns[-1][0] != held[-1][-1][-1]:
-            changes = np.append(changes, -1)
-        if len(changes):
-            cut = int(changes.max()) + 1
-            held.append([c[:cut] for c in columns])
-            yield [np.concatenate(c) for c in zip(*held)]
-            held = []
-            columns = [c[cut:] for c in columns]
-        held.append(columns)
-    if held:
-        yield [np.concatenate(c) for c in zip(*held)]
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints differ in few bits: doc_id, code, component_id.
 
