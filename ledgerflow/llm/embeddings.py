@@ -97,7 +97,8 @@ def find_links(classes: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
                                           across[lo], least)
                 tied = np.flatnonzero((links > 0) | (roots != np.arange(hi - lo)))
                 if len(tied):
-                    yield pa.record_batch({"id": ids[lo:hi][tied], "links": links[tied], "root": ids[lo:hi][roots[tied]]})
+                    own = ids[lo:hi]
+                    yield pa.record_batch({"id": own[tied], "links": links[tied], "root": own[roots[tied]]})
 
     return cells.mapInArrow(verify, "id long, links long, root long")
 

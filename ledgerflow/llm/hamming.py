@@ -25,7 +25,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seg
     """
     width = CODE_BITS // segments
     in_code = Window.partitionBy("code").orderBy("id")
-    classes = (codes.select("id", "code").distinct().withColumn("n", F.row_number().over(in_code)).filter(F.col("n") <= k + 1)
+    classes = (codes.select("id", "code").distinct()
+               .withColumn("n", F.row_number().over(in_code)).filter(F.col("n") <= k + 1)
                .groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids"))).checkpoint()
     total = classes.agg(F.sum(F.size("ids"))).first()[0] or 0
 

@@ -146,7 +146,8 @@ def fit_chain(rows: pa.Table, steps: int = 20, rate: float = 0.2, l2: float = 1e
     squares, move_squares = np.full_like(weights, 1e-12), np.full_like(moves, 1e-12)
     for _ in range(steps if len(codes) else 0):
         transitions = _by_row(moves)
-        wrong, pairs = forward_backward(_word_scores(word, feature, weights, len(words))[codes], first, transitions, True)
+        scores = _word_scores(word, feature, weights, len(words))[codes]
+        wrong, pairs = forward_backward(scores, first, transitions, count_pairs=True)
         wrong[np.arange(len(gold)), gold] -= 1.0
         by_word = np.stack([np.bincount(codes, x, len(words)) for x in wrong.T], 1) / len(codes)
         slope = np.stack([np.bincount(feature, x[word], len(used)) for x in by_word.T], 1) + l2 * weights

@@ -88,7 +88,8 @@ def fit_rows(rows: pa.Table, rare: int = 4, common: float = 0.1) -> tuple[np.nda
     distinct = {}
     for chunk in rows.to_batches():
         ends = np.cumsum(pc.list_value_length(chunk["features"]).to_numpy(zero_copy_only=False))
-        for features, label in zip(np.split(chunk["features"].flatten().to_numpy(), ends[:-1]), chunk["toxic"].to_pylist()):
+        lists = np.split(chunk["features"].flatten().to_numpy(), ends[:-1])
+        for features, label in zip(lists, chunk["toxic"].to_pylist()):
             distinct.setdefault(features.tobytes(), (features, label))
     texts = [f for f, _ in distinct.values()]
     seen = np.bincount(np.concatenate(texts), minlength=1 << HASH_BITS)
