@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterator
 from functools import cached_property
@@ -21,15 +22,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.llm.arrays import byte_slices, word_codes
 from ledgerflow.llm.corpus import read_table
 
 # The published split pattern of this vocabulary: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_STRETCHES = 400_000
+MAX_STATES = 100_000
+MAX_STRETCHES = 150_000
 # A blank at an end of the text or beside other white space, or the sign that marks cuts.
 UNEVEN_BLANK = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|\x00"
 START = ((-1, b"", ()),)
@@ -111,7 +111,7 @@ class MergeTransducer:
         key = last << 32 | token
         stable = self.stable.get(key)
         if stable is None:
-            if len(self.stable) > 5 * MAX_STATES:
+            if len(self.stable) > 3 * MAX_STATES:
                 self.stable.clear()
             stable = self.stable[key] = self._stable(self._spine(last, 1), self._spine(token, 0))
         return stable
@@ -196,24 +196,6 @@ class TextEncoder:
         return ids
 
 
-def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-    """A column function: the token ids of a text. Null and empty texts have none."""
-    shared = spark.sparkContext.broadcast(TextEncoder(ranks, pattern))
-
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_texts = shared.value.encode
-        for batch in texts:
-            lists = [pa.array([], pa.list_(pa.int32()))]
-            for part in byte_slices(batch):
-                ids = encode_texts(part)
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
-            yield pa.concat_arrays(lists)
-
-    # Nondeterministic keeps the optimizer from encoding once for each use of the ids.
-    return F.arrow_udf(encode, T.ArrayType(T.IntegerType())).asNondeterministic()
-
-
 def decode_stream(tokens: Iterator[bytes], step: int = 4096) -> Iterator[str]:
     """Text of a token stream, as soon as it is certain: bytes of a character cut by a token end wait for the rest.
 
@@ -225,26 +207,36 @@ def decode_stream(tokens: Iterator[bytes], step: int = 4096) -> Iterator[str]:
     yield machine.decode(b"", final=True)
 
 
-def decoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A column function: the text of token ids."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    """A column function: struct (ids, decoded), the token ids of a text and the text that they decode to.
 
-    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
-        for batch in ids:
-            yield pa.array(["".join(decode_stream(map(token, row.values.to_numpy().tolist()))) if row.is_valid else None
-                            for row in batch], pa.string())
+    Null and empty texts have no ids and decode to the empty text. Both directions run in one pass, so ids do not
+    travel back to be decoded.
+    """
+    shared = spark.sparkContext.broadcast(TextEncoder(ranks, pattern))
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = shared.value
+        gc.freeze()  # the coder's tables hold no cycles: spare the collector from walking them again and again
+        token = coder.transducer.tokens.__getitem__
+        for batch in texts:
+            lists, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+            for part in byte_slices(batch):
+                ids = coder.encode(part)
+                gc.freeze()
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
+                decoded.append(pa.array(["".join(decode_stream(map(token, row.tolist()))) for row in ids], pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(decoded)], ["ids", "decoded"])
 
-    return F.arrow_udf(decode, T.StringType())
+    return encode.asNondeterministic()  # keeps the optimizer from encoding once for each use of the result
 
 
 def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encode every whole text and decode it again: doc_id, ids, decoded.
-
-    Null texts count as empty: they have no ids and decode to the empty text. Repeated rows are encoded each.
-    """
-    encode, decode = encoder(docs.sparkSession, ranks), decoder(docs.sparkSession, ranks)
-    return docs.select("doc_id", encode("text").alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))
+    """Encode every whole text and decode it again: doc_id, ids, decoded. Repeated rows are encoded each."""
+    tokens = tokenizer(docs.sparkSession, ranks)
+    return docs.select("doc_id", tokens("text").alias("tokens")).select("doc_id", "tokens.ids", "tokens.decoded")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
