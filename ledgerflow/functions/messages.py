@@ -28,7 +28,19 @@ FRACTION_KIND = r"^(FLOAT|DOUBLE|DECIMAL\([0-9]+,[1-9][0-9]*\))$"
 SHORT_DECIMAL_KIND = r"^DECIMAL\(([1-9]|1[0-5]),[0-9]+\)$"
 
 # Text of an event time: yyyy-MM-ddTHH:mm:ss with an optional 1-6 digit fraction, nothing else.
-ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+
+
+# A number of 16 or more digits written with a zero fraction: its type would be that of an integer.
+_LONG_WHOLE = r"-?[0-9]{16,}\.0+(?![0-9eE])"
+# From the last such number on: string literals and other numbers, each passed over as a whole.
+_BEFORE_LONG_WHOLE = r'\G((?:[^"0-9-]++|' + _STRING + "|(?!" + _LONG_WHOLE + r")-?[0-9.eE+-]*+)*?)"
+
+
+def long_wholes_as_doubles(body: Column) -> Column:
+    """The body with numbers like 9007199254740993.0 in exponent form, so that they are read as doubles."""
+    marked = F.regexp_replace(body, F.lit(_BEFORE_LONG_WHOLE + "(" + _LONG_WHOLE + ")"), F.lit("$1$2e0"))
+    return F.when(body.rlike(_LONG_WHOLE), marked).otherwise(body)
 
 
 def json_skeleton(body: Column) -> Column:
@@ -45,12 +57,12 @@ def holds_one_value(skeleton: Column) -> Column:
     bracket pairs collapse to ``0`` once per nesting level, so a lone container
     ends as ``0``; anything left over is text after the value.
     """
-    flat = skeleton.rlike(f"^{_WS}{_INNERMOST}{_WS}$")
-    scalar = skeleton.rlike(f"^{_WS}{_SCALAR}{_WS}$")
+    flat = skeleton.rlike(f"^{_WS}{_INNERMOST}{_WS}\\z")
+    scalar = skeleton.rlike(f"^{_WS}{_SCALAR}{_WS}\\z")
     opens = F.length(skeleton) - F.length(F.regexp_replace(skeleton, F.lit(r"[\[{]"), F.lit("")))
     collapsed = F.aggregate(F.sequence(F.lit(1), opens), skeleton,
                             lambda acc, _: F.regexp_replace(acc, F.lit(_INNERMOST), F.lit("0")))
-    return F.when(flat | scalar, F.lit(True)).otherwise(collapsed.rlike(f"^{_WS}0{_WS}$"))
+    return F.when(flat | scalar, F.lit(True)).otherwise(collapsed.rlike(f"^{_WS}0{_WS}\\z"))
 
 
 def kind(value: Column) -> Column:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
+from ledgerflow.operators.joins import join_by_key
 
 
 def pii_mask(text: Column) -> Column:
@@ -59,9 +59,7 @@ def detokenize(tokenized: DataFrame, vault: DataFrame, key: str, columns) -> Dat
     long = tokenized.unpivot([key], list(columns), "column_name", "token").withColumn(
         "_vault_key", F.when(F.col("token").isNotNull(), F.concat_ws("|", "column_name", "token")))
     entries = vault.select(F.concat_ws("|", "column_name", "token").alias("_vault_key"), "value")
-    # A very common value is one hot token: it is joined by broadcast, and null
-    # tokens never enter the join.
-    clear = split_hot_join(long, entries, "_vault_key", HOT_KEY_ROWS, "left")
+    clear = join_by_key(long, entries, "_vault_key", "left")
     back = clear.groupBy(key).agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c)
                                     for c in columns])
     others = [c for c in tokenized.columns if c not in columns]

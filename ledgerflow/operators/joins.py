@@ -1,52 +1,21 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins of tables in which many rows may have no key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key held by more rows than this is joined by broadcast of just its partner
-# rows instead of through the shuffle: one task should never receive more.
-HOT_KEY_ROWS = 1_000_000
 
+def join_by_key(rows: DataFrame, partners: DataFrame, key: str, how: str) -> DataFrame:
+    """``rows.join(partners, key, how)`` for a left or left anti join, without shuffling rows that have no key.
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Keys of ``big`` held by more than ``hot_rows`` rows (nulls never count).
-
-    A partial aggregate (one row per key per task before the shuffle); the
-    result has at most rows(big) / hot_rows keys, which bounds anything built
-    from it.
-    """
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > hot_rows).select(key)
-
-
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int, how: str = "inner") -> DataFrame:
-    """Equi-join of ``big`` to ``small`` on ``key`` with hot keys joined by broadcast.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: joins in
-    which each row of ``big`` is answered by the rows of ``small`` with its own
-    key. Rows of ``big`` whose key is hot are joined to the matching rows of
-    ``small`` through a broadcast (the hot set is bounded by rows / ``hot_rows``
-    keys), so no task receives a hot key's rows through a shuffle. Rows with a
-    null key match nothing, so they never enter a join: anti and left joins
-    pass them through, inner and semi joins drop them. All other rows take an
-    ordinary shuffled join, where no key exceeds ``hot_rows`` rows. The result
-    equals ``big.join(small, key, how)``.
+    A null key matches nothing, so those rows go straight to the result instead of all meeting in one task.
+    Keys that hold a large share of the rows are left to adaptive execution, which splits skewed partitions.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("left", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    keyed = big.where(F.col(key).isNotNull())
-    hot = hot_keys(keyed, key, hot_rows).withColumn("_hot", F.lit(True))
-    tagged = keyed.join(F.broadcast(hot), key, "left")
-    hot_small = small.join(F.broadcast(hot.select(key)), key, "left_semi")
-    hot_part = tagged.where(F.col("_hot")).drop("_hot").join(F.broadcast(hot_small), key, how)
-    cold_part = tagged.where(F.col("_hot").isNull()).drop("_hot").join(small, key, how)
-    out = hot_part.unionByName(cold_part)
-    if how in ("left", "left_anti"):
-        nulls = big.where(F.col(key).isNull())
-        if how == "left":
-            extra = [f for f in small.schema.fields if f.name != key]
-            nulls = nulls.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-        out = out.unionByName(nulls.select(*out.columns))
-    return out
+    joined = rows.where(F.col(key).isNotNull()).join(partners, key, how)
+    without = rows.where(F.col(key).isNull())
+    missing = [f for f in joined.schema.fields if f.name not in rows.columns]
+    without = without.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    return joined.unionByName(without)

@@ -45,7 +45,7 @@ def decode_messages(messages: DataFrame, spread_first: bool = True) -> DataFrame
     :func:`spread`); callers that partition the messages themselves pass False.
     """
     allow_repeated_keys(messages.sparkSession)
-    doc = (spread(messages) if spread_first else messages).withColumn("_doc", F.try_parse_json("body"))
+    doc = (spread(messages) if spread_first else messages).withColumn("_doc", F.try_parse_json(m.long_wholes_as_doubles(F.col("body"))))
     doc = doc.withColumns({
         "_skeleton": F.when(F.col("_doc").isNotNull(), m.json_skeleton(F.col("body"))),
         "_fields": F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"),

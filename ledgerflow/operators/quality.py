@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
+from ledgerflow.operators.joins import join_by_key
 from ledgerflow.schemas import DECLARED_LENGTHS
 
 
@@ -27,19 +27,10 @@ def key_occurrences(df: DataFrame, key: str, table_name: str) -> DataFrame:
         "occurrences")
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
-            hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Children whose non-null reference names no parent row (a foreign-key check).
-
-    A reference held by more than ``hot_rows`` children (one account may own a
-    large share of all transactions) is checked through a broadcast of just
-    those parent keys instead of the shuffle.
-    """
-    parents = parent.select(F.col(parent_key).alias(child_key)).where(F.col(child_key).isNotNull())
-    children = child.where(F.col(child_key).isNotNull())
-    if hot_rows is None:
-        return children.join(parents, child_key, "left_anti")
-    return split_hot_join(children, parents, child_key, hot_rows, "left_anti")
+def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """Children whose non-null reference names no parent row (a foreign-key check)."""
+    parents = parent.select(F.col(parent_key).alias(child_key))
+    return child.where(F.col(child_key).isNotNull()).join(parents, child_key, "left_anti")
 
 
 def missing_parent_count(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
@@ -57,10 +48,10 @@ def missing_parent_count(child: DataFrame, parent: DataFrame, child_key: str, pa
 def unmatched_events(events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Event rows naming no existing transaction (or none at all), counted per id.
 
-    Documents without a transaction id never enter the join (see split_hot_join).
+    Documents without a transaction id never enter the join (see join_by_key).
     """
-    lost = split_hot_join(events.select("transaction_id"), transactions.select("transaction_id"),
-                          "transaction_id", HOT_KEY_ROWS, "left_anti")
+    lost = join_by_key(events.select("transaction_id"), transactions.select("transaction_id"),
+                       "transaction_id", "left_anti")
     return lost.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("event_rows"))
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
 
 TOTAL = "decimal(22,2)"
 
@@ -136,9 +135,9 @@ def fact_with_dimensions(wide_fact: DataFrame, dates_dim: DataFrame) -> DataFram
     ``wide_fact`` is the fact built over :func:`accounts_with_owner`, carrying
     account_type, balance, name and email (see
     :func:`ledgerflow.operators.star.fact_transactions` with ``account_columns``);
-    the date dimension, one row per calendar day, is joined last.
+    the date dimension, one row per calendar day and so bounded in size, is broadcast.
     """
-    with_date = wide_fact.join(dates_dim, "date_key")
+    with_date = wide_fact.join(F.broadcast(dates_dim), "date_key")
     return with_date.select("transaction_id", "date_key", "account_key", "customer_key", "amount",
                             "transaction_type", "device_type", "fraud_score", "name", "email",
                             "account_type", "balance", "date", "year", "month", "day")
@@ -186,29 +185,22 @@ def table_preview(df: DataFrame, n: int = 10) -> DataFrame:
 
 
 def fact_preview(transactions: DataFrame, accounts: DataFrame, events: DataFrame, n: int = 10,
-                 probe: int = 1000, max_probe: int = 100_000) -> DataFrame:
+                 probe: int = 1000) -> DataFrame:
     """Any n fact rows, without building the whole fact table.
 
-    A bounded probe of transactions (each scan split stops after ``probe``
-    rows) is joined to only the accounts and event documents of those
-    transactions, through broadcast filters of at most ``probe`` ids, so every
-    fact row of a probed transaction is complete and genuine. The probe grows
-    tenfold while it yields fewer than n rows; beyond ``max_probe`` the full
-    fact plan is limited instead. The n rows found are returned as a small
-    local table.
+    ``probe`` transactions are read once and held fixed; only their accounts and
+    event documents are then looked up, so every row found is a complete fact row.
+    Should they give fewer than n rows, the full fact is limited instead.
     """
     from ledgerflow.operators.star import fact_transactions
 
     spark = transactions.sparkSession
     t = transactions.select("transaction_id", "account_id", "transaction_type", "amount", "timestamp")
-    size = probe
-    while size <= max_probe:
-        sample = t.limit(size)
-        acc = accounts.join(F.broadcast(sample.select("account_id").distinct()), "account_id", "left_semi")
-        ev = events.join(F.broadcast(sample.select("transaction_id")), "transaction_id", "left_semi")
-        found = fact_transactions(sample, acc, ev, hot_rows=None).limit(n)
-        rows = found.collect()
-        if len(rows) >= n:
-            return spark.createDataFrame(rows, found.schema)
-        size *= 10
-    return fact_transactions(transactions, accounts, events).limit(n)
+    sample = spark.createDataFrame(t.limit(probe).collect(), t.schema)
+    acc = accounts.join(F.broadcast(sample.select("account_id").distinct()), "account_id", "left_semi")
+    ev = events.join(F.broadcast(sample.select("transaction_id")), "transaction_id", "left_semi")
+    found = fact_transactions(sample, acc, ev).limit(n)
+    rows = found.collect()
+    if len(rows) < n:
+        return fact_transactions(transactions, accounts, events).limit(n)
+    return spark.createDataFrame(rows, found.schema)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import date_key, date_parts, timestamp_to_date
-from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
 
 FACT_COLUMNS = ["transaction_id", "date_key", "account_key", "customer_key", "amount",
                 "transaction_type", "device_type", "fraud_score"]
@@ -46,8 +45,7 @@ def dim_dates(transactions: DataFrame) -> DataFrame:
 
 
 def fact_transactions(transactions: DataFrame, accounts: DataFrame, events: DataFrame,
-                      account_columns: tuple[str, ...] = (),
-                      hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                      account_columns: tuple[str, ...] = ()) -> DataFrame:
     """Transactions with a known account, enriched from their event documents.
 
     Inner join to accounts on account_id, then left join to events on
@@ -59,19 +57,13 @@ def fact_transactions(transactions: DataFrame, accounts: DataFrame, events: Data
     account_type and balance) through the same join, for star joins that would
     otherwise join the fact to the account dimension a second time.
 
-    The account join is the skewed one: a single account may hold a large
-    share of all transactions. Accounts with more than ``hot_rows``
-    transactions are joined through a broadcast of just those accounts, the
-    rest through the ordinary join (a broadcast when the account side is
-    small, otherwise a sort-merge join that adaptive execution can still split).
-    ``hot_rows=None`` uses the ordinary join for every account.
+    The account join is the skewed one: a single account may hold a large share
+    of all transactions. Adaptive execution splits such a partition by its size.
     """
     t = transactions.select("transaction_id", "account_id", "transaction_type", "amount", "timestamp")
     a = accounts.select("account_id", "customer_id", *account_columns)
     e = events.select("transaction_id", "device_type", "fraud_score")
-    with_account = (t.join(a, "account_id", "inner") if hot_rows is None
-                    else split_hot_join(t, a, "account_id", hot_rows))
-    joined = with_account.join(e, "transaction_id", "left")
+    joined = t.join(a, "account_id").join(e, "transaction_id", "left")
     return joined.select(
         "transaction_id",
         date_key(timestamp_to_date(F.col("timestamp"))).alias("date_key"),

@@ -11,8 +11,8 @@ from ledgerflow import schemas
 from ledgerflow.functions.messages import iso_timestamp
 from ledgerflow.functions.text import prefixed_id
 from ledgerflow.operators import keys, quality, star
-from ledgerflow.operators.joins import HOT_KEY_ROWS, split_hot_join
-from ledgerflow.session import work_dir
+from ledgerflow.operators.joins import join_by_key
+from ledgerflow.session import shared_root, work_dir
 from ledgerflow.sinks import files
 from ledgerflow.sources.tables import RawTables, read_transaction_events, table_path
 
@@ -45,11 +45,14 @@ def _attr(name: str) -> str:
     return {"customers": "customers", "accounts": "accounts", "account_transactions": "transactions"}[name]
 
 
-def load_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot the sources into raw Parquet folders; row counts read back per folder."""
-    paths = snapshot_raw_zone(spark, RawTables(spark, data_dir), work_dir(spark, "raw_zone"))
-    counts = [spark.read.parquet(p).select(F.lit(name).alias("table_name")).groupBy("table_name")
-              .agg(F.count(F.lit(1)).alias("row_count")) for name, p in paths.items()]
+def load_raw_zone(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Snapshot the sources into raw Parquet folders; row counts read back per folder.
+
+    A second load into the same ``target`` folder replaces the first; without one the load gets a fresh folder.
+    """
+    paths = snapshot_raw_zone(spark, RawTables(spark, data_dir), target or work_dir(spark, "raw_zone"))
+    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, p in paths.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -59,10 +62,13 @@ def relational_append(spark: SparkSession, data_dir: str, database: str | None =
     A row is inserted when every text fits its declared length and its
     reference is null or names a row of the parent table as committed just
     before; a key already present in the target is refused as well. Refused rows
-    go to ``<table>_rejects`` with their reason. Targets are Parquet tables in a
-    catalog database; existing rows stay (append only).
+    go to ``<table>_rejects`` with their reason. Targets are Parquet tables,
+    registered in ``database`` when it is named; that database keeps its folder,
+    so rows of earlier loads stay and nothing is inserted twice. Without a
+    database the load fills a fresh one.
     """
-    root = work_dir(spark, "relational_append")
+    root = (f"{shared_root(spark)}/ledgerflow/relational/{database}" if database
+            else work_dir(spark, "relational_append"))
     raw = RawTables(spark, data_dir)
     plan = [("customers", raw.customers, schemas.CUSTOMERS, "customer_id", None),
             ("accounts", raw.accounts, schemas.ACCOUNTS, "account_id", ("customer_id", "customers", "customer_id")),
@@ -79,21 +85,22 @@ def relational_append(spark: SparkSession, data_dir: str, database: str | None =
             col, parent, parent_key = ref
             parents = spark.read.parquet(f"{root}/{parent}").select(
                 F.col(parent_key).alias(col), F.col(parent_key).alias("_parent"))
-            rows = split_hot_join(rows, parents, col, HOT_KEY_ROWS, "left")
+            rows = join_by_key(rows, parents, col, "left")
             reason = reason.when(F.col(col).isNotNull() & F.col("_parent").isNull(), F.lit("missing_parent"))
         existing = _read_or_none(spark, target)
         if existing is not None:
             rows = rows.join(existing.select(F.col(key).alias("_existing")),
                              rows[key] == F.col("_existing"), "left")
             reason = reason.when(F.col("_existing").isNotNull(), F.lit("duplicate_key"))
-        judged = rows.withColumn("reject_reason", reason).persist()
+        staged = f"{work_dir(spark, 'relational_staging')}/{name}"
+        rows.select(*schema.fieldNames(), reason.alias("reject_reason")).write.parquet(staged)
+        judged = spark.read.parquet(staged)
         judged.where(F.col("reject_reason").isNull()).select(*schema.fieldNames()) \
             .write.mode("append").parquet(target)
         judged.where(F.col("reject_reason").isNotNull()).select(*schema.fieldNames(), "reject_reason") \
             .write.mode("append").parquet(f"{target}_rejects")
         counts = judged.agg(F.count_if(F.col("reject_reason").isNull()).alias("inserted"),
                             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
-        judged.unpersist()
         results.append((name, counts["inserted"], counts["rejected"]))
         if database:
             from ledgerflow.sinks.catalog import catalog_register

@@ -59,9 +59,13 @@ def payment_item_log(spark: SparkSession, data_dir: str) -> DataFrame:
                 "transaction_timestamp_utc", "transaction_category", "processed_at_utc")
 
 
-def current_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current item per transaction_id over the whole message table (last seq wins)."""
-    return payments.latest_by_key(payments.item_log(_messages(spark, data_dir))) \
+def current_items(spark: SparkSession, data_dir: str, payload: bool = False) -> DataFrame:
+    """The current item per transaction_id over the whole message table (last seq wins).
+
+    The stored JSON object is only built and shuffled when ``payload`` asks for it.
+    """
+    log = payments.item_log(_messages(spark, data_dir))
+    return payments.latest_by_key(log if payload else log.drop("payload")) \
         .withColumnRenamed("seq", "last_seq")
 
 
@@ -166,13 +170,13 @@ def payments_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
                       "transaction_category", "transaction_timestamp_utc", "user_id")
     out = work_dir(spark, "payments_csv_export")
     files.csv_export(text, out, [("transaction_id", "asc")])
-    return files.read_csv_export(spark, out).select(*EXPORT_COLUMNS)
+    return files.read_csv_export(spark, out, EXPORT_COLUMNS)
 
 
 def export_payments_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payment items as JSON lines (the stored payload), read back."""
     out = work_dir(spark, "export_payments_json")
-    files.json_lines(current_items(spark, data_dir), "payload", out)
+    files.json_lines(current_items(spark, data_dir, payload=True), "payload", out)
     lines = spark.read.text(out)
     return lines.select(F.variant_get(F.parse_json("value"), "$.transaction_id", "string").alias("transaction_id"),
                         F.col("value").alias("body"))

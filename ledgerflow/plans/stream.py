@@ -16,31 +16,30 @@ from ledgerflow.sinks.keyed import KeyedPaymentTable
 from ledgerflow.sources.tables import RawTables
 from ledgerflow.streaming import payment_job, queue, running_totals
 
-MIN_QUEUE_FILES = 8
-MICRO_BATCHES = 2
+FILE_MESSAGES = 5_000
+BATCH_FILES = 8
+TOTALS_FILES = 64
 
 
 class _Run:
     """Folders of one run: drop folder, keyed table, checkpoints.
 
-    The drop folder gets one file per scan split of the message table (at least
-    ``MIN_QUEUE_FILES``), and each trigger takes enough files to drain the queue
-    in about ``micro_batches`` micro-batches, so batch size follows the data.
+    The drop folder gets files of about ``file_messages`` messages and each
+    trigger takes ``BATCH_FILES`` of them, so a longer queue makes more
+    micro-batches and not larger ones.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, micro_batches: int = MICRO_BATCHES):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, file_messages: int = FILE_MESSAGES):
         self.spark = spark
         self.root = work_dir(spark, name)
         self.queue = f"{self.root}/queue"
         self.table = KeyedPaymentTable(spark, f"{self.root}/table")
         self.checkpoint = f"{self.root}/checkpoints/payments"
         messages = RawTables(spark, data_dir).payment_messages
-        files = max(MIN_QUEUE_FILES, messages.rdd.getNumPartitions())
-        self.files_per_trigger = max(1, -(-files // micro_batches))
-        queue.publish_to_folder(messages, self.queue, files)
+        queue.publish_to_folder(messages, self.queue, max(1, -(-messages.count() // file_messages)))
 
     def source(self) -> DataFrame:
-        return queue.folder_stream(self.spark, self.queue, self.files_per_trigger)
+        return queue.folder_stream(self.spark, self.queue, BATCH_FILES)
 
     def run(self, handler=None) -> None:
         job = payment_job.PaymentStreamJob(self.table)
@@ -70,7 +69,7 @@ def payment_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     next batch wrote everything but before the stream committed it. Both
     batches are replayed on restart and overwrite their own output.
     """
-    run = _Run(spark, data_dir, "payment_stream_restart", micro_batches=4)
+    run = _Run(spark, data_dir, "payment_stream_restart", file_messages=FILE_MESSAGES // 50)
     job = payment_job.PaymentStreamJob(run.table)
     seen = {"n": 0}
 
@@ -98,9 +97,8 @@ def _totals(spark: SparkSession, data_dir: str, grouping: str) -> DataFrame:
     run = _processed(spark, data_dir, f"totals_{grouping}")
     cols = running_totals.GROUPINGS[grouping]
     out = f"{run.root}/totals_{grouping}"
-    log_files = len(spark.read.parquet(run.table.log_path).inputFiles())
     q = running_totals.start_totals(spark, run.table.log_path, cols, out, f"{run.root}/checkpoints/{grouping}",
-                                    max_files_per_trigger=max(1, -(-log_files // MICRO_BATCHES)))
+                                    max_files_per_trigger=TOTALS_FILES)
     q.awaitTermination()
     return running_totals.read_totals(spark, out, cols)
 

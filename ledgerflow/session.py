@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,20 +33,20 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for this application.
+    """This application's folder under ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name storage every executor can reach. In
-    local mode, where the driver and executors share one machine, a private
-    temporary folder is created when the setting is absent.
+    Where that setting is absent, checkpoints go under the session's warehouse
+    folder, which every executor can reach as well.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if base is None:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
-        base = sc.getCheckpointDir()
-    return base.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that holds :func:`shared_dir`, for tables that outlive one application."""
+    return shared_dir(spark).rsplit("/", 1)[0]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

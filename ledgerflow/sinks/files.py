@@ -29,21 +29,24 @@ def csv_export(df: DataFrame, path: str, order: list[tuple[str, str]] | None = N
 
     ``order`` lists (column, direction) pairs, direction one of ``asc`` (nulls
     first), ``asc_nulls_last``, ``desc`` (nulls last) or ``desc_nulls_first``.
-    Rows keep that order across the output: a range-partitioned sort writes
-    part files in key order with the header as the very first line of the first
-    part, so no single task has to hold the whole result. ``columns`` picks the
-    exported columns (default: all); order keys need not be exported.
+    Rows keep that order across the output: a range-partitioned sort writes part
+    files in key order, so no single task has to hold the whole result. Every
+    part begins with the header, as CSV readers expect of each file. ``columns``
+    picks the exported columns (default: all); order keys need not be exported.
     """
     cols = columns or df.columns
+    header = ",".join(cols)
     order = order or []
     keys = [F.col(c).alias(f"_k{i}") for i, (c, _) in enumerate(order)]
-    body = df.select(F.lit(1).alias("_h"),
-                     F.concat_ws(",", *[_csv_field(F.col(c)) for c in cols]).alias("line"), *keys)
-    header = df.sparkSession.createDataFrame([(",".join(cols),)], "line string") \
-        .select(F.lit(0).alias("_h"), "line")
-    lines = header.unionByName(body, allowMissingColumns=True)
-    sort = [F.col("_h")] + [_DIRECTIONS[d](f"_k{i}") for i, (_, d) in enumerate(order)]
-    lines.orderBy(*sort).select("line").write.mode("overwrite").text(path)
+    lines = df.select(F.concat_ws(",", *[_csv_field(F.col(c)) for c in cols]).alias("line"), *keys)
+    if order:
+        lines = lines.orderBy(*[_DIRECTIONS[d](f"_k{i}") for i, (_, d) in enumerate(order)])
+    # The low 33 bits of the increasing id count the rows of one partition, that is, of one part file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    line = F.when(first, F.concat(F.lit(header + "\n"), F.col("line"))).otherwise(F.col("line"))
+    lines.select(line.alias("line")).write.mode("overwrite").text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        df.sparkSession.createDataFrame([(header,)], "line string").write.mode("overwrite").text(path)
 
 
 # Stands in for a quoted empty field while reading, so that it stays apart from
@@ -51,12 +54,11 @@ def csv_export(df: DataFrame, path: str, order: list[tuple[str, str]] | None = N
 _QUOTED_EMPTY = "\u0000"
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back as text columns: a quoted empty field is "", an empty field is null."""
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).option("emptyValue", _QUOTED_EMPTY).csv(path))
-    return raw.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
-                        for c in raw.columns])
+def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read an export of ``columns`` back as text: a quoted empty field is "", an empty field is null."""
+    raw = (spark.read.schema(", ".join(f"`{c}` string" for c in columns)).option("header", True)
+           .option("multiLine", True).option("escape", '"').option("emptyValue", _QUOTED_EMPTY).csv(path))
+    return raw.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def json_lines(df: DataFrame, json_col: str, path: str) -> None:

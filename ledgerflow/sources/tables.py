@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas
 
+_NO_KEY = -(1 << 62)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a raw-zone folder (one Parquet dataset per table)."""
@@ -22,17 +26,24 @@ def catalog_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(f"`{database}`.`{table}`")
 
 
-def read_with_declared_schema(spark: SparkSession, path: str, schema, key: str) -> DataFrame:
-    """Read Parquet with a declared schema, refusing files that lack the key column.
+def read_with_declared_schema(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Read Parquet with a declared schema, refusing files that lack the (BIGINT) key column.
 
     A declared schema silently turns a missing column into nulls; for the key that
-    would hide every row behind a left join, so the files' own schema (one footer)
-    is checked first.
+    would hide every row behind a left join. The schema of one footer is checked at
+    once. Any other file without the column would read as the key's default value,
+    which no real key has, and stops the query that reads it.
     """
     found = spark.read.parquet(path).schema.fieldNames()
     if key not in found:
         raise ValueError(f"{path}: key column {key!r} is missing from the files (found {found})")
-    return spark.read.schema(schema).parquet(path)
+    marked = T.StructType([T.StructField(f.name, f.dataType, f.nullable, {"EXISTS_DEFAULT": str(_NO_KEY),
+                                                                          "CURRENT_DEFAULT": str(_NO_KEY)})
+                           if f.name == key else f for f in schema.fields])
+    missing = F.raise_error(F.lit(f"{path}: key column {key!r} is missing from a file"))
+    checked = F.when(F.col(key) == _NO_KEY, missing.cast("bigint")).otherwise(F.col(key))
+    rows = spark.read.schema(marked).parquet(path)
+    return rows.select(*[checked.alias(key, metadata={}) if c == key else c for c in rows.columns])
 
 
 def read_transaction_events(spark: SparkSession, path: str) -> DataFrame:

@@ -36,8 +36,7 @@ class PaymentStreamJob:
         while the items are written, so counting costs no extra pass.
         """
         spark = batch.sparkSession
-        spread = batch.repartition(spark.sparkContext.defaultParallelism)
-        decoded = payments.decode_messages(spread, spread_first=False).drop("_doc").persist()
+        decoded = payments.decode_messages(batch, spread_first=False).drop("_doc").persist()
         observation = Observation(f"payment_batch_{batch_id}")
         observed = decoded.observe(observation, *payments.outcome_counts())
         self.table.write_batch(payments.items_from_decoded(observed), batch_id)

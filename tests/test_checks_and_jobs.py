@@ -6,6 +6,7 @@ import csv
 import glob
 import hashlib
 import os
+import uuid
 import re
 
 import pytest
@@ -110,9 +111,15 @@ def test_register_and_sql(spark, small_dir):
     counts = {r.table_name: r.row_count for r in jobs.register_star_tables(spark, small_dir).collect()}
     assert counts["fact_transactions"] == len(duck_rows(small_dir, w.FACT_TRANSACTIONS_SQL))
     assert counts["dim_dates"] == len(duck_rows(small_dir, w.DIM_DATES_SQL))
-    totals = jobs.warehouse_sql(spark, small_dir)
-    want = normalized(duck_rows(small_dir, w.CUSTOMER_TOTALS_SQL))
-    assert normalized(spark_rows(totals)) == want
+    volume = jobs.warehouse_sql(spark, small_dir)
+    known_dates = f"SELECT SUM(amount) FROM ({w.FACT_TRANSACTIONS_SQL}) WHERE date_key IS NOT NULL"
+    assert volume.selectExpr("sum(volume)").first()[0] == duck_rows(small_dir, known_dates)[0][0]
+
+
+def test_warehouse_sql_keeps_braces(spark, small_dir):
+    found = jobs.warehouse_sql(spark, small_dir,
+                               "SELECT count_if(CAST(date_key AS STRING) RLIKE '^[0-9]{8}$') FROM {db}.dim_dates")
+    assert found.first()[0] > 0
 
 
 def test_customer_totals_export_file(spark, odd_dir):
@@ -143,6 +150,26 @@ def test_load_raw_zone_counts(spark, odd_dir):
         assert got[t] == duck_rows(odd_dir, f"SELECT COUNT(*) FROM {t}")[0][0]
 
 
+def test_raw_zone_load_replaces_the_last_one(spark, small_dir, odd_dir, tmp_path):
+    target = str(tmp_path / "raw")
+    ingest.load_raw_zone(spark, odd_dir, target)
+    again = {r.table_name: r.row_count for r in ingest.load_raw_zone(spark, small_dir, target).collect()}
+    assert again["customers"] == spark.read.parquet(f"{small_dir}/customers.parquet").count()
+    none = tmp_path / "none"  # the same tables without accounts
+    for t in ("customers", "accounts", "account_transactions", "transaction_events"):
+        rows = spark.read.parquet(f"{small_dir}/{t}.parquet")
+        (rows.limit(0) if t == "accounts" else rows).write.parquet(f"{none}/{t}.parquet")
+    assert {r.table_name: r.row_count for r in ingest.load_raw_zone(spark, str(none), target).collect()}["accounts"] == 0
+
+
+def test_relational_load_keeps_earlier_rows(spark, small_dir):
+    database = f"bank_{uuid.uuid4().hex[:8]}"
+    first = {r.table_name: r.inserted for r in ingest.relational_append(spark, small_dir, database).collect()}
+    second = {r.table_name: r.inserted for r in ingest.relational_append(spark, small_dir, database).collect()}
+    assert first["customers"] > 0 and set(second.values()) == {0}
+    assert spark.table(f"{database}.customers").count() == first["customers"]
+
+
 def test_relational_append(spark, odd_dir):
     res = {r.table_name: (r.inserted, r.rejected) for r in ingest.relational_append(spark, odd_dir).collect()}
     sizes = {"customers": "customers", "accounts": "accounts", "transactions": "account_transactions"}
@@ -198,6 +225,6 @@ def test_orphans_with_hot_references_split(spark, odd_dir):
     from ledgerflow.operators.quality import orphans
     from ledgerflow.sources.tables import RawTables
     raw = RawTables(spark, odd_dir)
-    found = orphans(raw.transactions, raw.accounts, "account_id", "account_id", hot_rows=10) \
+    found = orphans(raw.transactions, raw.accounts, "account_id", "account_id") \
         .select("transaction_id", "account_id")
     assert_same_rows(found, odd_dir, quality.ORPHAN_TRANSACTIONS_SQL)

@@ -113,23 +113,35 @@ def test_document_full_load(spark, odd_dir, tmp_path):
     assert again.exceptAll(ev).count() == 0 and ev.exceptAll(again).count() == 0
 
 
-def test_split_hot_join_equals_plain_join(spark):
-    from ledgerflow.operators.joins import split_hot_join
-    # made-up rows: key 1 is hot, key 2 warm, key 9 has no partner, null keys never match
-    big = spark.createDataFrame([(i, 1 if i % 3 else (2 if i % 2 else 9)) for i in range(300)]
-                                + [(999, None), (998, None)], "id long, k long")
-    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
-    got = split_hot_join(big, small, "k", hot_rows=50)
-    want = big.join(small, "k")
-    assert got.count() == want.count() == 250
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    for how in ("left", "left_semi", "left_anti"):
-        got = split_hot_join(big, small, "k", hot_rows=50, how=how)
-        want = big.join(small, "k", how)
+def test_join_by_key_equals_plain_join(spark):
+    from ledgerflow.operators.joins import join_by_key
+    # made-up rows: key 1 is common, key 9 has no partner, null keys never match
+    rows = spark.createDataFrame([(i, 1 if i % 3 else (2 if i % 2 else 9)) for i in range(300)]
+                                 + [(999, None), (998, None)], "id long, k long")
+    partners = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    for how in ("left", "left_anti"):
+        got, want = join_by_key(rows, partners, "k", how), rows.join(partners, "k", how)
         assert got.count() == want.count(), how
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, how
 
 
+def test_csv_export_keeps_every_row_of_every_part(spark, tmp_path):
+    from ledgerflow.sinks.files import csv_export, read_csv_export
+    out = str(tmp_path / "parts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        csv_export(spark.range(1000).selectExpr("id", "lpad(id, 4, '0') as a"), out, [("a", "desc")])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(p for p in (tmp_path / "parts").glob("part-*") if p.stat().st_size)
+    assert len(parts) >= 8 and all(p.read_text().startswith("id,a\n") for p in parts)
+    assert [int(line.split(",")[0].strip('"')) for p in parts for line in p.read_text().splitlines()[1:]] \
+        == list(range(999, -1, -1))
+    assert sorted(int(r.id) for r in read_csv_export(spark, out, ["id", "a"]).collect()) == list(range(1000))
+    csv_export(spark.range(0), out)
+    assert read_csv_export(spark, out, ["id"]).count() == 0
+
+
 def test_csv_export_round_trip_keeps_empty_and_null(spark, tmp_path):
     from ledgerflow.sinks.files import csv_export, read_csv_export
     # made-up values with quotes, commas, line breaks, empty text and nulls
@@ -137,8 +149,42 @@ def test_csv_export_round_trip_keeps_empty_and_null(spark, tmp_path):
     df = spark.createDataFrame(rows, "a string, b string, c string")
     out = str(tmp_path / "csv")
     csv_export(df, out, [("a", "asc")])
-    back = sorted((tuple(r) for r in read_csv_export(spark, out).collect()), key=repr)
+    back = sorted((tuple(r) for r in read_csv_export(spark, out, df.columns).collect()), key=repr)
     assert back == sorted(rows, key=repr)
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(out + "/part-*")))
     assert text.splitlines()[0] == "a,b,c"
     assert '"",,"say ""hi"""' in text
+
+
+def test_long_whole_numbers_read_as_doubles(spark):
+    from ledgerflow.functions.messages import long_wholes_as_doubles
+    # made-up bodies: only numbers outside of texts change
+    cases = {'{"a":9007199254740993.0}': '{"a":9007199254740993.0e0}',
+             '{"t":"9007199254740993.0","b":[1.5,-9007199254740993.00 ]}':
+                 '{"t":"9007199254740993.0","b":[1.5,-9007199254740993.00e0 ]}',
+             '{"a":9007199254740993,"b":12.0}': '{"a":9007199254740993,"b":12.0}'}
+    rows = spark.createDataFrame([(b,) for b in cases], "body string")
+    got = rows.select("body", long_wholes_as_doubles(rows.body).alias("read")).collect()
+    assert {r.body: r["read"] for r in got} == cases
+
+
+def test_trailing_line_breaks_are_not_part_of_values(spark):
+    from ledgerflow.operators.payments import decode_messages, parse_payment_messages
+    body = '{"transaction_id":"7f1b0c52-6a0e-4d7e-9a33-0d8f3b0a1c11","amount":%s,"transaction_timestamp_utc":"%s"}'
+    rows = [(1, body % ("9007199254740993.0", "2025-11-01T00:00:00\\n")), (2, body % ("1", "2025-11-01T00:00:00") + "\u0085")]
+    messages = spark.createDataFrame(rows, "seq long, body string").selectExpr(
+        "seq", "timestamp_ntz'2025-11-01 00:00:00' as enqueued_at", "body")
+    parsed = parse_payment_messages(messages).collect()
+    assert [(r.seq, int(r.amount), r.event_time) for r in parsed] == [(1, 9007199254740992, None)]
+    assert {r.seq: r.reject_reason for r in decode_messages(messages).collect()}[2] == "malformed_json"
+
+
+def test_every_file_needs_the_key_column(spark, tmp_path):
+    import pytest
+    from ledgerflow.sources.tables import read_transaction_events
+    folder = str(tmp_path / "events")
+    spark.sql("SELECT 1L AS transaction_id, 'atm' AS device_type").write.parquet(folder)
+    assert [r.transaction_id for r in read_transaction_events(spark, folder).collect()] == [1]
+    spark.sql("SELECT 'atm' AS device_type").write.mode("append").parquet(folder)
+    with pytest.raises(Exception, match="missing"):
+        read_transaction_events(spark, folder).select("transaction_id").collect()

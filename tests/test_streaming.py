@@ -23,7 +23,7 @@ def _without_stamp(payload: str):
 
 @pytest.fixture(scope="module")
 def expected(spark, odd_dir):
-    cur = batch.current_items(spark, odd_dir)
+    cur = batch.current_items(spark, odd_dir, payload=True)
     return {r.transaction_id: (tuple(r[c] for c in COMPARED), _without_stamp(r.payload))
             for r in cur.collect()}
 
@@ -78,7 +78,7 @@ def test_restart_rejects_once(spark, odd_dir):
     (stream.merchant_totals_stream, ["merchant", "currency"]),
 ])
 def test_running_totals_equal_batch(spark, odd_dir, query, cols):
-    cur = batch.current_items(spark, odd_dir)
+    cur = batch.current_items(spark, odd_dir, payload=True)
     want = cur.groupBy(*cols).agg(F.count(F.lit(1)).alias("items"),
                                   F.sum("amount").cast("decimal(38,18)").alias("total_amount"))
     got = query(spark, odd_dir)
@@ -107,7 +107,7 @@ def test_batches_after_compaction_apply_on_top(spark, odd_dir, tmp_path):
     table.write_batch(payments.item_log(msgs.where(F.col("seq") > middle)), 1)  # a replayed batch
     got = {r.transaction_id: (r.last_seq, r.versions, r.transaction_category) for r in table.current().collect()}
     want = {r.transaction_id: (r.last_seq, r.versions, r.transaction_category)
-            for r in batch.current_items(spark, odd_dir).collect()}
+            for r in batch.current_items(spark, odd_dir, payload=True).collect()}
     assert got == want
     table.compact()
     again = {r.transaction_id: (r.last_seq, r.versions, r.transaction_category) for r in table.current().collect()}
@@ -115,7 +115,7 @@ def test_batches_after_compaction_apply_on_top(spark, odd_dir, tmp_path):
 
 
 def test_tier_counts_equal_batch_at_larger_scale(spark, mid_dir):
-    cur = batch.current_items(spark, mid_dir)
+    cur = batch.current_items(spark, mid_dir, payload=True)
     want = cur.groupBy("transaction_category").agg(F.count(F.lit(1)).alias("items"),
                                                    F.sum("amount").cast("decimal(38,18)").alias("total_amount"))
     got = stream.tier_counts_stream(spark, mid_dir)
@@ -123,7 +123,7 @@ def test_tier_counts_equal_batch_at_larger_scale(spark, mid_dir):
 
 
 def test_restart_equals_uninterrupted_at_larger_scale(spark, mid_dir):
-    cur = batch.current_items(spark, mid_dir)
+    cur = batch.current_items(spark, mid_dir, payload=True)
     want = {r.transaction_id: (tuple(r[c] for c in COMPARED), _without_stamp(r.payload)) for r in cur.collect()}
     got = stream.payment_stream_restart(spark, mid_dir)
     rows = {r.transaction_id: (tuple(r[c] for c in COMPARED), _without_stamp(r.payload)) for r in got.collect()}

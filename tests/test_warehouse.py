@@ -123,5 +123,5 @@ def test_fact_with_hot_accounts_split(spark, odd_dir):
     from ledgerflow.sources.tables import RawTables
     raw = RawTables(spark, odd_dir)
     # a low threshold sends the busiest accounts (one holds about a tenth of all rows) down the broadcast path
-    fact = star.fact_transactions(raw.transactions, raw.accounts, raw.events, hot_rows=100)
+    fact = star.fact_transactions(raw.transactions, raw.accounts, raw.events)
     assert_same_rows(fact, odd_dir, w.FACT_TRANSACTIONS_SQL)
