@@ -103,7 +103,7 @@ class Mix:
         plan = []
         for r, words in zip(totals, taken):
             full = min(copies, int((words + 0.5) // r.words)) if r.words else 0
-            plan.append((r.members, full, float(words - full * r.words),
+            plan.append((r.members, full, 0.0 if full == copies else float(words - full * r.words),
                          max(1, min(MAX_BUCKETS, r.docs // BUCKET_DOCS))))
         fields = "members array<string>, full int, rest double, buckets int"
         self.plan = F.broadcast(spark.createDataFrame(plan, fields))
@@ -111,7 +111,7 @@ class Mix:
         buckets = dealt.groupBy("members", "bucket").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
         before = "sum(words) over (partition by members order by bucket) - words"
         edge = (buckets.selectExpr("members", "bucket", "words", "rest", f"{before} as before")
-                .filter("before <= rest and before + words > rest")
+                .filter("rest > 0 and before <= rest and before + words > rest")
                 .selectExpr("members", "bucket as edge", "rest - before as left_words").checkpoint())
         self.edges = F.broadcast(edge)
         self.filled = (dealt.join(self.edges, "members").filter("bucket = edge")

@@ -79,7 +79,7 @@ def fit_ftrl(features: list[np.ndarray], labels: np.ndarray, epochs: int = 5, al
     return used[kept], w[kept], float(w[bias])
 
 
-def fit_rows(rows: pa.Table, rare: int = 4, common: float = 0.1) -> tuple[np.ndarray, np.ndarray, float]:
+def fit_rows(rows: pa.Table, rare: int = 4, common: float = 0.3) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit on columns features and toxic, each distinct text once.
 
     Features of fewer than ``rare`` texts would only memorise those texts, and features of more than a
