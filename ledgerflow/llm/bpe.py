@@ -1,8 +1,8 @@
 """Byte-level BPE as a finite-state transducer, with streaming decoding.
 
 The merge ranks are compiled into a transducer that reads a piece of text byte by byte. Several readings of the
-last bytes can still be open; a reading's tokens are emitted as soon as all open readings agree on them, which
-happens after at most the length of the longest token. States are determinised when a text first needs them.
+last bytes can still be open; tokens are emitted once all open readings agree on them, so the lookahead is bounded.
+States are determinised when a text first needs them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import codecs
 import gc
 import os
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import chain, islice
 from math import inf
 
@@ -28,11 +27,12 @@ from ledgerflow.llm.corpus import read_table
 
 # The published split pattern of this vocabulary: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 100_000
-MAX_STRETCHES = 150_000
+MAX_STATES = 250_000
+MAX_STRETCHES = 300_000
+WINDOW = 4096  # bytes of one piece after which its certain tokens are emitted
 # A blank at an end of the text or beside other white space, or the sign that marks cuts.
 UNEVEN_BLANK = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|\x00"
-START = ((-1, b"", ()),)
+START = ((-1, 0),)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,68 +41,98 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class State(dict):
+    """A state of the transducer: for each next byte the next state and the token that ends there.
+
+    ``readings`` are (last token, node of the bytes begun since) for every way in which the text may go on.
+    """
+
+    __slots__ = ("machine", "readings")
+
+    def __missing__(self, byte: int) -> tuple[State, int]:
+        self[byte] = move = self.machine.determinise(self.readings, byte)
+        return move
+
+
 class MergeTransducer:
     """Turns bytes into token ids as repeated merging of the lowest-ranked pair would.
 
     A sequence of tokens is that result exactly if every two neighbours are stable: merging their joint bytes
-    gives the same two tokens. So a reading is the last token, the bytes begun since, and tokens not yet emitted.
+    gives the same two tokens. So the text up to any byte has one last token, which each move puts out, and a
+    token is final as soon as all open readings lead back to it.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.states, self.numbers, self.moves = [START], {START: 0}, {}
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        begun = {token[:n] for token in ranks for n in range(1, len(token))}
+        nodes = {bytes_: n for n, bytes_ in enumerate([b"", *begun])}
+        self.depths = list(map(len, nodes))
+        self.children = {nodes[x[:-1]] << 8 | x[-1]: (nodes.get(x), ranks.get(x)) for x in begun | ranks.keys()}
         self.stable: dict[int, bool] = {}
         self.spines: dict[tuple[int, int], list[int]] = {}
+        self.states: dict[tuple, State] = {}
+        self.start = self._state(START)
 
     def __reduce__(self):
         return MergeTransducer, (self.ranks,)
 
-    @cached_property
-    def tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
-
-    @cached_property
-    def longer(self) -> set[bytes]:
-        """Every beginning of a token that is shorter than the token."""
-        return {token[:n] for token in self.ranks for n in range(1, len(token))}
-
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        state, out, moves = 0, [], self.moves
-        for byte in piece:
-            state, emitted = moves.get(state << 8 | byte) or self._determinise(state, byte)
-            if emitted:
-                out += emitted
-        return out + next((list(tokens) for _, begun, tokens in self.states[state] if not begun), [])
-
-    def _determinise(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after ``byte`` and the tokens that all its readings share, kept for the next time."""
-        readings, one = [], bytes((byte,))
-        for last, begun, tokens in self.states[state]:
-            begun += one
-            if begun in self.longer:
-                readings.append((last, begun, tokens))
-            token = self.ranks.get(begun)
-            if token is not None and self._follows(last, token):
-                readings.append((token, b"", (*tokens, token)))
-        emitted = readings[0][2]
-        for _, _, tokens in readings:
-            while emitted != tokens[:len(emitted)]:
-                emitted = emitted[:-1]
-        after = tuple((last, begun, tokens[len(emitted):]) for last, begun, tokens in readings)
-        if len(self.states) > MAX_STATES:
-            self.states[1:] = []
-            self.numbers = {START: 0}
-            self.moves.clear()
-            state = None
-        number = self.numbers.setdefault(after, len(self.states))
-        if number == len(self.states):
-            self.states.append(after)
-        if state is not None:
-            self.moves[state << 8 | byte] = number, emitted
-        return number, emitted
+        state, ends, out = self.start, [], []
+        for at in range(0, len(piece), WINDOW):
+            if at:
+                out += self._settle(ends, state)
+            for byte in piece[at:at + WINDOW]:
+                state, token = state[byte]
+                ends.append(token)
+        return out + self._read_back(ends, len(ends))
+
+    def _read_back(self, ends: list[int], at: int) -> list[int]:
+        """The tokens up to ``at``, given the last token at each byte."""
+        tokens, sizes = [], self.sizes
+        while at:
+            token = ends[at - 1]
+            tokens.append(token)
+            at -= sizes[token]
+        tokens.reverse()
+        return tokens
+
+    def _settle(self, ends: list[int], state: State) -> list[int]:
+        """Take the tokens that all open readings share off ``ends``."""
+        starts = {len(ends) - self.depths[node] for _, node in state.readings}
+        while len(starts) > 1:
+            latest = max(starts)
+            starts.remove(latest)
+            starts.add(latest - self.sizes[ends[latest - 1]])
+        shared = starts.pop()
+        tokens = self._read_back(ends, shared)
+        del ends[:shared]
+        return tokens
+
+    def determinise(self, readings: tuple, byte: int) -> tuple[State, int]:
+        """The state after ``byte``, made when a text first needs it, and the token that ends there."""
+        after, ended = [], None
+        for last, node in readings:
+            longer, token = self.children.get(node << 8 | byte, (None, None))
+            if longer is not None:
+                after.append((last, longer))
+            if ended is None and token is not None and self._follows(last, token):
+                ended = token
+        return self._state((*after, (ended, 0))), ended
+
+    def _state(self, readings: tuple) -> State:
+        state = self.states.get(readings)
+        if state is None:
+            if len(self.states) > MAX_STATES:
+                for old in self.states.values():
+                    old.clear()  # states point at each other: only empty ones are freed
+                self.states = {START: self.start}
+            state = self.states[readings] = State()
+            state.machine, state.readings = self, readings
+        return state
 
     def _follows(self, last: int, token: int) -> bool:
         """Whether ``token`` may come after ``last`` (-1: at the start of a piece)."""
@@ -111,7 +141,7 @@ class MergeTransducer:
         key = last << 32 | token
         stable = self.stable.get(key)
         if stable is None:
-            if len(self.stable) > 3 * MAX_STATES:
+            if len(self.stable) > 2 * MAX_STATES:
                 self.stable.clear()
             stable = self.stable[key] = self._stable(self._spine(last, 1), self._spine(token, 0))
         return stable
@@ -165,6 +195,7 @@ class TextEncoder:
         self.ranks, self.pattern = ranks, pattern
         self.transducer, self.pieces = MergeTransducer(ranks), regex.compile(pattern).findall
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def __reduce__(self):
         return TextEncoder, (self.ranks, self.pattern)
@@ -188,9 +219,12 @@ class TextEncoder:
     def _stretch(self, stretch: str) -> list[int]:
         ids = self.known.get(stretch)
         if ids is None:
-            ids = [i for piece in self.pieces(stretch) for i in self.transducer.encode(piece.encode())]
+            ids = self.older.get(stretch)
+            if ids is None:
+                encode = self.transducer.encode
+                ids = [i for piece in self.pieces(stretch) for i in encode(piece.encode())]
             if len(self.known) > MAX_STRETCHES:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             if len(stretch) < 64:
                 self.known[stretch] = ids
         return ids
