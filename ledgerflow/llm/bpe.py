@@ -27,8 +27,8 @@ from ledgerflow.llm.corpus import read_table
 
 # The published split pattern of this vocabulary: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 250_000
-MAX_STRETCHES = 300_000
+MAX_STATES = 150_000
+MAX_STRETCHES = 100_000
 WINDOW = 4096  # bytes of one piece after which its certain tokens are emitted
 # A blank at an end of the text or beside other white space, or the sign that marks cuts.
 UNEVEN_BLANK = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|\x00"
@@ -127,13 +127,18 @@ class MergeTransducer:
         state = self.states.get(readings)
         if state is None:
             if len(self.states) > MAX_STATES:
-                for old in self.states.values():
-                    old.clear()  # states point at each other: only empty ones are freed
-                self.states = {START: self.start}
+                self.forget()
+                self.states[START] = self.start
             state = self.states[readings] = State()
             state.machine, state.readings = self, readings
         return state
 
+    def forget(self) -> None:
+        """Free all states. They point at each other, so they must be emptied first."""
+        for state in self.states.values():
+            state.clear()
+        self.states = {}
+
     def _follows(self, last: int, token: int) -> bool:
         """Whether ``token`` may come after ``last`` (-1: at the start of a piece)."""
         if last < 0:
@@ -141,7 +146,7 @@ class MergeTransducer:
         key = last << 32 | token
         stable = self.stable.get(key)
         if stable is None:
-            if len(self.stable) > 2 * MAX_STATES:
+            if len(self.stable) > MAX_STATES:
                 self.stable.clear()
             stable = self.stable[key] = self._stable(self._spine(last, 1), self._spine(token, 0))
         return stable
@@ -200,6 +205,10 @@ class TextEncoder:
     def __reduce__(self):
         return TextEncoder, (self.ranks, self.pattern)
 
+    def __del__(self):
+        self.transducer.forget()
+        del self.transducer.start
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         uneven = pc.match_substring_regex(texts, UNEVEN_BLANK)
         cut = pc.replace_substring(pc.if_else(uneven, "", texts), " ", "\0 ")
