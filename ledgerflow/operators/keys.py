@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -23,7 +30,6 @@ def assign_serial_keys(df: DataFrame, order: list[Column], key: str = "serial_ke
     numbering is reproducible.
     """
     spark = df.sparkSession
-    from ledgerflow.session import shared_dir
     shared_dir(spark)  # make sure a checkpoint folder exists
     ranked = (df.orderBy(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -45,16 +51,21 @@ def nearest_rank_values(values: DataFrame, column: str, fractions: dict[str, flo
     """Exact nearest-rank percentiles of ``column``: the value at position ceil(p * n).
 
     Returns one row with a column per name in ``fractions``; null when there are
-    no values. ``n``, the number of non-null values, saves a counting pass when known. Works through :func:`assign_serial_keys`, so no task ever holds
-    more than one range partition of the values.
+    no values. ``n``, the number of non-null values, saves a counting pass when
+    known. Rows are first counted per distinct value, so a common value is one
+    row, and only the ranges of values that hold a wanted position are ranked.
     """
-    import math
-    from fractions import Fraction
-
-    vals = values.select(column).where(F.col(column).isNotNull())
-    n = vals.count() if n is None else n
+    shared_dir(values.sparkSession)  # make sure a checkpoint folder exists
+    counts = values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = counts.orderBy(column).withColumn("_part", F.spark_partition_id()).checkpoint()
+    n = (ranges.agg(F.sum("_n")).first()[0] or 0) if n is None else n
     wanted = {name: max(1, math.ceil(Fraction(str(p)) * n)) for name, p in fractions.items()}
-    numbered = assign_serial_keys(vals, [F.asc(column)], "_pos")
-    picked = numbered.where(F.col("_pos").isin(sorted(set(wanted.values()))))
-    return picked.agg(*[F.max(F.when(F.col("_pos") == pos, F.col(column))).alias(name)
+
+    through = F.sum("_rows").over(Window.orderBy("_part"))  # one row per range
+    sizes = (ranges.groupBy("_part").agg(F.sum("_n").alias("_rows"))
+             .select("_part", (through - F.col("_rows")).alias("_before"), through.alias("_through")))
+    holds = reduce(or_, [(F.col("_before") < pos) & (F.col("_through") >= pos) for pos in wanted.values()])
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part").orderBy(column))
+    ranked = ranges.join(F.broadcast(sizes.where(holds)), "_part").select(column, last.alias("_last"))
+    return ranked.agg(*[F.min(F.when(F.col("_last") >= pos, F.col(column))).alias(name)
                         for name, pos in wanted.items()])

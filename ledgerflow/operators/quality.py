@@ -115,15 +115,13 @@ def _row_and_key_repeats(df: DataFrame, key: str, table: str) -> DataFrame:
 
     Grouping by every column counts identical rows (partial aggregation
     collapses copies map-side); regrouping those counts by key gives how many
-    rows share each non-null key. Both cells read the same shuffle.
+    rows share each non-null key, and both cells come from that one result.
     """
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    dup = per_row.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
-    per_key = per_row.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_n").alias("_k"))
-    rep = per_key.agg(F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).alias("violations"))
-    cell = lambda frame, check: frame.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                                             F.col("violations").cast("bigint").alias("violations"))
-    return cell(dup, "duplicate_row").unionByName(cell(rep, "repeated_key"))
+    per_key = per_row.groupBy(key).agg(F.sum("_n").alias("_k"), F.sum(F.col("_n") - 1).alias("_copies"))
+    repeated = F.when(F.col(key).isNotNull() & (F.col("_k") > 1), F.col("_k"))
+    return _cells(per_key, table, {"duplicate_row": F.coalesce(F.sum("_copies"), F.lit(0)),
+                                   "repeated_key": F.coalesce(F.sum(repeated), F.lit(0))})
 
 
 def _count_cell(df: DataFrame, check: str, table: str) -> DataFrame:
