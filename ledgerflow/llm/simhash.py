@@ -25,6 +25,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 TREE_ROWS = 20_000
+NAMELESS = 1 << 62
 SEARCH_STEP = 4_000_000
 
 
@@ -154,9 +155,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
     component_id is the smallest doc_id reachable over such links, a document's own where there is none. Null and
     empty texts share the fingerprint zero and are linked like any other. Equal fingerprints are searched once.
+    Documents without a doc_id are grouped too; a group of only such documents gets a number from 2^62 on, so ids
+    must be smaller.
     """
     prints = docs.select("doc_id", fingerprint_of(shingle_words)("text").alias("code")).checkpoint()
-    classes = prints.groupBy("code").agg(F.min("doc_id").alias("id"))
+    # Codes that share this number differ in two bits at most, so they belong to one group anyway.
+    nameless = F.col("code").bitwiseAND(NAMELESS - 1).bitwiseOR(NAMELESS)
+    classes = prints.groupBy("code").agg(F.min("doc_id").alias("id")).withColumn("id", F.coalesce("id", nameless))
     components = connected_components(find_links(classes, max_bits)).withColumnRenamed("node", "id")
     classes = (classes.join(components, "id", "left")
                .select("code", F.coalesce("component", "id").alias("component_id")))
