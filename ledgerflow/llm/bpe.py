@@ -264,14 +264,13 @@ def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT
         gc.freeze()  # the coder's tables hold no cycles: spare the collector from walking them again and again
         token = coder.transducer.tokens.__getitem__
         for batch in texts:
-            lists, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-            for part in byte_slices(batch):
+            for part in byte_slices(batch):  # each is put out by itself, so no whole batch of results is held
                 ids = coder.encode(part)
                 gc.freeze()
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
-                decoded.append(pa.array(["".join(decode_stream(map(token, row.tolist()))) for row in ids], pa.string()))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(decoded)], ["ids", "decoded"])
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                decoded = pa.array(["".join(decode_stream(map(token, row.tolist()))) for row in ids], pa.string())
+                yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
 
     return encode.asNondeterministic()  # keeps the optimizer from encoding once for each use of the result
 
