@@ -170,3 +170,22 @@ def test_license_wording_decides(spark):
     rows = [(1, "Intro.\nLicensed under CC BY-NC 4.0.\nMore"), (2, "Licensed under CC BY 4.0."), (3, None), (4, "A licensed pilot.")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.block, r.license) for r in found} == {(1, 1, "CC-BY-NC-4.0"), (2, 0, "CC-BY-4.0")}
+
+
+def test_wrapped_license_notices_are_found():
+    # The usual opening sentences, in the line breaks and comment signs of source headers; the program around is made up.
+    mit = """x = 1
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights"""
+    bsd = """/* Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ */"""
+    gpl = """
+--This program is free software: you can redistribute it and/or modify
+--it under the terms of the GNU General Public License as published by
+--the Free Software Foundation, either version 3 of the License, or"""
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES)
+    found = [(m.block, m.license) for m in matcher.find("\n".join([mit, bsd, gpl, "Licensed under CC BY 4.0."] * 2))]
+    once = [(1, "MIT"), (4, "BSD-3-Clause"), (8, "GPL-3.0"), (11, "CC-BY-4.0")]
+    assert found == once + [(line + 12, name) for line, name in once]
