@@ -189,3 +189,12 @@ def test_wrapped_license_notices_are_found():
     found = [(m.block, m.license) for m in matcher.find("\n".join([mit, bsd, gpl, "Licensed under CC BY 4.0."] * 2))]
     once = [(1, "MIT"), (4, "BSD-3-Clause"), (8, "GPL-3.0"), (11, "CC-BY-4.0")]
     assert found == once + [(line + 12, name) for line, name in once]
+
+
+def test_short_notices_in_long_lines_are_found():
+    draw = random.Random(6)
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES)
+    for at in (0, 1, 2_500, 4_999, 5_000):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(5_000)]
+        words.insert(at, "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0. Released under the MIT License.")
+        assert [(m.block, m.license) for m in matcher.find(" ".join(words))] == [(0, "Apache-2.0"), (0, "MIT")]
