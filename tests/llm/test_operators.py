@@ -198,3 +198,15 @@ def test_short_notices_in_long_lines_are_found():
         words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(5_000)]
         words.insert(at, "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0. Released under the MIT License.")
         assert [(m.block, m.license) for m in matcher.find(" ".join(words))] == [(0, "Apache-2.0"), (0, "MIT")]
+
+
+def test_every_license_template_is_found(spark):
+    texts = [(name, text) for name, listed in licenses.TEMPLATES.items() for text in listed]
+    assert ("LicenseRef-All-Rights-Reserved", "All rights reserved.") in texts
+    docs = spark.createDataFrame([(i, f"Ours.\n{text}") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    for most_changed in (0.0, 0.2):
+        found = licenses.scan_licenses(docs, most_changed=most_changed).collect()
+        assert {(r.doc_id, r.block, r.license) for r in found} == {(i, 1, name) for i, (name, _) in enumerate(texts)}
+    own = {"Own": ["Free for all to use."]}
+    ours = spark.createDataFrame([(1, "free for all to use")], "doc_id long, text string")
+    assert [r.license for r in licenses.scan_licenses(ours, own).collect()] == ["Own"]
