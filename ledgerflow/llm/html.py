@@ -25,50 +25,111 @@ TRAIN_PAGES = 2_000
 TAG_COST = 0.2
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I | re.X)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CONTENT = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
           "wbr"}
-# Elements and parts of class names that hold menus, notices, adverts, forms or comments wherever they stand.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements and classes, ids or roles that hold menus, notices, adverts, forms or comments, unless they wrap the content.
 BOILERPLATE = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
 BOILERPLATE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
-    "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
-    "subscribe", "toolbar", "widget"}
+    "ad", "ad-banner", "ad-container", "ad-slot", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner",
+    "breadcrumb", "breadcrumbs", "comment", "comment-list", "comments", "comments-area", "consent", "contentinfo",
+    "cookie", "cookie-banner", "cookie-consent", "cookie-notice", "cookies", "disqus", "disqus_thread", "footer",
+    "main-menu", "main-navigation", "menu", "nav", "nav-menu", "navbar", "navigation", "newsletter", "newsletter-signup",
+    "notice", "page-footer", "popup", "promo", "promotion", "related", "related-articles", "related-posts", "share",
+    "share-buttons", "sharing", "sidebar", "signup", "site-footer", "site-header", "site-nav", "site-navigation",
+    "social", "social-links", "social-share", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widget-area"}
+# Elements whose names say nothing about the text in them.
+UNNAMED = {"html", "body"} | CONTENT | HEADINGS
+
+
+class Element:
+    """An element of a page, with what decides on the words in it."""
+
+    __slots__ = ("name", "names", "parent", "words", "titled", "wraps", "content", "boilerplate")
+
+    def __init__(self, name: str, names: frozenset[str] = frozenset(), parent: Element | None = None):
+        self.name, self.names, self.parent = name, names, parent
+        self.words = 0            # in it and in the elements inside, without menus and the like
+        self.titled = name == "h1"  # is or holds the page's title
+        self.wraps = self.content = self.boilerplate = False
+
+    def kinds(self) -> set[str]:
+        """Tag names and, after a dot, classes, ids and roles of this element and those around it."""
+        found, at = set(), self
+        while at.parent:
+            found.add(at.name)
+            found.update(f".{name}" for name in at.names)
+            at = at.parent
+        return found
+
+
+def read_page(html: str) -> list[tuple[str, str | None, Element]]:
+    """(tag or "", text or None, innermost open element) in page order.
+
+    Comments, scripts and styles are skipped; a closing tag also closes what was left open inside; a tag that the
+    page's end cuts off is dropped.
+    """
+    elements = [Element("")]
+    opened, listed, at = elements[:], [], 0
 
+    def add_text(text: str) -> None:
+        opened[-1].words += len(text.split())
+        listed.append(("", text, opened[-1]))
 
-def tokens(html: str) -> Iterator[tuple[str, str | None, tuple[str, ...]]]:
-    """(tag or "", text or None, kinds of all open elements) in page order.
+    def close(name: str, among: list[Element]) -> None:
+        if any(element.name == name for element in among):
+            while opened.pop().name != name:
+                pass
 
-    A kind is a tag name or, after a dot, a word of a class, id or role. Comments, scripts and styles are skipped;
-    a closing tag also closes what was left open inside; a tag that the page's end cuts off is dropped.
-    """
-    open_tags: list[str] = []
-    kinds: list[tuple[str, ...]] = [()]
-    at = 0
     for match in MARKUP.finditer(html):
         if match.start() > at:
-            yield "", html[at:match.start()], kinds[-1]
+            add_text(html[at:match.start()])
         at, name = match.end(), (match[3] or "").lower()
         if not name:
             continue
         if match[2]:
-            if name in open_tags:
-                cut = len(open_tags) - 1 - open_tags[::-1].index(name)
-                del open_tags[cut:], kinds[cut + 1:]
+            close(name, opened)
         elif name not in VOID and not match[4].endswith("/"):
-            if name in ("p", "li") and name in open_tags[-3:]:
-                cut = len(open_tags) - 1 - open_tags[::-1].index(name)
-                del open_tags[cut:], kinds[cut + 1:]
-            words = {w for m in NAMED.findall(match[4]) for w in re.split(r"[\W_]+", "".join(m).lower()) if w}
-            open_tags.append(name)
-            kinds.append((*kinds[-1], name, *(f".{w}" for w in sorted(words))))
-        yield name, None, kinds[-1]
+            if name in ("p", "li"):
+                close(name, opened[1:][-3:])
+            names = frozenset(w for m in NAMED.findall(match[4]) for w in "".join(m).lower().split()) if match[4] else frozenset()
+            opened.append(Element(name, names, opened[-1]))
+            elements.append(opened[-1])
+        listed.append((name, None, opened[-1]))
     if at < len(html):
-        yield "", html[at:], kinds[-1]
+        add_text(html[at:])
+    settle(elements)
+    return listed
+
+
+def settle(elements: list[Element]) -> None:
+    """Tell content and boilerplate apart where marks and names do; outer elements come first.
+
+    An element around the main content is no boilerplate, whatever its name. The main content is what the largest
+    article or main element holds, with others at least half as large. In pages without one, a form or named element
+    wraps it that holds more than half of the words and is a form or has the title.
+    """
+    for element in reversed(elements[1:]):
+        if element.name not in BOILERPLATE or element.name == "form":
+            element.parent.words += element.words
+        element.parent.titled |= element.titled
+    marked = [element for element in elements if element.name in CONTENT]
+    least = max((element.words for element in marked), default=0) / 2
+    for element in [e for e in marked if e.words >= least] + [e for e in elements if e.name == "body"]:
+        while element and not element.wraps:
+            element.wraps, element = True, element.parent
+    for element in elements[1:]:
+        around, name = element.parent, element.name
+        element.content = around.content or name in CONTENT
+        named = name == "form" or name not in UNNAMED and not BOILERPLATE_NAMES.isdisjoint(element.names)
+        if not marked and named and (name == "form" or element.titled and name not in BOILERPLATE):
+            element.wraps |= 2 * element.words > elements[0].words
+        element.boilerplate = around.boilerplate or not element.wraps and (
+            named or name in BOILERPLATE or name == "header" and not element.content)
 
 
 def fit_weights(pages: list[str]) -> dict[str, float]:
@@ -78,34 +139,35 @@ def fit_weights(pages: list[str]) -> dict[str, float]:
     """
     inside, outside = Counter(), Counter()
     for html in pages:
-        listed = [(len(text.split()), kinds) for _, text, kinds in tokens(html) if text]
-        if any(CONTENT & set(kinds) for _, kinds in listed):
-            for words, kinds in listed:
-                (inside if CONTENT & set(kinds) else outside).update(dict.fromkeys(kinds, words))
+        listed = [(len(text.split()), element) for _, text, element in read_page(html) if text]
+        if any(element.content for _, element in listed):
+            for words, element in listed:
+                (inside if element.content else outside).update(dict.fromkeys(element.kinds(), words))
     return {k: max(-4.0, min(4.0, log((inside[k] + 1) / (outside[k] + 1)))) for k in inside | outside}
 
 
-def word_score(kinds: tuple[str, ...], weights: dict[str, float]) -> float:
+def word_score(element: Element, weights: dict[str, float]) -> float:
     """Score of one word: 0 in boilerplate, 1 in marked content, else by the innermost kind that tells."""
-    in_content = not CONTENT.isdisjoint(kinds)
-    for kind in kinds:
-        if (kind in BOILERPLATE or kind[0] == "." and kind[1:] in BOILERPLATE_NAMES
-                or kind == "header" and not in_content):
-            return 0.0
-    if in_content:
+    if element.boilerplate:
+        return 0.0
+    if element.content:
         return 1.0
-    known = [weights[kind] for kind in kinds if kind not in ("html", "body") and abs(weights.get(kind, 0.0)) >= 1]
-    return max(-1.0, min(1.0, known[-1])) if known else 0.5
+    while element.parent:
+        for kind in (*(f".{name}" for name in sorted(element.names, reverse=True)), element.name):
+            if kind not in ("html", "body") and abs(weights.get(kind, 0.0)) >= 1:
+                return max(-1.0, min(1.0, weights[kind]))
+        element = element.parent
+    return 0.5
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Text of the content region; empty if no word scores above zero."""
-    listed, by_kinds = [], {}
+    listed, scores = [], {}
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    for n, (tag, text, kinds) in enumerate(tokens(html)):
-        score = by_kinds.get(kinds)
+    for n, (tag, text, element) in enumerate(read_page(html)):
+        score = scores.get(element)
         if score is None:
-            score = by_kinds[kinds] = word_score(kinds, weights)
+            score = scores[element] = word_score(element, weights)
         listed.append((tag, text if score > 0 else None))
         if total <= 0:
             total, start = 0.0, n

@@ -210,3 +210,14 @@ def test_every_license_template_is_found(spark):
     own = {"Own": ["Free for all to use."]}
     ours = spark.createDataFrame([(1, "free for all to use")], "doc_id long, text string")
     assert [r.license for r in licenses.scan_licenses(ours, own).collect()] == ["Own"]
+
+
+def test_names_around_the_main_text_do_not_remove_it():
+    text = "<h2 id='related-work'>Related work</h2><p>It is long enough to read.</p><h3 id=notice>Notice</h3><p>The end.</p>"
+    want = "Related work It is long enough to read. Notice The end."
+    for page in (f"<body class='no-sidebar'><article>{text}</article>", f"<html class=menu><body class=sidebar>{text}",
+                 f"<form id=f><nav>Home</nav><article class=widget>{text}</article><div class=ad>Buy</div></form>",
+                 f"<form id=f><nav>Home</nav><div>{text}</div><div class='big ad'>Buy</div></form>",
+                 f"<div class='banner'><main>{text}<div class=comments><article>Good</article></div></main></div>",
+                 f"<article>{text}</article><div class=related><article>Another</article></div>"):
+        assert html.main_text(page, {}) == want, page
