@@ -1,8 +1,9 @@
 """Main text of web pages as the maximum-scoring stretch of their tokens.
 
-Each word scores by how often words in the same kind of element belong to the content of labelled pages, each tag
-costs a little, and one linear scan finds the stretch with the highest sum: the content region. Known boilerplate
-elements, such as menus and adverts, score nothing: the region may run across them, but their words are left out.
+Words that a page marks as its article score 1. Other words score by how often words in the same kinds of elements belong
+to the content of labelled pages, each tag among them costs a little, and one linear scan finds the stretch with the
+highest sum: the content region. Scores choose the region only. Within it, nothing but known boilerplate elements, such
+as menus and adverts, is left out.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from ledgerflow.llm.arrays import byte_slices
 from ledgerflow.llm.corpus import bounded_sample, fit_in_task, read_table
 
 TRAIN_PAGES = 2_000
-TAG_COST = 0.2
+TAG_COST = 0.05  # so low that a word of which nothing is known outweighs the tags of its own list item or cell
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I | re.X)
 NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -58,11 +59,15 @@ class Element:
         self.wraps = self.content = self.boilerplate = False
 
     def kinds(self) -> set[str]:
-        """Tag names and, after a dot, classes, ids and roles of this element and those around it."""
+        """Tag names and, after a dot, classes, ids and roles of this element and those around it.
+
+        Links and other inline elements are left out: their words belong to the line they stand in.
+        """
         found, at = set(), self
         while at.parent:
-            found.add(at.name)
-            found.update(f".{name}" for name in at.names)
+            if at.name not in INLINE:
+                found.add(at.name)
+                found.update(f".{name}" for name in at.names)
             at = at.parent
         return found
 
@@ -133,48 +138,49 @@ def settle(elements: list[Element]) -> None:
 
 
 def fit_weights(pages: list[str]) -> dict[str, float]:
-    """Log-odds that a word belongs to the content, by kind of element around it.
+    """How much more likely than elsewhere a word belongs to the content, by kind of element around it, as log-odds.
 
-    Pages that mark their content with an article or main element are the labels; others teach nothing.
+    Pages that mark their content with an article or main element are the labels; others teach nothing. Nor do menus,
+    adverts and other known boilerplate: links and lists that occur in them are no worse for it elsewhere.
     """
-    inside, outside = Counter(), Counter()
+    inside, outside, total = Counter(), Counter(), Counter()
     for html in pages:
         listed = [(len(text.split()), element) for _, text, element in read_page(html) if text]
         if any(element.content for _, element in listed):
             for words, element in listed:
-                (inside if element.content else outside).update(dict.fromkeys(element.kinds(), words))
-    return {k: max(-4.0, min(4.0, log((inside[k] + 1) / (outside[k] + 1)))) for k in inside | outside}
+                if words and not element.boilerplate:
+                    total[element.content] += words
+                    for kind in element.kinds() - UNNAMED:
+                        (inside if element.content else outside)[kind] += words
+    share = (total[True] + 1) / (total[True] + total[False] + 2)
+    usual = log(share / (1 - share))
+    return {k: max(-4.0, min(4.0, log((inside[k] + share) / (outside[k] + 1 - share)) - usual)) for k in inside | outside}
 
 
 def word_score(element: Element, weights: dict[str, float]) -> float:
-    """Score of one word: 0 in boilerplate, 1 in marked content, else by the innermost kind that tells."""
+    """Score of one word: 0 in boilerplate, 1 in marked content, else by all kinds of elements around it together."""
     if element.boilerplate:
         return 0.0
     if element.content:
         return 1.0
-    while element.parent:
-        for kind in (*(f".{name}" for name in sorted(element.names, reverse=True)), element.name):
-            if kind not in ("html", "body") and abs(weights.get(kind, 0.0)) >= 1:
-                return max(-1.0, min(1.0, weights[kind]))
-        element = element.parent
-    return 0.5
+    return max(-1.0, min(1.0, 0.5 + sum(weights.get(kind, 0.0) for kind in sorted(element.kinds()))))
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """Text of the content region; empty if no word scores above zero."""
+    """Text of the content region, or of the whole page if no word scores above zero; boilerplate is left out."""
     listed, scores = [], {}
-    best, best_span, total, start = 0.0, (0, 0), 0.0, 0
+    best, best_span, total, start = 0.0, (0, None), 0.0, 0
     for n, (tag, text, element) in enumerate(read_page(html)):
         score = scores.get(element)
         if score is None:
             score = scores[element] = word_score(element, weights)
-        listed.append((tag, text if score > 0 else None))
+        listed.append((tag, None if element.boilerplate else text))
         if total <= 0:
             total, start = 0.0, n
         if text:
             total += score * len(text.split())
-        elif score and tag not in INLINE:
-            total -= TAG_COST if score < 1 else TAG_COST / 10
+        elif not (element.boilerplate or element.content or tag in INLINE):
+            total -= TAG_COST
         if total > best:
             best, best_span = total, (start, n + 1)
     parts = [text if text is not None else "" if tag in INLINE else " " for tag, text in listed[slice(*best_span)]]

@@ -221,3 +221,17 @@ def test_names_around_the_main_text_do_not_remove_it():
                  f"<div class='banner'><main>{text}<div class=comments><article>Good</article></div></main></div>",
                  f"<article>{text}</article><div class=related><article>Another</article></div>"):
         assert html.main_text(page, {}) == want, page
+
+
+def test_links_lists_and_bare_text_stay_in_pages_without_an_article():
+    menu = "<nav><ul><li><a href=/>Home</a></li><li><a href=/b>More</a></li></ul></nav><div class=ad>Buy this now</div>"
+    teaser = "<section class=teasers><a>Read</a> all about our other fine pages</section>"
+    marked = f"<body>{menu}<article><h1>Title</h1><p>Some <b>words</b> of a story.</p></article>{teaser}</body>"
+    body = "<div>Bare text. <p>A <a href=/c>linked word</a> in it.</p><ul><li>Milk</li><li><a href=/d>Eggs</a></li></ul></div>"
+    want = "Bare text. A linked word in it. Milk Eggs"
+    for labelled in (marked, marked.replace(teaser, "")):
+        weights = html.fit_weights([labelled] * 50)
+        assert html.main_text(f"<body>{menu}{body}</body>", weights) == want
+        assert html.main_text("<body><div>Only this.</div></body>", weights) == "Only this."
+    weights = html.fit_weights([marked] * 50)
+    assert html.main_text(f"<body>{menu}{body}{teaser}</body>", weights) == want
