@@ -7,14 +7,14 @@ text that mixes languages, and a document takes the language that most of its wo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import byte_slices, word_codes
@@ -23,6 +23,9 @@ from ledgerflow.llm.corpus import bounded_sample, fit_in_task, held_out, read_ta
 HASH_BITS = 18
 TRAIN_ROWS = 1_500
 BLOCK = 256
+SEEN_TIMES = 5           # fewer occurrences can be quotes from another language
+FAMILIAR_FEATURES = 0.9  # share of a word's features that training must have seen for the word to be familiar
+GRANTED_WORDS = 10       # familiar words that every text is granted, so that a few rare ones decide nothing
 UNKNOWN = "und"
 
 
@@ -30,6 +33,7 @@ class ChainModel(NamedTuple):
     languages: list[str]
     weights: np.ndarray      # feature x language
     transitions: np.ndarray  # language x language, probabilities by row
+    seen: np.ndarray         # whether training had a feature at least SEEN_TIMES
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -159,7 +163,9 @@ def fit_chain(rows: pa.Table, steps: int = 20, rate: float = 0.2, l2: float = 1e
         moves -= rate * slope / np.sqrt(move_squares)
     table = np.zeros((1 << HASH_BITS, k), np.float32)
     table[used] = weights
-    return ChainModel(languages, table, _by_row(moves))
+    seen = np.zeros(1 << HASH_BITS, bool)
+    seen[used] = np.bincount(feature, np.bincount(codes, minlength=len(words))[word], len(used)) >= SEEN_TIMES
+    return ChainModel(languages, table, _by_row(moves), seen)
 
 
 def _by_row(logits: np.ndarray) -> np.ndarray:
@@ -171,15 +177,23 @@ def _word_scores(word: np.ndarray, feature: np.ndarray, weights: np.ndarray, n:
     return np.stack([np.bincount(word, weights[feature, label], n) for label in range(weights.shape[1])], 1)
 
 
-def text_languages(texts: pa.Array, model: ChainModel) -> np.ndarray:
-    """Share of each language in the words of each text; all zero for a text without a letter."""
+def text_languages(texts: pa.Array, model: ChainModel) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each language in the words of each text, and the share of familiar words.
+
+    The languages' shares add up to 1 in whatever language a text is; in one that was never learnt, few words are
+    familiar. All are zero for a text without a letter.
+    """
     owner, codes, words = split_words(texts)
     if not len(owner):
-        return np.zeros((len(texts), len(model.languages)))
-    scores = _word_scores(*word_features(words), model.weights, len(words))[codes]
+        return np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    word, feature = word_features(words)
+    scores = _word_scores(word, feature, model.weights, len(words))[codes]
+    met = np.bincount(word, model.seen[feature], len(words)) >= FAMILIAR_FEATURES * np.bincount(word, minlength=len(words))
     marginals, _ = forward_backward(scores, np.diff(owner, prepend=-1) != 0, model.transitions)
-    words_in = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-    return np.stack([np.bincount(owner, m, len(texts)) for m in marginals.T], 1) / words_in[:, None]
+    words_in = np.bincount(owner, minlength=len(texts))
+    familiar = (np.bincount(owner, met[codes], len(texts)) + GRANTED_WORDS) / (words_in + GRANTED_WORDS)
+    shares = np.stack([np.bincount(owner, m, len(texts)) for m in marginals.T], 1) / np.maximum(words_in, 1)[:, None]
+    return shares, np.where(words_in > 0, familiar, 0.0)
 
 
 def fit_languages(docs: DataFrame, max_rows: int = TRAIN_ROWS) -> ChainModel | None:
@@ -189,31 +203,45 @@ def fit_languages(docs: DataFrame, max_rows: int = TRAIN_ROWS) -> ChainModel | N
 
 
 def language_of(spark: SparkSession, model: ChainModel | None):
-    """A column function: struct (lang_pred, score), the most frequent language of a text and its share of the words.
+    """A column function: struct (lang_pred, score, familiar).
 
-    ``und`` with score 0 for a null text, a text without a letter, or when no model could be fitted.
+    These are the most frequent language of a text, its share of the words, and the share of words that look like those
+    of the learnt languages. ``und`` with 0 for both shares for a null text, a text without a letter, or when no model could be fitted.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred string, score double>")
+    @F.arrow_udf("struct<lang_pred string, score double, familiar double>")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            names, scores = [pa.array([], pa.string())], [np.zeros(0)]
+            names, scores, known = [pa.array([], pa.string())], [np.zeros(0)], [np.zeros(0)]
             for part in byte_slices(batch):
                 if shared.value is None or not shared.value.languages:
                     names.append(pa.array([UNKNOWN] * len(part)))
                     scores.append(np.zeros(len(part)))
+                    known.append(np.zeros(len(part)))
                     continue
-                shares = text_languages(part, shared.value)
+                shares, familiar = text_languages(part, shared.value)
                 best = np.where(shares.any(1), shares.argmax(1), len(shared.value.languages))
                 names.append(pa.array([*shared.value.languages, UNKNOWN]).take(pa.array(best)))
                 scores.append(np.clip(shares.max(1), 0.0, 1.0))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(names), pa.array(np.concatenate(scores))],
-                                             ["lang_pred", "score"])
+                known.append(familiar)
+            yield pa.StructArray.from_arrays([pa.concat_arrays(names), pa.array(np.concatenate(scores)),
+                                              pa.array(np.concatenate(known))], ["lang_pred", "score", "familiar"])
 
     return predict
 
 
+def least_familiar(docs: DataFrame, predict: Callable[[str], Column], max_rows: int = TRAIN_ROWS) -> float:
+    """Share of familiar words below which a text is in none of the learnt languages.
+
+    It lies a quarter below what all but one in a hundred held-out documents with a known language reach; 0 without any.
+    """
+    known = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & held_out(F.col("doc_id")))
+    sample = bounded_sample(known, "doc_id", max_rows).select(predict("text")["familiar"].alias("familiar"))
+    reached = sample.filter("familiar > 0").agg(F.percentile("familiar", F.lit(0.01))).first()[0]
+    return 0.75 * (reached or 0.0)
+
+
 def identify_languages(docs: DataFrame, max_rows: int = TRAIN_ROWS) -> DataFrame:
     """Language of every document: doc_id, held_out, lang_pred, score.
 
