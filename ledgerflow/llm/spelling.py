@@ -42,8 +42,9 @@ def common_grams(words: DataFrame) -> dict[str, int]:
     total = words.agg(F.sum(F.length("word"))).first()[0] or 0
     padded = F.concat("word", F.lit(END * (LONGEST - SHORTEST)))
     starts = F.sequence(F.lit(1), F.length("word") - (SHORTEST - 1))
-    grams = [F.transform(starts, lambda at, n=n: F.substring(padded, at, F.lit(n))) for n in range(SHORTEST, LONGEST + 1)]
-    counts = words.select(F.explode(F.concat(*grams)).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    sizes = F.sequence(F.lit(SHORTEST), F.lit(LONGEST))
+    grams = F.flatten(F.transform(starts, lambda at: F.transform(sizes, lambda size: F.substring(padded, at, size))))
+    counts = words.select(F.explode(grams).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
     return {r.gram: r.n for r in counts.filter(F.col("n") > total / COMMON_GRAMS).collect()}
 
 
