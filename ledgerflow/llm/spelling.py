@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.components import whole_groups
 from ledgerflow.llm.corpus import read_table
 from ledgerflow.session import shared_dir
 
@@ -26,6 +27,10 @@ COMMONER = 10
 # A gram is common if it makes up one in this many of all grams, so at most this many of each length are.
 COMMON_GRAMS = 20_000
 END = "\0"
+# A checksum of letters is their sum weighted by the powers of an odd number, modulo 2^64.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def words_of(docs: DataFrame) -> DataFrame:
@@ -48,8 +53,8 @@ def common_grams(words: DataFrame) -> dict[str, int]:
     return {r.gram: r.n for r in counts.filter(F.col("n") > total / COMMON_GRAMS).collect()}
 
 
-def rarest_grams(word: str, common: dict[str, int]) -> list[tuple[str, int]]:
-    """The grams of a word (gram, position) of which any word one letter apart shares at least one.
+def rarest_grams(word: str, common: dict[str, int]) -> set[str]:
+    """The grams of a word of which any word one letter apart shares at least one.
 
     From each letter a gram grows as long as it is common. ``affected`` counts the grams that a change at each
     position touches, so one more than its maximum of them, rarest first, always hold one that is left untouched.
@@ -60,37 +65,84 @@ def rarest_grams(word: str, common: dict[str, int]) -> list[tuple[str, int]]:
         end = at + SHORTEST
         while end - at < LONGEST and padded[at:end] in common:
             end += 1
-        grams.append((padded[at:end], at))
+        grams.append((common.get(padded[at:end], 0), padded[at:end], at))
         for i in range(at, end):
             affected[i] += 1
-    grams.sort(key=lambda g: (common.get(g[0], 0), g))
-    return grams[:max(affected) + 1]
+    return {gram for _, gram, _ in sorted(grams)[:max(affected) + 1]}
+
+
+def links_in_lists(words: pa.Array, letters: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of words of one list that are one letter apart, in time linear in the letters.
+
+    A list holds words of two lengths. Two of the shorter ones are linked if they agree without the letter at one
+    place, a shorter and a longer one if the longer agrees with it once a letter is left out. Texts are compared by
+    checksum, so the pairs are still to be confirmed.
+    """
+    replaced, added = [], []
+    shorter = np.zeros(len(words), bool)
+    starts = np.flatnonzero(np.diff(lists, prepend=~lists[:1]))
+    least = np.repeat(np.minimum.reduceat(letters, starts), np.diff(starts, append=len(lists)))
+    for size in np.unique(letters):
+        rows = np.flatnonzero(letters == size)
+        codes = np.array(words.take(pa.array(rows)).to_pylist(), f"U{size}").view(np.uint32).reshape(-1, size)
+        terms = (codes + np.uint64(1)) * BASE ** np.arange(size, dtype=np.uint64)
+        through = np.cumsum(terms, axis=1, dtype=np.uint64)
+        without = through - terms + (through[:, -1:] - through) * BASE_INVERSE
+        own, short = lists[rows].view(np.uint64)[:, None], least[rows] == size
+        shorter[rows] = short
+        places = np.arange(1, size + 1, dtype=np.uint64) * SPREAD
+        replaced.append((np.repeat(rows[short], size), ((without + places) * BASE ^ own)[short].ravel()))
+        added.append((rows[short], (through[:, -1:] * BASE ^ own)[short].ravel()))
+        added.append((np.repeat(rows[~short], size), (without * BASE ^ own)[~short].ravel()))
+    pairs = []
+    rows, keys = map(np.concatenate, zip(*replaced))
+    order = np.argsort(keys)
+    rows, keys = rows[order], keys[order]
+    for step in range(1, len(keys)):  # as many steps as letters that stand at one place
+        same = np.flatnonzero(keys[step:] == keys[:-step])
+        if not len(same):
+            break
+        pairs.append((rows[same], rows[same + step]))
+    rows, keys = map(np.concatenate, zip(*added))
+    order = np.lexsort((~shorter[rows], keys))
+    rows, keys = rows[order], keys[order]
+    new = np.diff(keys, prepend=~keys[:1]) != 0
+    first = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    longer = shorter[first] & ~shorter[rows]
+    pairs.append((first[longer], rows[longer]))
+    return tuple(map(np.concatenate, zip(*pairs)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, near, near_n) for any two of the distinct words (word, n) that are one letter apart, both ways round."""
+    """(word, n, near, near_n) for any two of the distinct words (word, n) that are one letter apart, both ways round.
+
+    Every list of the index holds the words of one length, and those one letter longer, that share a gram.
+    """
     common = words.sparkSession.sparkContext.broadcast(common_grams(words))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [rarest_grams(w, common.value) for w in batch.column("word").to_pylist()]
             rows = pa.array(np.repeat(np.arange(len(batch)), list(map(len, grams))))
-            yield pa.record_batch({
-                "word": batch.column("word").take(rows), "n": batch.column("n").take(rows),
-                "gram": pa.array([g for own in grams for g, _ in own], pa.string()),
-                "position": pa.array([at for own in grams for _, at in own], pa.int32())})
-
-    entries = words.select("word", "n").mapInArrow(index, "word string, n long, gram string, position int")
-    entries = entries.withColumn("letters", F.length("word")).checkpoint()
-    # A word one letter longer holds a shared gram at the same place or, after the added letter, one further on.
-    places = F.array(*[F.struct((F.col("letters") + more).alias("letters"), (F.col("position") + on).alias("position"))
-                       for more, on in ((0, 0), (1, 0), (1, 1))])
-    probes = entries.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "gram", F.explode(places).alias("p"))
-    met = probes.select("near", "near_n", "gram", "p.*").join(entries, ["gram", "letters", "position"])
-    longer = F.length("word") > F.length("near")
-    pairs = met.filter((longer | (F.col("word") > F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
-    pairs = pairs.select("word", "n", "near", "near_n").distinct()
-    return pairs.union(pairs.select("near", "near_n", "word", "n"))
+            yield pa.record_batch({"word": batch.column("word").take(rows), "n": batch.column("n").take(rows),
+                                   "gram": pa.array([g for own in grams for g in own], pa.string())})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches):
+            words, n = part["word"].combine_chunks(), part["n"].combine_chunks()
+            a, b = map(pa.array, links_in_lists(words, part["letters"].to_numpy(), part["list"].to_numpy()))
+            yield pa.record_batch({"word": words.take(a), "n": n.take(a), "near": words.take(b), "near_n": n.take(b)})
+
+    letters = F.length("word")
+    entries = words.select("word", "n").mapInArrow(index, "word string, n long, gram string")
+    entries = entries.withColumn("shorter", F.explode(F.array(letters, letters - 1)))
+    lists = (entries.select("word", "n", letters.alias("letters"), F.xxhash64("gram", "shorter").alias("list"))
+             .repartition("list").sortWithinPartitions("list"))
+    found = lists.mapInArrow(merge, "word string, n long, near string, near_n long")
+    sure = found.filter(F.levenshtein("word", "near", 1) == 1)
+    word, near = F.struct("word", "n").alias("a"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
+    both = F.explode(F.array(F.struct(word, near.alias("b")), F.struct(near.alias("a"), word.alias("b")))).alias("pair")
+    return sure.select(both).select("pair.a.*", F.col("pair.b.word").alias("near"), F.col("pair.b.n").alias("near_n")).distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
