@@ -67,7 +67,7 @@ def document_full_load(spark: SparkSession, export_path: str, raw_path: str, sch
 
 
 class RawTables:
-    """The four raw inputs of the star-schema job, read lazily from one folder."""
+    """The raw tables of one folder, read lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -89,6 +89,10 @@ class RawTables:
     def events(self) -> DataFrame:
         return read_transaction_events(self.spark, table_path(self.data_dir, "transaction_events"))
 
+    @property
+    def opening_balances(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "opening_balances")
+
     @property
     def payment_messages(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "payment_messages")

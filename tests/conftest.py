@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from ledgerflow.session import RECOMMENDED_CONF
 
-TABLES = ("customers", "accounts", "account_transactions", "transaction_events", "payment_messages")
+TABLES = ("customers", "accounts", "account_transactions", "opening_balances", "transaction_events",
+          "payment_messages")
 
 
 def data_root() -> str:
@@ -66,6 +67,8 @@ def _norm(v):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None))
+    if isinstance(v, dt.date):
+        return ("t", v)
     if v is None:
         return ("0", "")
     return ("s", v)
