@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.messages import iso_timestamp
 from ledgerflow.functions.text import prefixed_id
-from ledgerflow.operators import keys, quality, star
-from ledgerflow.operators.joins import join_by_key
+from ledgerflow.operators import keys, star
 from ledgerflow.session import shared_root, work_dir
 from ledgerflow.sinks import files
-from ledgerflow.sources.tables import RawTables, read_transaction_events, table_path
+from ledgerflow.sinks.catalog import register_tables
+from ledgerflow.sinks.relational import load_relations
+from ledgerflow.sources.tables import RawTables, catalog_scan, read_transaction_events, table_path
 
 RAW_SCHEMAS = {"customers": schemas.CUSTOMERS, "accounts": schemas.ACCOUNTS,
                "account_transactions": schemas.TRANSACTIONS}
@@ -56,64 +58,50 @@ def load_raw_zone(spark: SparkSession, data_dir: str, target: str | None = None)
     return reduce(DataFrame.unionByName, counts)
 
 
+def _relational_run(spark: SparkSession, data_dir: str, root: str, database: str | None) -> dict[str, tuple[int, int, int]]:
+    """Load the relational copies of ``data_dir`` into the tables under ``root``; name them if there is a database."""
+    raw = RawTables(spark, data_dir)
+    sources = {name: with_declared_types(getattr(raw, _attr(name)), schema) for name, schema in RAW_SCHEMAS.items()}
+    results = load_relations(sources, root)
+    if database:
+        register_tables(spark, database, {name: f"{root}/{name}" for name in results})
+    return results
+
+
+def _database_root(spark: SparkSession, database: str) -> str:
+    return f"{shared_root(spark)}/ledgerflow/relational/{database}"
+
+
 def relational_append(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Append the relational copies into declared tables, parents before children.
 
     A row is inserted when every text fits its declared length and its
     reference is null or names a row of the parent table as committed just
-    before; a key already present in the target is refused as well. Refused rows
-    go to ``<table>_rejects`` with their reason. Targets are Parquet tables,
-    registered in ``database`` when it is named; that database keeps its folder,
-    so rows of earlier loads stay and nothing is inserted twice. Without a
+    before. Refused rows go to ``<table>_rejects`` with their reason. Targets are
+    Parquet tables, registered in ``database`` when it is named; that database
+    keeps its folder, so rows of earlier loads stay and none is inserted twice
+    (rows already there count neither as inserted nor as rejected). Without a
     database the load fills a fresh one.
     """
-    root = (f"{shared_root(spark)}/ledgerflow/relational/{database}" if database
-            else work_dir(spark, "relational_append"))
-    raw = RawTables(spark, data_dir)
-    plan = [("customers", raw.customers, schemas.CUSTOMERS, "customer_id", None),
-            ("accounts", raw.accounts, schemas.ACCOUNTS, "account_id", ("customer_id", "customers", "customer_id")),
-            ("transactions", raw.transactions, schemas.TRANSACTIONS, "transaction_id",
-             ("account_id", "accounts", "account_id"))]
-    length_table = {"customers": "customers", "accounts": "accounts", "transactions": "account_transactions"}
-    results = []
-    for name, df, schema, key, ref in plan:
-        target = f"{root}/{name}"
-        rows = with_declared_types(df, schema)
-        too_long = quality.too_long_rows(rows, length_table[name])
-        reason = F.when(too_long, F.lit("too_long"))
-        if ref is not None:
-            col, parent, parent_key = ref
-            parents = spark.read.parquet(f"{root}/{parent}").select(
-                F.col(parent_key).alias(col), F.col(parent_key).alias("_parent"))
-            rows = join_by_key(rows, parents, col, "left")
-            reason = reason.when(F.col(col).isNotNull() & F.col("_parent").isNull(), F.lit("missing_parent"))
-        existing = _read_or_none(spark, target)
-        if existing is not None:
-            rows = rows.join(existing.select(F.col(key).alias("_existing")),
-                             rows[key] == F.col("_existing"), "left")
-            reason = reason.when(F.col("_existing").isNotNull(), F.lit("duplicate_key"))
-        staged = f"{work_dir(spark, 'relational_staging')}/{name}"
-        rows.select(*schema.fieldNames(), reason.alias("reject_reason")).write.parquet(staged)
-        judged = spark.read.parquet(staged)
-        judged.where(F.col("reject_reason").isNull()).select(*schema.fieldNames()) \
-            .write.mode("append").parquet(target)
-        judged.where(F.col("reject_reason").isNotNull()).select(*schema.fieldNames(), "reject_reason") \
-            .write.mode("append").parquet(f"{target}_rejects")
-        counts = judged.agg(F.count_if(F.col("reject_reason").isNull()).alias("inserted"),
-                            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
-        results.append((name, counts["inserted"], counts["rejected"]))
-        if database:
-            from ledgerflow.sinks.catalog import catalog_register
-            catalog_register(spark, database, name, target)
-    return spark.createDataFrame(results, "table_name string, inserted bigint, rejected bigint")
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    root = _database_root(spark, database) if database else work_dir(spark, "relational_append")
+    results = _relational_run(spark, data_dir, root, database)
+    rows = [(name, inserted, rejected) for name, (inserted, _, rejected) in results.items()]
+    return spark.createDataFrame(rows, "table_name string, inserted bigint, rejected bigint")
+
+
+def relational_reload(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the relational copies twice into one standing database and report both loads.
+
+    The second load finds every accepted row present and inserts none. ``database`` should be new or empty; by
+    default it gets a name of its own.
+    """
+    database = database or f"ledger_{uuid.uuid4().hex[:12]}"
+    root, rows = _database_root(spark, database), []
+    for run in (1, 2):
+        for name, counts in _relational_run(spark, data_dir, root, database).items():
+            rows.append((run, name, *counts, catalog_scan(spark, database, name).count()))
+    return spark.createDataFrame(rows, "run int, table_name string, inserted bigint, present bigint, rejected bigint, "
+                                       "target_rows bigint")
 
 
 def events_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,3 +196,10 @@ UNION ALL SELECT 'accounts', (SELECT COUNT(*) FROM a), (SELECT COUNT(*) FROM acc
 UNION ALL SELECT 'transactions', (SELECT COUNT(*) FROM t),
        (SELECT COUNT(*) FROM account_transactions) - (SELECT COUNT(*) FROM t)
 """
+
+# Each load judges the source rows alike; only the first finds the tables empty.
+RELATIONAL_RELOAD_SQL = f"""
+WITH once AS ({RELATIONAL_APPEND_SQL})
+SELECT 1 AS run, table_name, inserted, 0 AS present, rejected, inserted AS target_rows FROM once
+UNION ALL SELECT 2, table_name, 0, inserted, rejected, inserted FROM once
+"""

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import reports, star
+from ledgerflow.operators import people, reports, star
 from ledgerflow.plans import warehouse
+from ledgerflow.plans.ingest import snapshot_raw_zone
 from ledgerflow.plans.privacy import hashed_customers
 from ledgerflow.session import shared_dir, work_dir
 from ledgerflow.sinks import files
 from ledgerflow.sinks.catalog import register_tables
-from ledgerflow.sources.tables import RawTables
+from ledgerflow.sources.tables import RawTables, catalog_scan, read_transaction_events
 
 STAR_TABLES = ("dim_customers", "dim_accounts", "dim_dates", "fact_transactions")
 DEFAULT_DATABASE = "ledger_warehouse"
 
 
-def build_star_schema(raw: RawTables, out_dir: str, salt: str | None = None) -> dict[str, str]:
+class StarSources(NamedTuple):
+    """The four inputs of the star schema where they do not come from one raw folder."""
+
+    customers: DataFrame
+    accounts: DataFrame
+    transactions: DataFrame
+    events: DataFrame
+
+
+def build_star_schema(raw: RawTables | StarSources, out_dir: str, salt: str | None = None) -> dict[str, str]:
     """Build the three dimensions and the fact and overwrite all four as Parquet.
 
     With ``salt`` set, the customer dimension is written with its personal
@@ -30,15 +42,20 @@ def build_star_schema(raw: RawTables, out_dir: str, salt: str | None = None) ->
     customers = star.dim_customers(raw.customers)
     if salt is not None:
         customers = hashed_customers(customers, salt)
-    tables = {
+    return write_tables({
         "dim_customers": customers,
         "dim_accounts": star.dim_accounts(raw.accounts),
         "dim_dates": star.dim_dates(raw.transactions),
         "fact_transactions": star.fact_transactions(raw.transactions, raw.accounts, raw.events),
-    }
+    }, out_dir)
+
+
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Overwrite independent tables under ``out_dir``; returns their paths.
+
+    They are submitted together, which lets small dimension jobs run beside the fact job instead of after it.
+    """
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
-    # The four writes are independent; submitting them together lets the small
-    # dimension jobs run beside the fact job instead of after it.
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         for done in [pool.submit(files.parquet_overwrite, df, paths[name]) for name, df in tables.items()]:
             done.result()
@@ -71,6 +88,48 @@ def register_star_tables(spark: SparkSession, data_dir: str, database: str = DEF
     return reduce(DataFrame.unionByName, counts)
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str, raw_dir: str | None = None, analytics_dir: str | None = None,
+                      database: str | None = None) -> DataFrame:
+    """Refresh a standing warehouse from the sources: raw zone, catalog, star schema; rows of each table by its name.
+
+    All eight tables are replaced and registered anew, so what an earlier run left does not matter. The star schema is
+    built from the relational tables as registered, and from the copied event documents by their declared schema. A
+    run that stops half way is completed by the next one. Places that are not given get a fresh folder and name.
+    """
+    work = work_dir(spark, "warehouse")
+    raw_dir, analytics_dir = raw_dir or f"{work}/raw", analytics_dir or f"{work}/analytics"
+    database = database or f"ledger_{uuid.uuid4().hex[:12]}"
+    copied = snapshot_raw_zone(spark, RawTables(spark, data_dir), raw_dir)
+    raw = {"transactions" if name == "account_transactions" else name: path for name, path in copied.items()}
+    register_tables(spark, database, raw, _database_location(spark, database))
+    sources = StarSources(*[catalog_scan(spark, database, t) for t in ("customers", "accounts", "transactions")],
+                          read_transaction_events(spark, raw["transaction_events"]))
+    analytics = build_star_schema(sources, analytics_dir)
+    register_tables(spark, database, analytics, _database_location(spark, database))
+    counts = [catalog_scan(spark, database, table).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(zone).alias("zone"), F.lit(table).alias("table_name"), "row_count")
+              for zone, tables in (("raw", raw), ("analytics", analytics)) for table in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def merge_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the star schema with one customer row per person; who was merged into whom.
+
+    Accounts and facts go to the person's smallest customer_id. The fact joins the small account table, as ever, so
+    merging costs it nothing.
+    """
+    raw = RawTables(spark, data_dir)
+    work = work_dir(spark, "merged_star_schema")
+    persons_path = f"{work}/persons"
+    people.persons(raw.customers).write.parquet(persons_path)
+    persons = spark.read.parquet(persons_path)
+    kept = persons.where("customer_id = person_key").select("customer_id")
+    build_star_schema(StarSources(raw.customers.join(kept, "customer_id", "left_semi"),
+                                  people.accounts_of_persons(raw.accounts, persons), raw.transactions, raw.events),
+                      out_dir or work)
+    return persons
+
+
 # A sample analyst query: how the volume of each account type moves from month to month.
 SAMPLE_ANALYST_SQL = """
 SELECT d.year, d.month, lower(trim(a.account_type)) AS account_type,
@@ -120,3 +179,19 @@ SELECT customer_id AS customer_key, sha256(name) AS name, sha256(email) AS email
        sha256(address) AS address, sha256(phone) AS phone
 FROM customers
 """
+
+WAREHOUSE_REFRESH_SQL = f"""
+SELECT 'raw' AS zone, 'customers' AS table_name, COUNT(*) AS row_count FROM customers
+UNION ALL SELECT 'raw', 'accounts', COUNT(*) FROM accounts
+UNION ALL SELECT 'raw', 'transactions', COUNT(*) FROM account_transactions
+UNION ALL SELECT 'raw', 'transaction_events', COUNT(*) FROM transaction_events
+UNION ALL SELECT 'analytics', table_name, row_count FROM ({REGISTER_STAR_TABLES_SQL})
+"""
+
+MERGE_CUSTOMERS_SQL = """
+WITH who AS (SELECT customer_id, lower(trim(name, ' ')) AS name, lower(trim(email, ' ')) AS email FROM customers),
+persons AS (SELECT name, email, min(customer_id) AS person_key, count(*) AS registrations
+            FROM who WHERE name IS NOT NULL AND email IS NOT NULL GROUP BY name, email)
+SELECT customer_id, coalesce(person_key, customer_id) AS person_key, coalesce(registrations, 1) AS registrations
+FROM who LEFT JOIN persons USING (name, email)
+"""

@@ -17,11 +17,11 @@ with the greatest ``seq``; the log's arrival order, not event time, decides.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.payments import latest_by_key
+from ledgerflow.sources.tables import read_if_written
 
 
 class KeyedPaymentTable:
@@ -53,10 +53,7 @@ class KeyedPaymentTable:
 
     # -- reads -------------------------------------------------------------
     def _read(self, part: str) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", self._path(part)).parquet(self._path(part))
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self._path(part))
 
     def log(self) -> DataFrame | None:
         """All logged items with their batch_id."""
