@@ -39,11 +39,16 @@ def apply_to(df: DataFrame, columns, fn) -> DataFrame:
     return df.withColumns({c: fn(F.col(c), c) for c in columns})
 
 
-def token_vault(df: DataFrame, columns, secret: str) -> DataFrame:
-    """One row per distinct (column_name, non-null value) with its token."""
+def distinct_values(df: DataFrame, columns) -> DataFrame:
+    """One row per distinct (column_name, non-null value)."""
     parts = [df.where(F.col(c).isNotNull()).select(F.lit(c).alias("column_name"), F.col(c).alias("value"))
              for c in columns]
-    pairs = reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def token_vault(df: DataFrame, columns, secret: str) -> DataFrame:
+    """One row per distinct (column_name, non-null value) with its token."""
+    pairs = distinct_values(df, columns)
     tokens = reduce(lambda acc, c: acc.when(F.col("column_name") == c, pii_token(F.col("value"), c, secret)),
                     columns[1:], F.when(F.col("column_name") == columns[0],
                                         pii_token(F.col("value"), columns[0], secret)))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import messages as m
 from ledgerflow.functions.money import round_money
 from ledgerflow.functions.tiers import CODE_DEFAULT, CODE_TIERS, amount_tier
+from ledgerflow.operators.ordered import sorted_ranges, with_previous, with_running_totals
 
 REJECT_REASONS = ("malformed_json", "not_object", "bad_transaction_id", "bad_amount")
 TEXT_FIELDS = ("transaction_id", "user_id", "currency", "merchant", "transaction_timestamp_utc")
@@ -184,17 +185,23 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
             .where(F.col("messages") >= 2))
 
 
-def stream_counts(decoded: DataFrame) -> DataFrame:
-    """Received, stored, distinct items and each rejection reason; always seven rows."""
-    acc = F.col("reject_reason").isNull()
-    tid = F.when(acc, F.variant_get(F.col("_fields")["transaction_id"], "$", "string"))
-    aggs = [F.count(F.lit(1)).alias("received"), F.count_if(acc).alias("stored"),
-            F.count_distinct(tid).alias("items")]
-    aggs += [F.count_if(F.col("reject_reason") == r).alias(r) for r in REJECT_REASONS]
-    one = decoded.agg(*aggs)
-    names = ["received", "stored", "items", *REJECT_REASONS]
-    stacked = ", ".join(f"'{n}', `{n}`" for n in names)
-    return one.selectExpr(f"stack({len(names)}, {stacked}) as (outcome, messages)")
+def item_versions(items: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Versions of each item: runs of successive messages with equal content, with the arrivals that bound them.
+
+    One id may recur throughout the stream, so its rows are compared and numbered across partitions. ``to_seq`` is null
+    for the current version.
+    """
+    content = [c for c in ITEM_COLUMNS if c != "transaction_id"]
+    rows = sorted_ranges(items.select("seq", *ITEM_COLUMNS), "transaction_id", [F.asc("seq")], ranges)
+    rows = with_previous(rows, "transaction_id", ["seq", *content])
+    same = F.struct(*content).eqNullSafe(F.struct(*[F.col(f"previous.{c}").alias(c) for c in content]))
+    new = F.when(F.col("previous").isNotNull() & same, 0).otherwise(1)
+    rows = with_running_totals(rows.withColumn("_new", new), "transaction_id", {"version_no": F.col("_new")})
+    versions = rows.groupBy("transaction_id", "version_no").agg(
+        F.min("seq").alias("from_seq"), F.count(F.lit(1)).alias("deliveries"), F.max(F.struct(*content)).alias("content"))
+    after = versions.select("transaction_id", (F.col("version_no") - 1).alias("version_no"), F.col("from_seq").alias("to_seq"))
+    return versions.join(after, ["transaction_id", "version_no"], "left").select(
+        "transaction_id", "version_no", "from_seq", "to_seq", "deliveries", "content.*")
 
 
 def outcome_counts() -> list[Column]:
@@ -204,6 +211,13 @@ def outcome_counts() -> list[Column]:
             + [F.count_if(F.col("reject_reason") == r).alias(r) for r in REJECT_REASONS])
 
 
+def delivery_counts(decoded: DataFrame) -> DataFrame:
+    """Span and outcomes of each queue delivery among decoded messages that carry its number."""
+    return decoded.groupBy("delivery").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.min("enqueued_at").alias("first_enqueued_at"),
+        F.max("enqueued_at").alias("last_enqueued_at"), *outcome_counts())
+
+
 def amounts_rounded(messages: DataFrame) -> DataFrame:
     """Accepted numeric amounts with their two-decimal money value (half to even).
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
@@ -42,7 +41,7 @@ def build_star_schema(raw: RawTables | StarSources, out_dir: str, salt: str | No
     customers = star.dim_customers(raw.customers)
     if salt is not None:
         customers = hashed_customers(customers, salt)
-    return write_tables({
+    return files.write_tables({
         "dim_customers": customers,
         "dim_accounts": star.dim_accounts(raw.accounts),
         "dim_dates": star.dim_dates(raw.transactions),
@@ -50,18 +49,6 @@ def build_star_schema(raw: RawTables | StarSources, out_dir: str, salt: str | No
     }, out_dir)
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Overwrite independent tables under ``out_dir``; returns their paths.
-
-    They are submitted together, which lets small dimension jobs run beside the fact job instead of after it.
-    """
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        for done in [pool.submit(files.parquet_overwrite, df, paths[name]) for name, df in tables.items()]:
-            done.result()
-    return paths
-
-
 def star_schema_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the star-schema job and return the written fact table."""
     paths = build_star_schema(RawTables(spark, data_dir), out_dir or work_dir(spark, "star_schema"))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import messages as m
+from ledgerflow.functions.dates import date_key, timestamp_to_date
 from ledgerflow.functions.tiers import DOCUMENTED_DEFAULT, DOCUMENTED_TIERS
-from ledgerflow.operators import keys, payments
+from ledgerflow.operators import keys, payments, star
+from ledgerflow.operators.joins import join_by_key
 from ledgerflow.session import work_dir
 from ledgerflow.sinks import files
 from ledgerflow.sinks.keyed import KeyedPaymentTable
@@ -88,8 +90,12 @@ def merchant_daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_payload_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored JSON object of each accepted message with its category set."""
+    """The stored JSON object of each accepted message with its category set.
+
+    The processing time is left out: a stored item carries the processor's own stamp, whatever the message said.
+    """
     t = payments.tiered(_messages(spark, data_dir))
+    t = t.withColumn("_fields", F.map_filter("_fields", lambda name, _: name != "processed_at_utc"))
     return payments.with_payload(t, transaction_category=F.col("transaction_category")).select("seq", "payload")
 
 
@@ -103,11 +109,6 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.duplicate_deliveries(_messages(spark, data_dir))
 
 
-def stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Received, stored, distinct items and rejections by reason."""
-    return payments.stream_counts(payments.decode_messages(_messages(spark, data_dir)))
-
-
 def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted payments queued a minute or more after they were created."""
     return payments.late_payments(_messages(spark, data_dir))
@@ -182,9 +183,36 @@ def export_payments_json(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("value").alias("body"))
 
 
-def compact_payment_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the item log, compact it into a snapshot, and read the keyed table after."""
-    table = KeyedPaymentTable(spark, work_dir(spark, "compact_payment_log"))
-    table.write_batch(payments.item_log(_messages(spark, data_dir)), 0)
-    table.compact()
-    return table.current().select(*CURRENT_ITEM_COLUMNS)
+def payment_star_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build a star schema of the current payments; the fact with its payer and merchant looked up.
+
+    Payers and merchants get dense keys in the order of their exact text. Each run replaces the tables of the last.
+    """
+    out = out_dir or work_dir(spark, "payment_star")
+    staged = f"{work_dir(spark, 'payment_star')}/items"
+    current_items(spark, data_dir).select(*ITEM_FACTS, m.event_time(F.col("transaction_timestamp_utc")).alias("timestamp")) \
+        .write.parquet(staged)
+    items = spark.read.parquet(staged)
+    dims = {name: keys.assign_serial_keys(items.select(text).dropna().distinct(), [F.asc(text)], key).select(key, text)
+            for name, (key, text) in PAYMENT_DIMENSIONS.items()}
+    paths = files.write_tables(dims | {"dim_payment_dates": star.dim_dates(items.where(F.col("timestamp").isNotNull()))}, out)
+    dims = {name: spark.read.parquet(paths[name]) for name in dims}
+    fact = items.withColumn("date_key", date_key(timestamp_to_date(F.col("timestamp"))))
+    for name, (_, text) in PAYMENT_DIMENSIONS.items():
+        fact = join_by_key(fact, dims[name], text, "left")
+    fact = fact.select("transaction_id", "date_key", "payer_key", "merchant_key", "currency", "amount", "transaction_category")
+    fact = spark.read.parquet(files.write_tables({"fact_payments": fact}, out)["fact_payments"])
+    for name, (key, _) in PAYMENT_DIMENSIONS.items():
+        fact = join_by_key(fact, dims[name], key, "left")
+    return fact.select("transaction_id", "date_key", "payer_key", "user_id", "merchant_key", "merchant", "currency",
+                       "amount", "transaction_category")
+
+
+ITEM_FACTS = ["transaction_id", "user_id", "merchant", "currency", "amount", "transaction_category"]
+# Dimension table: its key and the text that it stands for.
+PAYMENT_DIMENSIONS = {"dim_payers": ("payer_key", "user_id"), "dim_merchants": ("merchant_key", "merchant")}
+
+
+def payment_history(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
+    """Every version of each stored item and the arrivals between which it was current."""
+    return payments.item_versions(payments.item_log(_messages(spark, data_dir)), ranges)

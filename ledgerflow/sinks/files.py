@@ -2,15 +2,49 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.session import work_dir
+
 
 def parquet_overwrite(df: DataFrame, path: str) -> None:
     """Replace the table at ``path``; a rerun on the same input leaves the same table."""
     df.write.mode("overwrite").parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Overwrite independent tables under ``out_dir``; returns their paths.
+
+    They are submitted together, which lets small dimension jobs run beside the fact job instead of after it.
+    """
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(parquet_overwrite, df, paths[name]) for name, df in tables.items()]:
+            done.result()
+    return paths
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all it holds. Callers pass only folders that they made themselves."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def rewrite(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by rows that may be read from it; no earlier file is left.
+
+    The rows are staged in the work folder first. Should the run stop while it replaces the table, they are still there.
+    """
+    spark = df.sparkSession
+    staged = work_dir(spark, "rewrite")
+    df.write.parquet(staged)
+    parquet_overwrite(spark.read.parquet(staged), path)
+    remove_folder(spark, staged)
+
+
 def _csv_field(c: Column) -> Column:
     """One CSV field: non-null values in double quotes with inner quotes doubled, null empty."""
     return F.when(c.isNull(), F.lit("")).otherwise(

@@ -7,20 +7,26 @@ folder per micro-batch, resolved on read:
 ``rejects/batch_id=N``    rejected messages of batch N, with their reason
 ``counts/batch_id=N``     received / stored / rejected counts of batch N
 ``snapshots/through=N``   compacted current items of batches 0..N
+``deliveries/batch_id=N`` counts of batch N by delivery of the queue, where the stream knows them
 ``manifest/version=V``    which snapshot readers use; written only after it is complete
 
 Writing a batch overwrites exactly that batch's folder, so replaying a batch
 after a failure leaves the table unchanged. Reading takes the newest complete
 snapshot plus the log batches after it and keeps, per transaction_id, the row
 with the greatest ``seq``; the log's arrival order, not event time, decides.
+
+Once a snapshot is in use, the batches it replaces can be deleted. A deleted batch that is replayed stays deleted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.payments import latest_by_key
+from ledgerflow.sinks.files import remove_folder
 from ledgerflow.sources.tables import read_if_written
 
 
@@ -30,6 +36,7 @@ class KeyedPaymentTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: set[str] = set()  # batches and snapshots that this object wrote: all that it may delete
 
     # -- paths -------------------------------------------------------------
     def _path(self, part: str, batch_id: int | None = None) -> str:
@@ -42,8 +49,15 @@ class KeyedPaymentTable:
 
     # -- writes ------------------------------------------------------------
     def write_batch(self, items: DataFrame, batch_id: int) -> None:
-        """Store the items of one micro-batch, replacing any earlier attempt at it."""
-        items.write.mode("overwrite").parquet(self._path("log", batch_id))
+        """Store the items of one micro-batch, replacing any earlier attempt at it.
+
+        A replayed batch that the snapshot in use already holds is left out.
+        """
+        if batch_id <= self.compacted_through():
+            return
+        path = self._path("log", batch_id)
+        items.write.mode("overwrite").parquet(path)
+        self._own.add(path)
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         rejects.write.mode("overwrite").parquet(self._path("rejects", batch_id))
@@ -51,6 +65,9 @@ class KeyedPaymentTable:
     def write_counts(self, counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
 
+    def write_deliveries(self, counts: DataFrame, batch_id: int) -> None:
+        counts.write.mode("overwrite").parquet(self._path("deliveries", batch_id))
+
     # -- reads -------------------------------------------------------------
     def _read(self, part: str) -> DataFrame | None:
         return read_if_written(self.spark, self._path(part))
@@ -65,6 +82,14 @@ class KeyedPaymentTable:
     def counts(self) -> DataFrame | None:
         return self._read("counts")
 
+    def deliveries(self) -> DataFrame | None:
+        return self._read("deliveries")
+
+    def compacted_through(self) -> int:
+        """The last batch that the snapshot in use holds; -1 without one."""
+        manifest = self._manifest()
+        return -1 if manifest is None else manifest[1]
+
     def _manifest(self) -> tuple[str, int] | None:
         m = self._read("manifest")
         if m is None:
@@ -126,7 +151,37 @@ class KeyedPaymentTable:
             .withColumnRenamed("seq", "last_seq")
         snapshot = self._path(f"snapshots/through={through}")
         current.write.mode("overwrite").parquet(snapshot)
+        self._own.add(snapshot)
         version = 0 if previous is None else self._read("manifest").agg(F.max("version")).first()[0] + 1
         self.spark.createDataFrame([(snapshot, through)], "snapshot string, through bigint") \
             .write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
         return snapshot
+
+    def remove_replaced(self) -> int:
+        """Delete the log batches and snapshots that the snapshot in use replaces; returns how many.
+
+        Only those that this object wrote are deleted. A run that stops half way loses nothing, since readers already
+        pass over what is left. Streams that read the log themselves should have caught up before.
+        """
+        manifest = self._manifest()
+        if manifest is None:
+            return 0
+        snapshot, through = manifest
+        kept = {snapshot} | {path for path in self._own if path.startswith(f"{self.log_path}/")
+                             and int(path.rsplit("=", 1)[1]) > through}
+        replaced = self._own - kept
+        for path in replaced:
+            remove_folder(self.spark, path)
+        self._own -= replaced
+        return len(replaced)
+
+    def stored_rows(self) -> DataFrame:
+        """All item rows left in storage, replaced ones included, without picking the latest."""
+        log, snapshots = self.log(), self._read("snapshots")
+        parts = []
+        if snapshots is not None:
+            parts.append(snapshots.drop("through"))
+        if log is not None:
+            parts.append(log.drop("batch_id").withColumn("versions", F.lit(1).cast("bigint"))
+                         .withColumnRenamed("seq", "last_seq"))
+        return reduce(DataFrame.unionByName, parts)

@@ -33,7 +33,8 @@ class PaymentStreamJob:
         """Write one micro-batch's items, rejects and counts (each idempotent per batch_id).
 
         The batch is decoded once and cached; its outcome counts are observed
-        while the items are written, so counting costs no extra pass.
+        while the items are written, so counting costs no extra pass. Messages
+        that carry the number of their ``delivery`` are counted by it as well.
         """
         spark = batch.sparkSession
         decoded = payments.decode_messages(batch, spread_first=False).drop("_doc").persist()
@@ -41,6 +42,8 @@ class PaymentStreamJob:
         observed = decoded.observe(observation, *payments.outcome_counts())
         self.table.write_batch(payments.items_from_decoded(observed), batch_id)
         self.table.write_rejects(payments.rejected(decoded), batch_id)
+        if "delivery" in decoded.columns:
+            self.table.write_deliveries(payments.delivery_counts(decoded), batch_id)
         counts = observation.get
         self.table.write_counts(spark.createDataFrame(list(counts.items()), "outcome string, messages bigint"),
                                 batch_id)

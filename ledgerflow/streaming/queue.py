@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.operators.keys import assign_serial_keys
 
 
 def publish_to_folder(messages: DataFrame, folder: str, files: int) -> None:
@@ -19,14 +20,14 @@ def publish_to_folder(messages: DataFrame, folder: str, files: int) -> None:
     Range partitioning keeps every file a contiguous, sorted stretch of the
     queue, so a stream that takes one file per trigger reads it in seq order.
     """
-    (messages.select("seq", "enqueued_at", "body")
-     .repartitionByRange(files, "seq").sortWithinPartitions("seq")
+    (messages.repartitionByRange(files, "seq").sortWithinPartitions("seq")
      .write.mode("append").parquet(folder))
 
 
-def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                  schema=schemas.PAYMENT_MESSAGES) -> DataFrame:
     """Read a drop folder as a stream, optionally bounding the files per micro-batch."""
-    reader = spark.readStream.schema(schemas.PAYMENT_MESSAGES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -52,24 +53,18 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       F.col("value").cast("string").alias("body"))
 
 
-def delivery_schedule(messages: DataFrame, max_messages: int = 10, max_seconds: int = 5) -> DataFrame:
-    """Group messages into delivery batches of at most ``max_messages`` spanning at most ``max_seconds``.
+def in_deliveries(messages: DataFrame, max_messages: int, max_seconds: int | None = None) -> DataFrame:
+    """Number the deliveries in which a queue hands out its messages: add ``delivery``, from 1 in order of arrival.
 
-    Messages fall into aligned ``max_seconds`` windows of ``enqueued_at``; inside a
-    window they are cut, in seq order, into chunks of ``max_messages``. The
-    position of each message inside its window comes from a global serial
-    numbering (range-partitioned sort plus per-partition offsets), so even a
-    window holding a large share of all traffic is never funnelled into one task.
-    Returns one row per batch: its window, chunk number, size and seq/time span.
+    A delivery takes the next ``max_messages`` messages by seq. With ``max_seconds`` it also closes at the end of each
+    such stretch of the clock, and its number is that of its first message. Positions come from a sort over all
+    partitions, so no task has to hold a busy stretch.
     """
-    from ledgerflow.operators.keys import assign_serial_keys
-
-    win = F.window("enqueued_at", f"{max_seconds} seconds").start.cast("timestamp_ntz")
-    keyed = messages.select("seq", "enqueued_at", win.alias("window_start"))
-    numbered = assign_serial_keys(keyed, [F.asc("window_start"), F.asc("seq")], "_n")
-    firsts = numbered.groupBy("window_start").agg(F.min("_n").alias("_first"))
-    chunked = numbered.join(firsts, "window_start").withColumn(
-        "chunk", ((F.col("_n") - F.col("_first")) / F.lit(max_messages)).cast("bigint"))
-    return chunked.groupBy("window_start", "chunk").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-        F.min("enqueued_at").alias("first_enqueued_at"), F.max("enqueued_at").alias("last_enqueued_at"))
+    if max_seconds is None:
+        numbered = assign_serial_keys(messages, [F.asc("seq")], "_n")
+        return numbered.withColumn("delivery", F.expr(f"(_n - 1) div {max_messages} + 1")).drop("_n")
+    stretch = F.window("enqueued_at", f"{max_seconds} seconds").start.cast("timestamp_ntz")
+    numbered = assign_serial_keys(messages.withColumn("_stretch", stretch), [F.asc("_stretch"), F.asc("seq")], "_n")
+    firsts = numbered.groupBy("_stretch").agg(F.min("_n").alias("_first"))
+    first = F.col("_first") + F.expr(f"(_n - _first) div {max_messages}") * max_messages
+    return numbered.join(firsts, "_stretch").withColumn("delivery", first).drop("_n", "_first", "_stretch")

@@ -14,6 +14,7 @@ import payment_rules as R
 from conftest import sf_dir
 from ledgerflow.operators import payments
 from ledgerflow.plans import payments as plans
+from ledgerflow.plans import stream
 
 # Hand-made messages covering the boundaries of every rule (made up for the test).
 EDGE = [
@@ -120,7 +121,7 @@ def test_parse_and_payload_match_rules(spark, scale):
         ts = R.text(obj, "transaction_timestamp_utc")
         want[seq] = (enq, R.text(obj, "transaction_id"), R.text(obj, "user_id"), R.exact_amount(obj.get("amount")),
                      R.text(obj, "currency"), R.text(obj, "merchant"), ts, R.event_time(ts))
-        expected = dict(obj)
+        expected = {k: v for k, v in obj.items() if k != "processed_at_utc"}
         expected["transaction_category"] = R.tier(R.tier_value(obj))
         want_payload[seq] = R._canon(R.round_floats(expected))
     got = {r.seq: tuple(r)[1:] for r in plans.parse_payment_messages(spark, d).collect()}
@@ -148,7 +149,7 @@ def test_latest_per_id_matches_rules(spark, odd_dir):
            for r in plans.latest_payment_per_id(spark, odd_dir).collect()}
     assert got == {k: (*v, counts[k]) for k, v in best.items()}
     compacted = {r.transaction_id: (r.last_seq, r.transaction_category, r.amount, r.versions)
-                 for r in plans.compact_payment_log(spark, odd_dir).collect()}
+                 for r in stream.compact_payment_log(spark, odd_dir).collect()}
     assert compacted == got
 
 
@@ -170,7 +171,7 @@ def test_counts_duplicates_rounding(spark, odd_dir):
             q = R.exact_amount(a).quantize(Decimal("0.01"), rounding="ROUND_HALF_EVEN")
             rounded[seq] = q if abs(q) < Decimal(10) ** 10 else None
     counts["items"] = len(ids)
-    got = {r.outcome: r.messages for r in plans.stream_counts(spark, odd_dir).collect()}
+    got = {r.outcome: r.messages for r in stream.stream_counts(spark, odd_dir).collect()}
     assert got == counts
     assert got["received"] == got["stored"] + sum(got[r] for r in payments.REJECT_REASONS)
     dup = {r.transaction_id: (r.messages, r.distinct_bodies, r.first_seq, r.last_seq)
@@ -236,7 +237,7 @@ def test_late_payments_match_rules(spark, odd_dir):
 
 def test_payment_plans_stay_in_the_jvm(spark, small_dir):
     for query in (plans.parse_payment_messages, plans.payment_tiers, plans.stored_payload_exact,
-                  plans.latest_payment_per_id, plans.duplicate_deliveries, plans.stream_counts):
+                  plans.latest_payment_per_id, plans.duplicate_deliveries, stream.stream_counts):
         plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, query.__name__
 

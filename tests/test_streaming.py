@@ -46,7 +46,7 @@ def test_restart_equals_uninterrupted(spark, odd_dir, expected):
 
 
 def test_restart_rejects_once(spark, odd_dir):
-    run = stream._Run(spark, odd_dir, "restart_rejects")
+    run = stream._Run(spark, stream._messages(spark, odd_dir), "restart_rejects")
     job = stream.payment_job.PaymentStreamJob(run.table)
     calls = {"n": 0}
 
@@ -90,8 +90,8 @@ def test_batch_schedule(spark, odd_dir):
     sched = stream.payment_batch_schedule(spark, odd_dir)
     rows = sched.collect()
     total = spark.read.parquet(f"{odd_dir}/payment_messages.parquet").count()
-    assert sum(r.messages for r in rows) == total
-    assert all(r.messages <= 10 for r in rows)
+    assert sum(r.received for r in rows) == total
+    assert all(r.received <= 10 for r in rows)
     assert all((r.last_enqueued_at - r.first_enqueued_at).total_seconds() < 5 for r in rows)
 
 
