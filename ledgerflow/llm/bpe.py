@@ -12,7 +12,7 @@ import codecs
 import gc
 import os
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 from math import inf
 
 import numpy as np
@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import byte_slices, word_codes
-from ledgerflow.llm.corpus import read_table
+from ledgerflow.llm.corpus import limit_batches, read_table
 
 # The published split pattern of this vocabulary: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 150_000
-MAX_STRETCHES = 100_000
+MAX_STRETCHES = 300_000
 WINDOW = 4096  # bytes of one piece after which its certain tokens are emitted
 # A blank at an end of the text or beside other white space, or the sign that marks cuts.
 UNEVEN_BLANK = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|\x00"
@@ -114,14 +114,20 @@ class MergeTransducer:
 
     def determinise(self, readings: tuple, byte: int) -> tuple[State, int]:
         """The state after ``byte``, made when a text first needs it, and the token that ends there."""
-        after, ended = [], None
-        for last, node in readings:
-            longer, token = self.children.get(node << 8 | byte, (None, None))
+        after, ended, children, stable = [], None, self.children, self.stable
+        for reading in readings:
+            move = children.get(reading[1] << 8 | byte)
+            if move is None:
+                continue
+            longer, token = move
             if longer is not None:
-                after.append((last, longer))
-            if ended is None and token is not None and self._follows(last, token):
-                ended = token
-        return self._state((*after, (ended, 0))), ended
+                after.append((reading[0], longer))
+            if ended is None and token is not None:
+                follows = stable.get(reading[0] << 32 | token)
+                if self._follows(reading[0], token) if follows is None else follows:
+                    ended = token
+        after.append((ended, 0))
+        return self._state(tuple(after)), ended
 
     def _state(self, readings: tuple) -> State:
         state = self.states.get(readings)
@@ -141,14 +147,11 @@ class MergeTransducer:
 
     def _follows(self, last: int, token: int) -> bool:
         """Whether ``token`` may come after ``last`` (-1: at the start of a piece)."""
-        if last < 0:
-            return bool(self._spine(token, 0))
-        key = last << 32 | token
-        stable = self.stable.get(key)
-        if stable is None:
-            if len(self.stable) > MAX_STATES:
-                self.stable.clear()
-            stable = self.stable[key] = self._stable(self._spine(last, 1), self._spine(token, 0))
+        if len(self.stable) > MAX_STATES:
+            self.stable.clear()
+        first = self._spine(token, 0)
+        stable = bool(first) if last < 0 else self._stable(self._spine(last, 1), first)
+        self.stable[last << 32 | token] = stable
         return stable
 
     def _stable(self, left: list[int], right: list[int]) -> bool:
@@ -239,38 +242,52 @@ class TextEncoder:
         return ids
 
 
-def decode_stream(tokens: Iterator[bytes], step: int = 4096) -> Iterator[str]:
-    """Text of a token stream, as soon as it is certain: bytes of a character cut by a token end wait for the rest.
+class TokenDecoder:
+    """Texts of token ids; ids that are not in the vocabulary are an error."""
 
-    Bytes that are no valid UTF-8 become replacement characters.
-    """
-    machine = codecs.getincrementaldecoder("utf-8")("replace")
-    while run := b"".join(islice(tokens, step)):
-        yield machine.decode(run)
-    yield machine.decode(b"", final=True)
+    def __init__(self, tokens: dict[int, bytes]):
+        sizes = np.zeros(max(tokens, default=-1) + 1, np.int64)
+        for token, bytes_ in tokens.items():
+            sizes[token] = len(bytes_)
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+        self.bytes = np.frombuffer(b"".join(tokens[token] for token in sorted(tokens)), np.uint8)
+
+    def decode(self, ids: np.ndarray, step: int = 1 << 16) -> Iterator[str]:
+        """Text of a token stream, as soon as it is certain: a character cut by the end of a step waits for the rest.
+
+        Bytes that are no valid UTF-8 become replacement characters.
+        """
+        machine = codecs.getincrementaldecoder("utf-8")("replace")
+        for at in range(0, len(ids), step):
+            run = ids[at:at + step]
+            sizes = self.sizes[run]
+            places = np.repeat(self.starts[run] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            yield machine.decode(self.bytes[places].tobytes(), final=at + step >= len(ids))
 
 
-def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, texts_back: bool = True):
     """A column function: struct (ids, decoded), the token ids of a text and the text that they decode to.
 
     Null and empty texts have no ids and decode to the empty text. Both directions run in one pass, so ids do not
-    travel back to be decoded.
+    travel back to be decoded. With ``texts_back`` off the struct is (ids, exact): texts are compared where they are
+    decoded, and only whether they agree is returned.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(TextEncoder(ranks, pattern))
 
-    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    @F.arrow_udf("struct<ids array<int>, decoded string>" if texts_back else "struct<ids array<int>, exact boolean>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = shared.value
-        gc.freeze()  # the coder's tables hold no cycles: spare the collector from walking them again and again
-        token = coder.transducer.tokens.__getitem__
+        decode = TokenDecoder(coder.transducer.tokens).decode
+        gc.freeze()  # the coder's tables are here to stay: spare the collector from walking them again and again
         for batch in texts:
             for part in byte_slices(batch):  # each is put out by itself, so no whole batch of results is held
                 ids = coder.encode(part)
-                gc.freeze()
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                decoded = pa.array(["".join(decode_stream(map(token, row.tolist()))) for row in ids], pa.string())
-                yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
+                decoded = pa.array(["".join(decode(row)) for row in ids], pa.string())
+                back = (decoded, "decoded") if texts_back else (pc.equal(decoded, part), "exact")
+                yield pa.StructArray.from_arrays([lists, back[0]], ["ids", back[1]])
 
     return encode.asNondeterministic()  # keeps the optimizer from encoding once for each use of the result
 

@@ -132,7 +132,8 @@ def test_tokens_equal_the_merge_rule_and_decode(corpus):
     docs = corpus[0]
     rows = bpe.tokenize(docs, ranks).join(docs.select("doc_id", "text"), "doc_id")
     assert rows.filter(F.col("decoded") != F.coalesce("text", F.lit(""))).count() == 0
-    assert "".join(bpe.decode_stream(iter([b"\xf0\x9f", b"\x98", b"\x80", b"\xff"]), step=1)) == "😀�"
+    decoder = bpe.TokenDecoder(dict(enumerate([b"\xf0\x9f", b"\x98", b"\x80", b"\xff"])))
+    assert "".join(decoder.decode(np.arange(4), step=1)) == "😀\ufffd"
 
 
 def test_embeddings_and_codes_equal_brute_force(spark):
