@@ -11,8 +11,8 @@ import base64
 import codecs
 import gc
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from math import inf
 
 import numpy as np
@@ -62,7 +62,8 @@ class MergeTransducer:
     token is final as soon as all open readings lead back to it.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
+        self.max_states = max_states
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         begun = {token[:n] for token in ranks for n in range(1, len(token))}
@@ -75,7 +76,7 @@ class MergeTransducer:
         self.start = self._state(START)
 
     def __reduce__(self):
-        return MergeTransducer, (self.ranks,)
+        return MergeTransducer, (self.ranks, self.max_states)
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
@@ -132,7 +133,7 @@ class MergeTransducer:
     def _state(self, readings: tuple) -> State:
         state = self.states.get(readings)
         if state is None:
-            if len(self.states) > MAX_STATES:
+            if len(self.states) > self.max_states:
                 self.forget()
                 self.states[START] = self.start
             state = self.states[readings] = State()
@@ -147,7 +148,7 @@ class MergeTransducer:
 
     def _follows(self, last: int, token: int) -> bool:
         """Whether ``token`` may come after ``last`` (-1: at the start of a piece)."""
-        if len(self.stable) > MAX_STATES:
+        if len(self.stable) > self.max_states:
             self.stable.clear()
         first = self._spine(token, 0)
         stable = bool(first) if last < 0 else self._stable(self._spine(last, 1), first)
@@ -197,16 +198,19 @@ class TextEncoder:
 
     No piece reaches across a single blank between two other characters. So texts are cut before such blanks, and
     every distinct stretch is encoded once; the memory of stretches is bounded and serves all tasks of a worker.
+    ``memory`` scales its bound and that of the transducer's states: less memory costs time, not results.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, pattern
-        self.transducer, self.pieces = MergeTransducer(ranks), regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memory: float = 1.0):
+        self.ranks, self.pattern, self.memory = ranks, pattern, memory
+        self.max_stretches = int(memory * MAX_STRETCHES)
+        self.transducer = MergeTransducer(ranks, int(memory * MAX_STATES))
+        self.pieces = regex.compile(pattern).findall
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return TextEncoder, (self.ranks, self.pattern)
+        return TextEncoder, (self.ranks, self.pattern, self.memory)
 
     def __del__(self):
         self.transducer.forget()
@@ -216,26 +220,28 @@ class TextEncoder:
         uneven = pc.match_substring_regex(texts, UNEVEN_BLANK)
         cut = pc.replace_substring(pc.if_else(uneven, "", texts), " ", "\0 ")
         owner, codes, stretches = word_codes(pc.split_pattern(cut, "\0"))
-        ids = [self._stretch(s) for s in stretches.to_pylist()]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids = list(map(self._stretch, stretches.to_pylist()))
+        flat = np.frombuffer(b"".join(ids), np.int32)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first, count = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         values = flat[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)]
         ends = np.cumsum(np.bincount(owner, count, len(texts))).astype(np.int64)
         lists = np.split(values, ends[:-1])
         for i in np.flatnonzero(uneven.to_numpy(zero_copy_only=False)):
-            pieces = map(self._stretch, self.pieces(texts[i].as_py()))
-            lists[i] = np.fromiter(chain.from_iterable(pieces), np.int32)
+            lists[i] = np.frombuffer(b"".join(map(self._stretch, self.pieces(texts[i].as_py()))), np.int32)
         return lists
 
-    def _stretch(self, stretch: str) -> list[int]:
+    def _stretch(self, stretch: str) -> bytes:
+        """The ids of a stretch as 32-bit numbers."""
         ids = self.known.get(stretch)
         if ids is None:
             ids = self.older.get(stretch)
             if ids is None:
                 encode = self.transducer.encode
-                ids = [i for piece in self.pieces(stretch) for i in encode(piece.encode())]
-            if len(self.known) > MAX_STRETCHES:
+                pieces = self.pieces(stretch)
+                ids = encode(pieces[0].encode()) if len(pieces) == 1 else [i for p in pieces for i in encode(p.encode())]
+                ids = array("i", ids).tobytes()
+            if len(self.known) > self.max_stretches:
                 self.known, self.older = {}, self.known
             if len(stretch) < 64:
                 self.known[stretch] = ids
@@ -265,7 +271,8 @@ class TokenDecoder:
             yield machine.decode(self.bytes[places].tobytes(), final=at + step >= len(ids))
 
 
-def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, texts_back: bool = True):
+def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, texts_back: bool = True,
+              memory: float = 1.0):
     """A column function: struct (ids, decoded), the token ids of a text and the text that they decode to.
 
     Null and empty texts have no ids and decode to the empty text. Both directions run in one pass, so ids do not
@@ -273,21 +280,24 @@ def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT
     decoded, and only whether they agree is returned.
     """
     limit_batches(spark)
-    shared = spark.sparkContext.broadcast(TextEncoder(ranks, pattern))
+    shared = spark.sparkContext.broadcast(TextEncoder(ranks, pattern, memory))
 
     @F.arrow_udf("struct<ids array<int>, decoded string>" if texts_back else "struct<ids array<int>, exact boolean>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = shared.value
         decode = TokenDecoder(coder.transducer.tokens).decode
-        gc.freeze()  # the coder's tables are here to stay: spare the collector from walking them again and again
+        gc.freeze()  # the coder's tables are here to stay: spare the collector from walking them
         for batch in texts:
             for part in byte_slices(batch):  # each is put out by itself, so no whole batch of results is held
+                gc.disable()  # encoding adds many states and no garbage
                 ids = coder.encode(part)
+                gc.enable()
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 decoded = pa.array(["".join(decode(row)) for row in ids], pa.string())
                 back = (decoded, "decoded") if texts_back else (pc.equal(decoded, part), "exact")
                 yield pa.StructArray.from_arrays([lists, back[0]], ["ids", back[1]])
+            pa.default_memory_pool().release_unused()
 
     return encode.asNondeterministic()  # keeps the optimizer from encoding once for each use of the result
 
