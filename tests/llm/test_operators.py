@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -236,3 +237,20 @@ def test_links_lists_and_bare_text_stay_in_pages_without_an_article():
         assert html.main_text("<body><div>Only this.</div></body>", weights) == "Only this."
     weights = html.fit_weights([marked] * 50)
     assert html.main_text(f"<body>{menu}{body}{teaser}</body>", weights) == want
+
+
+def test_open_paragraphs_and_items_do_not_let_boilerplate_in():
+    for page, want in (
+            ("<article><p>One.<aside><p>Advert text</p></aside><p>Two.", "One. Two."),
+            ("<article><p>One.<div class=ad><p>Buy</div><p>Two.", "One. Two."),
+            ("<article><ul><li>One<nav><ul><li>Home<li>More</ul></nav><li>Two</ul>", "One Two"),
+            ("<article><p>Text.<div class='user-comments'><p>So good</div><p class=alert>Sale!<p>End.", "Text. End."),
+            ("<div class=cookie-bar>We use cookies</div><article class='has-sidebar'><p><big>W</big>ord</article>", "Word")):
+        assert html.main_text(page, {}) == want, page
+
+
+def test_long_pages_of_open_tags_take_seconds():
+    for part, times in (("<table><tr><td>word ", 50_000), ("<b>word </i>", 80_000), ("<div class=a><li>word ", 45_000)):
+        start = time.process_time()
+        assert html.main_text(part * times, html.fit_weights([f"<article>{part * 1000}"])) == " ".join(["word"] * times)
+        assert time.process_time() - start < 30
