@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Give memory that past batches took back to the system; a worker would else hold it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts into runs of about ``max_bytes``, so that memory follows the run and not the batch.
 
@@ -24,6 +33,7 @@ def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+    release_memory()
 
 
 def word_codes(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

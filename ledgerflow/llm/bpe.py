@@ -297,7 +297,6 @@ def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT
                 decoded = pa.array(["".join(decode(row)) for row in ids], pa.string())
                 back = (decoded, "decoded") if texts_back else (pc.equal(decoded, part), "exact")
                 yield pa.StructArray.from_arrays([lists, back[0]], ["ids", back[1]])
-            pa.default_memory_pool().release_unused()
 
     return encode.asNondeterministic()  # keeps the optimizer from encoding once for each use of the result
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.arrays import release_memory
+
 
 BATCH_BYTES = 8 << 20
 
@@ -51,7 +53,10 @@ def fit_in_task(rows: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if batches:
-            yield pa.record_batch({"model": pa.array([pickle.dumps(fit(pa.Table.from_batches(batches)))], pa.binary())})
+            model = pickle.dumps(fit(pa.Table.from_batches(batches)))
+            del batches
+            release_memory()
+            yield pa.record_batch({"model": pa.array([model], pa.binary())})
 
     fitted = rows.repartition(1).mapInArrow(task, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else None
