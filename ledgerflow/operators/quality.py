@@ -164,11 +164,3 @@ def quality_summary(customers: DataFrame, accounts: DataFrame, transactions: Dat
     no_event = transactions.join(events.select("transaction_id"), "transaction_id", "left_anti")
     parts.append(_count_cell(no_event, "no_event", "account_transactions"))
     return reduce(DataFrame.unionByName, parts)
-
-
-def schema_enforce(df: DataFrame, table_name: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those fitting the declared lengths and those refused, with a reason."""
-    bad = too_long_rows(df, table_name)
-    ok = df.where(~bad)
-    refused = df.where(bad).withColumn("reject_reason", F.lit("too_long"))
-    return ok, refused

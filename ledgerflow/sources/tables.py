@@ -67,12 +67,12 @@ def document_full_load(spark: SparkSession, export_path: str, raw_path: str, sch
     """Snapshot a JSON document export into the raw zone as nested Parquet.
 
     Documents are read with the declared schema (nesting kept, unknown fields
-    ignored) and the previous snapshot is replaced. Returns the row count of
-    the new snapshot.
+    ignored) and the previous snapshot is replaced, unless none of the documents
+    has the key. Returns the row count of the new snapshot.
     """
     docs = spark.read.schema(schema or schemas.TRANSACTION_EVENTS).json(export_path)
-    if key not in docs.columns:
-        raise ValueError(f"declared schema lacks the key column {key!r}")
+    if key not in docs.columns or docs.where(F.col(key).isNotNull()).isEmpty() and not docs.isEmpty():
+        raise ValueError(f"{export_path}: no document has the key {key!r}")
     docs.write.mode("overwrite").parquet(raw_path)
     return spark.read.parquet(raw_path).count()
 
