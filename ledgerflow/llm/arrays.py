@@ -20,10 +20,11 @@ def release_memory() -> None:
         trim(0)
 
 
-def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, release: bool = True) -> Iterator[pa.Array]:
     """Cut an array of texts into runs of about ``max_bytes``, so that memory follows the run and not the batch.
 
-    Every text stays whole; one longer than ``max_bytes`` is a run of its own. Nulls become empty texts.
+    Every text stays whole; one longer than ``max_bytes`` is a run of its own. Nulls become empty texts. Callers that
+    hand back memory themselves, as once a task, turn ``release`` off.
     """
     texts = pc.fill_null(texts, "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -33,7 +34,8 @@ def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
-    release_memory()
+    if release:
+        release_memory()
 
 
 def word_codes(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import byte_slices, word_codes
+from ledgerflow.llm.arrays import byte_slices, release_memory, word_codes
 from ledgerflow.llm.corpus import limit_batches, read_table
 
 # The published split pattern of this vocabulary: contractions, words, numbers, signs, white space.
@@ -135,16 +135,15 @@ class MergeTransducer:
         if state is None:
             if len(self.states) > self.max_states:
                 self.forget()
-                self.states[START] = self.start
             state = self.states[readings] = State()
             state.machine, state.readings = self, readings
         return state
 
     def forget(self) -> None:
-        """Free all states. They point at each other, so they must be emptied first."""
+        """Free all states but the first. They point at each other, so they must be emptied first."""
         for state in self.states.values():
             state.clear()
-        self.states = {}
+        self.states = {START: self.start}
 
     def _follows(self, last: int, token: int) -> bool:
         """Whether ``token`` may come after ``last`` (-1: at the start of a piece)."""
@@ -213,8 +212,14 @@ class TextEncoder:
         return TextEncoder, (self.ranks, self.pattern, self.memory)
 
     def __del__(self):
+        self.forget()
+        del self.transducer.start, self.transducer.states
+
+    def forget(self) -> None:
+        """Free what past texts taught; later texts are encoded alike, after learning it anew."""
+        self.known, self.older = {}, {}
         self.transducer.forget()
-        del self.transducer.start
+        self.transducer.stable.clear()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         uneven = pc.match_substring_regex(texts, UNEVEN_BLANK)
@@ -272,12 +277,13 @@ class TokenDecoder:
 
 
 def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, texts_back: bool = True,
-              memory: float = 1.0):
+              memory: float = 1.0, stay_warm: bool = True):
     """A column function: struct (ids, decoded), the token ids of a text and the text that they decode to.
 
     Null and empty texts have no ids and decode to the empty text. Both directions run in one pass, so ids do not
     travel back to be decoded. With ``texts_back`` off the struct is (ids, exact): texts are compared where they are
-    decoded, and only whether they agree is returned.
+    decoded, and only whether they agree is returned. With ``stay_warm`` a worker keeps what it learnt for its next
+    tasks; without, it frees that at the end of each task, for jobs in which other stages need the memory.
     """
     limit_batches(spark)
     shared = spark.sparkContext.broadcast(TextEncoder(ranks, pattern, memory))
@@ -288,7 +294,7 @@ def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT
         decode = TokenDecoder(coder.transducer.tokens).decode
         gc.freeze()  # the coder's tables are here to stay: spare the collector from walking them
         for batch in texts:
-            for part in byte_slices(batch):  # each is put out by itself, so no whole batch of results is held
+            for part in byte_slices(batch, release=False):  # each is put out by itself, so no whole batch of results is held
                 gc.disable()  # encoding adds many states and no garbage
                 ids = coder.encode(part)
                 gc.enable()
@@ -297,6 +303,9 @@ def tokenizer(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT
                 decoded = pa.array(["".join(decode(row)) for row in ids], pa.string())
                 back = (decoded, "decoded") if texts_back else (pc.equal(decoded, part), "exact")
                 yield pa.StructArray.from_arrays([lists, back[0]], ["ids", back[1]])
+        if not stay_warm:
+            coder.forget()
+        release_memory()
 
     return encode.asNondeterministic()  # keeps the optimizer from encoding once for each use of the result
 
