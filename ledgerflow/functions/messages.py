@@ -30,6 +30,8 @@ SHORT_DECIMAL_KIND = r"^DECIMAL\(([1-9]|1[0-5]),[0-9]+\)$"
 # Text of an event time: yyyy-MM-ddTHH:mm:ss with an optional 1-6 digit fraction, nothing else.
 ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
+# Text that as a whole is one JSON number.
+NUMBER_TEXT = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 # A number of 16 or more digits written with a zero fraction: its type would be that of an integer.
 _LONG_WHOLE = r"-?[0-9]{16,}\.0+(?![0-9eE])"

@@ -94,6 +94,22 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reject_reason").isNull())
 
 
+def unquoted_amounts(rejects: DataFrame) -> DataFrame:
+    """Rejected messages whose only fault is an amount in quotes, decoded as if it were that number.
+
+    The text must be one JSON number and nothing else; ``"12,50"``, ``" 12"`` and ``"NaN"`` stay rejected.
+    """
+    decoded = decode_messages(rejects.where(F.col("reject_reason") == "bad_amount").select("seq", "body"))
+    text = m.text_field(F.col("_fields")["amount"])
+    number = F.when(text.rlike(m.NUMBER_TEXT), F.try_parse_json(m.long_wholes_as_doubles(text)))
+    found = decoded.withColumn("_number", number).where(F.col("_number").isNotNull())
+    return found.withColumns({
+        "_fields": m.with_fields(F.col("_fields"), amount=F.col("_number")),
+        "_amount_kind": m.kind(F.col("_number")),
+        "reject_reason": F.lit(None).cast("string"),
+    })
+
+
 def with_typed_fields(decoded: DataFrame) -> DataFrame:
     """Typed columns for the known fields (text only when the field is a JSON string)."""
     f = F.col("_fields")

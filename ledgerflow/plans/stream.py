@@ -174,3 +174,10 @@ def payment_log_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     table.compact()
     table.remove_replaced()
     return table.stored_rows().select(*CURRENT_ITEM_COLUMNS)
+
+
+def payment_reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stream, then repair what it rejected only for an amount in quotes; the keyed table's current items."""
+    table = _processed(spark, _messages(spark, data_dir), "payment_reject_recovery").table
+    payment_job.repair_rejects(table)
+    return table.current().select(*CURRENT_ITEM_COLUMNS, "repaired")

@@ -5,6 +5,7 @@ folder per micro-batch, resolved on read:
 
 ``log/batch_id=N``        items accepted in micro-batch N (rewritten whole on replay)
 ``rejects/batch_id=N``    rejected messages of batch N, with their reason
+``repaired``              items of rejected messages that could be repaired later
 ``counts/batch_id=N``     received / stored / rejected counts of batch N
 ``snapshots/through=N``   compacted current items of batches 0..N
 ``deliveries/batch_id=N`` counts of batch N by delivery of the queue, where the stream knows them
@@ -62,6 +63,14 @@ class KeyedPaymentTable:
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         rejects.write.mode("overwrite").parquet(self._path("rejects", batch_id))
 
+    def write_repaired(self, items: DataFrame) -> None:
+        """Store the items of repaired messages, which takes the messages out of :meth:`rejects`.
+
+        Both follow from the same stored rows, so a run that stops half way leaves each message in exactly one place,
+        and the next run repairs the rest. Two repairs must not run at the same time.
+        """
+        items.write.mode("append").parquet(self._path("repaired"))
+
     def write_counts(self, counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
 
@@ -77,7 +86,9 @@ class KeyedPaymentTable:
         return self._read("log")
 
     def rejects(self) -> DataFrame | None:
-        return self._read("rejects")
+        """Rejected messages, but for those repaired since."""
+        rejects, repaired = self._read("rejects"), self._read("repaired")
+        return rejects if rejects is None or repaired is None else rejects.join(repaired.select("seq"), "seq", "left_anti")
 
     def counts(self) -> DataFrame | None:
         return self._read("counts")
@@ -98,9 +109,13 @@ class KeyedPaymentTable:
         return (row["snapshot"], row["through"]) if row else None
 
     def items(self) -> DataFrame:
-        """Rows that can still be current, each with the number of messages it stands for."""
+        """Rows that can still be current, each with the number of messages it stands for.
+
+        ``repaired`` tells which come from repaired messages. Compaction leaves those where they are.
+        """
         log = self.log()
         manifest = self._manifest()
+        repaired = self._read("repaired")
         if log is None and manifest is None:
             raise FileNotFoundError(f"{self.root}: no items written yet")
         parts = []
@@ -114,10 +129,13 @@ class KeyedPaymentTable:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        out = out.withColumn("repaired", F.lit(False))
+        if repaired is not None:
+            out = out.unionByName(repaired.withColumns({"versions": F.lit(1).cast("bigint"), "repaired": F.lit(True)}))
         return out
 
     def current(self) -> DataFrame:
-        """One row per transaction_id: its latest item, ``last_seq`` and ``versions``."""
+        """One row per transaction_id: its latest item, ``last_seq``, ``versions`` and ``repaired``."""
         latest = latest_by_key(self.items(), "transaction_id", "seq", versions="versions")
         return latest.withColumnRenamed("seq", "last_seq")
 
@@ -177,8 +195,10 @@ class KeyedPaymentTable:
 
     def stored_rows(self) -> DataFrame:
         """All item rows left in storage, replaced ones included, without picking the latest."""
-        log, snapshots = self.log(), self._read("snapshots")
+        log, snapshots, repaired = self.log(), self._read("snapshots"), self._read("repaired")
         parts = []
+        if repaired is not None:
+            parts.append(repaired.withColumn("versions", F.lit(1).cast("bigint")).withColumnRenamed("seq", "last_seq"))
         if snapshots is not None:
             parts.append(snapshots.drop("through"))
         if log is not None:

@@ -64,6 +64,13 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
+def repair_rejects(table: KeyedPaymentTable) -> None:
+    """Store rejected messages whose amount was a number in quotes; each takes its place in arrival order."""
+    rejects = table.rejects()
+    if rejects is not None:
+        table.write_repaired(payments.items_from_decoded(payments.unquoted_amounts(rejects)))
+
+
 STREAM_COLUMNS = ["transaction_id", "user_id", "amount", "currency", "merchant", "transaction_timestamp_utc",
                   "transaction_category", "processed_at_utc", "last_seq", "payload"]
 
