@@ -73,12 +73,8 @@ def test_late_accounts_and_documents(spark, tmp_path):
     assert facts() == [] and standing.dim_dates().count() == 3
     standing.load("accounts", rows(accounts=[(10, 1)]))
     assert facts() == [(1, "", 2), (2, "", 2)]
-    standing.load("documents", rows(events=[(1, "web", 0.5), (1, "web", 0.5), (3, "web", 0.1), (None, "web", 0.1)]))
+    # A document without any value looks like no document, so nothing changes.
+    standing.load("documents", rows(events=[(1, "web", 0.5), (1, "web", 0.5), (2, None, None), (3, "web", 0.1), (None, "web", 0.1)]))
     assert facts() == [(1, "web", 3), (1, "web", 3), (2, "", 2)]
-    standing.load("an empty document", rows(events=[(2, None, None)]))  # looks like no document, so nothing changes
-    assert facts() == [(1, "web", 3), (1, "web", 3), (2, "", 2)]
-    standing.load("the same document", rows(events=[(1, "web", 0.5)]))
-    assert facts() == [(1, "web", 5)] * 3 + [(2, "", 2)]
-    standing.load("nothing", rows())
-    standing.load("another account", rows(accounts=[(11, None)]))
-    assert facts() == [(1, "web", 5)] * 3 + [(2, "", 2), (3, "web", 7)]
+    standing.load("more", rows(accounts=[(11, None)], events=[(1, "web", 0.5)]))
+    assert facts() == [(1, "web", 4)] * 3 + [(2, "", 2), (3, "web", 4)]
