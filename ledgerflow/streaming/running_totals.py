@@ -1,19 +1,22 @@
 """Running count and value of current payment items per group, kept exact under replacement.
 
-The item log is read as a stream. A stateful operator keyed by transaction_id
-remembers each id's current item; when a newer item (greater seq) arrives it
-emits a retraction of the old item's group and an insertion into the new one.
-A streaming aggregation sums these deltas per group, so a replaced item leaves
-its old group. State lives in Spark's state store, partitioned by
-transaction_id, and each id's work is one small pandas frame per micro-batch.
-Older or repeated items (replays) carry no greater seq and change nothing.
+The item log is read as a stream. A stateful operator remembers each
+transaction id's current item; when a newer item (greater seq) arrives it emits
+a retraction of the old item's group and an insertion into the new one. A
+streaming aggregation sums these deltas per group, so a replaced item leaves its
+old group. Older or repeated items (replays) carry no greater seq and change
+nothing.
+
+Ids share their state in :data:`ID_GROUPS` groups by hash, so a micro-batch
+works on whole groups of ids at once instead of calling Python for every id.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,39 +33,50 @@ GROUPINGS = {
 }
 
 
-def _delta_fn(group_cols: list[str]):
-    out_cols = [*group_cols, "d_items", "d_amount", "d_amount_n"]
+# Groups of transaction ids that share one state; a running query's checkpoint depends on it.
+ID_GROUPS = 1024
 
+
+def _pack(items: pd.DataFrame) -> bytes:
+    """Items as compressed Arrow data."""
+    table = pa.Table.from_pandas(items, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(packed).read_pandas()
+
+
+def _delta_fn(group_cols: list[str]) -> Callable:
     def fn(key, frames, state):
-        best = None
-        for pdf in frames:
-            row = pdf.loc[pdf["seq"].idxmax()]
-            if best is None or row["seq"] > best["seq"]:
-                best = row
-        old = state.get if state.exists else None
-        rows = []
-        if best is not None and (old is None or int(best["seq"]) > old[0]):
-            if old is not None:
-                amount = None if old[-1] is None else -Decimal(old[-1])
-                rows.append((*old[1:-1], -1, amount, 0 if amount is None else -1))
-            new_amount = best["amount"]
-            new_amount = None if new_amount is None or pd.isna(new_amount) else Decimal(new_amount)
-            groups = tuple(None if pd.isna(best[c]) else best[c] for c in group_cols)
-            rows.append((*groups, 1, new_amount, 0 if new_amount is None else 1))
-            state.update((int(best["seq"]), *groups, None if new_amount is None else str(new_amount)))
-        yield pd.DataFrame(rows, columns=out_cols)
+        arrived = pd.concat(list(frames), ignore_index=True)[["seq", "transaction_id", "amount", *group_cols]]
+        held = _unpack(state.get[0]) if state.exists else arrived.iloc[:0]
+        rows = pd.concat([held, arrived], ignore_index=True)
+        # Of equal seqs the item already held comes first and stays.
+        current = rows.sort_values("seq", ascending=False, kind="stable").drop_duplicates("transaction_id")
+        added = current[current.index >= len(held)]
+        if len(added):
+            state.update((_pack(current),))
+        replaced = held[held["transaction_id"].isin(added["transaction_id"])]
+        yield pd.concat([replaced.assign(d_items=-1), added.assign(d_items=1)])[[*group_cols, "d_items", "amount"]]
 
     return fn
 
 
 def item_deltas(items: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Per-group +1/-1 deltas of current items, keyed by transaction_id."""
+    """Per-group +1/-1 deltas of current items, each id's latest item told by seq."""
     group_schema = ", ".join(f"{c} string" for c in group_cols)
-    output = f"{group_schema}, d_items bigint, d_amount decimal(38,18), d_amount_n bigint"
-    state = f"seq bigint, {group_schema}, amount string"
-    return (items.select("seq", "transaction_id", "amount", *group_cols)
-            .groupBy("transaction_id")
-            .applyInPandasWithState(_delta_fn(group_cols), output, state, "append", GroupStateTimeout.NoTimeout))
+    id_group = F.pmod(F.xxhash64("transaction_id"), F.lit(ID_GROUPS)).alias("id_group")
+    deltas = (items.select(id_group, "seq", "transaction_id", F.col("amount").cast("string").alias("amount"), *group_cols)
+              .groupBy("id_group")
+              .applyInPandasWithState(_delta_fn(group_cols), f"{group_schema}, d_items bigint, amount string",
+                                      "items binary", "append", GroupStateTimeout.NoTimeout))
+    amount = F.col("amount").cast("decimal(38,18)")
+    return deltas.select(*group_cols, "d_items", F.when(F.col("d_items") < 0, -amount).otherwise(amount).alias("d_amount"),
+                         F.when(amount.isNull(), 0).otherwise(F.col("d_items")).alias("d_amount_n"))
 
 
 def running_totals(items: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalized, spark_rows
 from ledgerflow.plans import payments as batch
 from ledgerflow.plans import stream
+from ledgerflow.streaming import running_totals
 
 COMPARED = ["transaction_id", "user_id", "amount", "currency", "merchant", "transaction_timestamp_utc",
             "transaction_category", "last_seq"]
@@ -128,3 +131,21 @@ def test_restart_equals_uninterrupted_at_larger_scale(spark, mid_dir):
     got = stream.payment_stream_restart(spark, mid_dir)
     rows = {r.transaction_id: (tuple(r[c] for c in COMPARED), _without_stamp(r.payload)) for r in got.collect()}
     assert rows == want
+
+
+def test_one_call_replaces_items_of_many_ids():
+    state = SimpleNamespace(exists=False, get=None)
+
+    def update(value):
+        state.exists, state.get = True, value
+
+    state.update = update
+    deltas = running_totals._delta_fn(["user_id"])
+
+    def arrive(*rows):
+        items = pd.DataFrame(rows, columns=["seq", "transaction_id", "amount", "user_id"])
+        out = pd.concat(list(deltas((0,), iter([items]), state)))
+        return sorted(out.itertuples(index=False, name=None), key=str)
+
+    assert arrive((1, "a", "5", "u"), (2, "b", "7", "u"), (3, "a", "6", "v")) == [("u", 1, "7"), ("v", 1, "6")]
+    assert arrive((4, "b", "8", "w"), (3, "a", "6", "v"), (1, "a", "5", "u")) == [("u", -1, "7"), ("w", 1, "8")]
