@@ -19,29 +19,30 @@ from ledgerflow.sinks.keyed import KeyedPaymentTable
 from ledgerflow.sources.tables import RawTables
 from ledgerflow.streaming import payment_job, queue, running_totals
 
-FILE_MESSAGES = 5_000
-BATCH_FILES = 8
-TOTALS_FILES = 64
+FILE_MESSAGES = 10_000
+BATCH_FILES = 24
+TOTALS_FILES = 192
 DELIVERY_COUNTS = ["received", "stored", *payments.REJECT_REASONS]
 
 
 class _Run:
     """Folders of one run: drop folder, keyed table, checkpoints.
 
-    The drop folder gets files of up to ``file_messages`` messages and each
+    The drop folder gets files of up to ``FILE_MESSAGES`` messages and each
     trigger takes ``BATCH_FILES`` of them, so a longer queue makes more
     micro-batches and not larger ones. All micro-batches get the same number of
-    files, which keeps the cores busy in each.
+    files, which keeps the cores busy in each. A short queue is still cut into
+    ``least_batches`` of them.
     """
 
-    def __init__(self, spark: SparkSession, messages: DataFrame, name: str, file_messages: int = FILE_MESSAGES):
+    def __init__(self, spark: SparkSession, messages: DataFrame, name: str, least_batches: int = 2):
         self.spark = spark
         self.root = work_dir(spark, name)
         self.queue = f"{self.root}/queue"
         self.table = KeyedPaymentTable(spark, f"{self.root}/table")
         self.checkpoint = f"{self.root}/checkpoints/payments"
         self.schema = messages.schema
-        batches = max(1, -(-messages.count() // (file_messages * BATCH_FILES)))
+        batches = max(least_batches, -(-messages.count() // (FILE_MESSAGES * BATCH_FILES)))
         queue.publish_to_folder(messages, self.queue, batches * BATCH_FILES)
 
     def source(self) -> DataFrame:
@@ -79,7 +80,7 @@ def payment_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     next batch wrote everything but before the stream committed it. Both
     batches are replayed on restart and overwrite their own output.
     """
-    run = _Run(spark, _messages(spark, data_dir), "payment_stream_restart", file_messages=FILE_MESSAGES // 50)
+    run = _Run(spark, _messages(spark, data_dir), "payment_stream_restart", least_batches=4)
     job = payment_job.PaymentStreamJob(run.table)
     seen = {"n": 0}
 

@@ -45,8 +45,8 @@ class PaymentStreamJob:
         if "delivery" in decoded.columns:
             self.table.write_deliveries(payments.delivery_counts(decoded), batch_id)
         counts = observation.get
-        self.table.write_counts(spark.createDataFrame(list(counts.items()), "outcome string, messages bigint"),
-                                batch_id)
+        self.table.write_counts(spark.createDataFrame(list(counts.items()), "outcome string, messages bigint")
+                                .coalesce(1), batch_id)
         log.info("payment batch %s: %s", batch_id, counts)
         decoded.unpersist()
 

@@ -149,3 +149,15 @@ def test_one_call_replaces_items_of_many_ids():
 
     assert arrive((1, "a", "5", "u"), (2, "b", "7", "u"), (3, "a", "6", "v")) == [("u", 1, "7"), ("v", 1, "6")]
     assert arrive((4, "b", "8", "w"), (3, "a", "6", "v"), (1, "a", "5", "u")) == [("u", -1, "7"), ("w", 1, "8")]
+
+
+def test_restart_drill_takes_few_micro_batches(spark, mid_dir, monkeypatch):
+    tables = []
+
+    def result(table):
+        tables.append(table)
+        return table.current()
+
+    monkeypatch.setattr(stream.payment_job, "keyed_result", result)
+    stream.payment_stream_restart(spark, mid_dir)
+    assert tables[0].counts().select("batch_id").distinct().count() == 4
