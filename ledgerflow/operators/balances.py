@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import tasks_for
 from ledgerflow.operators.ordered import sorted_ranges, with_previous, with_running_totals
 
 SUM = "decimal(22,2)"
@@ -63,21 +64,25 @@ def account_statement(accounts: DataFrame, transactions: DataFrame, openings: Da
 def monthly_balances(accounts: DataFrame, transactions: DataFrame, openings: DataFrame) -> DataFrame:
     """Money in, money out and closing balance of every account for every month in which the bank had transactions.
 
-    Transactions are summed by account and month first, so what follows has at most one row for each of them.
+    Transactions are summed by account and month first, so what follows has at most one row for each of them. The rows
+    are spread over tasks by their number, so that what a task has to sort stays the same for any number of accounts.
     """
     signed = signed_amount(F.col("transaction_type"), F.col("amount"))
     dated = transactions.where(F.col("timestamp").isNotNull()).select(
         "account_id", F.trunc(F.to_date("timestamp"), "month").alias("month"), signed.alias("signed"))
-    sums = dated.groupBy("account_id", "month").agg(
+    months = dated.agg(F.sort_array(F.collect_set("month")).alias("months"))
+    tasks = tasks_for(transactions.sparkSession, max(
+        transactions.count(), accounts.count() * months.select(F.size("months")).first()[0]))
+    sums = dated.repartition(tasks, "account_id", "month").groupBy("account_id", "month").agg(
         F.sum(F.when(F.col("signed") > 0, F.col("signed"))).alias("money_in"),
         F.sum(F.when(F.col("signed") < 0, -F.col("signed"))).alias("money_out"))
-    months = dated.agg(F.sort_array(F.collect_set("month")).alias("months"))
     zero = F.lit(0).cast(SUM)
-    rows = (accounts.select("account_id", months.scalar().alias("months"))
-            .select("account_id", F.explode("months").alias("month"))
+    rows = (accounts.select("account_id").join(openings.select("account_id", "opening_balance"), "account_id", "left")
+            .select("account_id", "opening_balance", F.explode(months.scalar()).alias("month"))
+            .repartition(tasks, "account_id", "month")
             .join(sums, ["account_id", "month"], "left")
             .withColumns({c: F.coalesce(F.col(c).cast(SUM), zero) for c in ("money_in", "money_out")})
-            .join(openings.select("account_id", "opening_balance"), "account_id", "left"))
+            .repartition(tasks, "account_id"))
     through = F.sum(F.col("money_in") - F.col("money_out")).over(
         Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return rows.select("account_id", "month", "money_in", "money_out",

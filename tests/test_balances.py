@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import balances, ordered
+from ledgerflow.operators import balances, joins, ordered
 from ledgerflow.plans import balances as plans
 
 D = Decimal
@@ -92,3 +92,14 @@ def test_statements_end_at_the_expected_balance(spark, mid_dir):
     last = plans.account_statement(spark, mid_dir).groupBy("account_id").agg(F.max_by("balance_after", "entry_no").alias("end"))
     drift = plans.account_balance_drift(spark, mid_dir)
     assert last.join(drift, "account_id").where(~F.col("end").eqNullSafe(F.col("expected_balance"))).count() == 0
+
+
+@pytest.mark.parametrize("query", [plans.monthly_account_balances])
+def test_larger_tables_get_more_tasks(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert query(spark, small_dir).rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
