@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import quality, star
+from ledgerflow.operators.joins import tasks_for
 from ledgerflow.sources.tables import RawTables
 
 
@@ -22,9 +23,14 @@ def source_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions appearing more than once in the fact table."""
+    """Transactions appearing more than once in the fact table.
+
+    Events are spread by transaction over as many tasks as the tables need; their join and the counts keep to that.
+    """
     raw = RawTables(spark, data_dir)
-    return quality.fact_grain_check(star.fact_transactions(raw.transactions, raw.accounts, raw.events))
+    tasks = tasks_for(spark, raw.transactions.count() + raw.events.count())
+    events = raw.events.repartition(tasks, "transaction_id")
+    return quality.fact_grain_check(star.fact_transactions(raw.transactions, raw.accounts, events))
 
 
 def event_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import balances, joins, ordered
 from ledgerflow.plans import balances as plans
+from ledgerflow.plans import quality
 
 D = Decimal
 
@@ -94,7 +95,7 @@ def test_statements_end_at_the_expected_balance(spark, mid_dir):
     assert last.join(drift, "account_id").where(~F.col("end").eqNullSafe(F.col("expected_balance"))).count() == 0
 
 
-@pytest.mark.parametrize("query", [plans.monthly_account_balances])
+@pytest.mark.parametrize("query", [plans.monthly_account_balances, quality.fact_grain_check])
 def test_larger_tables_get_more_tasks(spark, small_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "TASK_ROWS", 100)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
