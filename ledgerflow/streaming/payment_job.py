@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,21 +33,23 @@ class PaymentStreamJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's items, rejects and counts (each idempotent per batch_id).
 
-        The batch is decoded once and cached; its outcome counts are observed
-        while the items are written, so counting costs no extra pass. Messages
-        that carry the number of their ``delivery`` are counted by it as well.
+        The batch is judged once and cached with its bodies; accepted ones are
+        parsed again for their items, which is cheaper than caching every field.
+        Outcome counts are observed while the items are written, so counting
+        costs no extra pass. Messages that carry the number of their
+        ``delivery`` are counted by it as well.
         """
         spark = batch.sparkSession
-        decoded = payments.decode_messages(batch, spread_first=False).drop("_doc").persist()
+        decoded = payments.decode_messages(batch, spread_first=False).select(*batch.columns, "reject_reason").persist()
         observation = Observation(f"payment_batch_{batch_id}")
         observed = decoded.observe(observation, *payments.outcome_counts())
-        self.table.write_batch(payments.items_from_decoded(observed), batch_id)
+        self.table.write_batch(payments.items_from_decoded(payments.read_fields(observed)), batch_id)
         self.table.write_rejects(payments.rejected(decoded), batch_id)
         if "delivery" in decoded.columns:
             self.table.write_deliveries(payments.delivery_counts(decoded), batch_id)
         counts = observation.get
-        self.table.write_counts(spark.createDataFrame(list(counts.items()), "outcome string, messages bigint")
-                                .coalesce(1), batch_id)
+        rows = pa.table({"outcome": pa.array(counts, pa.string()), "messages": pa.array(counts.values(), pa.int64())})
+        self.table.write_counts(spark.createDataFrame(rows).coalesce(1), batch_id)
         log.info("payment batch %s: %s", batch_id, counts)
         decoded.unpersist()
 

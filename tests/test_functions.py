@@ -188,3 +188,11 @@ def test_every_file_needs_the_key_column(spark, tmp_path):
     spark.sql("SELECT 'atm' AS device_type").write.mode("append").parquet(folder)
     with pytest.raises(Exception, match="missing"):
         read_transaction_events(spark, folder).select("transaction_id").collect()
+
+
+def test_flat_bodies_are_told_without_building_text(spark):
+    # Made-up bodies: brackets inside strings do not count, anything after the value does.
+    bodies = [('{"a": "x[{]"}', True), (' [1, "\\"}"] ', True), ('{"a": {"b": 1}}', False), ('{"a": 1} x', False),
+              ('{"a": 1}{}', False), ('{"a": 1} "', False), ("12", False), ('{"a": "' + "long " * 50_000 + '"}', True)]
+    rows = spark.createDataFrame([(b,) for b, _ in bodies], "body string").select(m.is_flat(F.col("body")).alias("flat"))
+    assert [r.flat for r in rows.collect()] == [flat for _, flat in bodies]
