@@ -45,6 +45,7 @@ TEMPLATES = {
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+MOST_CHANGED = 0.2  # of a notice's words, in documents of the corpus: copies are often reworded a little
 WORD = re.compile(r"\w(?:[\w.+-]*\w)?")
 COMMENT_WORD = re.compile(r"^[ \t]*(?:rem|dnl)(?=[ \t])", re.I | re.M)  # comment signs that look like words
 
@@ -67,20 +68,28 @@ def cue_words(notices: list[list[str]], most_changed: float = 0.0) -> set[str]:
             sorted(set(notice), key=lambda w: (-shared[w] * len(w), -len(w), w))[:int(most_changed * len(notice)) + 1]}
 
 
+def naming_words(notice: str) -> set[str]:
+    """Words that tell which license a notice names: those with a capital or a digit, but for the first."""
+    return {word.lower() for word in WORD.findall(notice)[1:] if word != word.lower() or re.search(r"\d", word)}
+
+
 class LicenseMatcher:
     """Finds the notices that a text repeats, however its lines are broken."""
 
     def __init__(self, templates: dict[str, list[str]], most_changed: float = 0.0):
-        """``most_changed``: share of a notice's words that may be missing or added; 0 asks for its exact wording."""
+        """``most_changed``: share of a notice's words that may be missing or added; 0 asks for its exact wording.
+
+        The words that name the license may never be missing.
+        """
         self.plain, self.most_changed = zstandard.ZstdCompressor(), most_changed
         self.notices = []
         for name, texts in templates.items():
             for text in texts:
                 words = WORD.findall(text.lower())
                 content = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.notices.append((name, words, zstandard.ZstdCompressor(dict_data=content)))
-        self.cues = cue_words([words for _, words, _ in self.notices], most_changed)
-        self.longest = max((int(len(words) * (1 + most_changed)) for _, words, _ in self.notices), default=1)
+                self.notices.append((name, words, naming_words(text), zstandard.ZstdCompressor(dict_data=content)))
+        self.cues = cue_words([words for _, words, _, _ in self.notices], most_changed)
+        self.longest = max((int(len(words) * (1 + most_changed)) for _, words, _, _ in self.notices), default=1)
 
     def find(self, text: str) -> list[Match]:
         """All notices of a text in order.
@@ -108,16 +117,17 @@ class LicenseMatcher:
             return []
         data, found = " ".join(words).encode(), []
         alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(compressor.compress(data)) / alone, -n) for n, (_, _, compressor) in
+        ranked = sorted(((1 - len(compressor.compress(data)) / alone, -n) for n, (_, _, _, compressor) in
                          enumerate(self.notices)), reverse=True)
         for reduction, n in ranked:
-            name, notice, _ = self.notices[-n]
+            name, notice, naming, _ = self.notices[-n]
             left = words
             while True:
                 span, missing, added = differences(notice, left)
                 if not span or len(missing) + len(added) > self.most_changed * len(notice):
                     break
-                found.append((start + span.start, start + span.stop, reduction, Match(0, name, reduction, missing, added)))
+                if naming.issubset(left[span.start:span.stop]):
+                    found.append((start + span.start, start + span.stop, reduction, Match(0, name, reduction, missing, added)))
                 left = [*left[:span.start], *[""] * len(span), *left[span.stop:]]
         return found
 
@@ -154,5 +164,5 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """License notices in the documents of the corpus."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    """License notices in the documents of the corpus, slightly reworded ones included."""
+    return scan_licenses(read_table(spark, data_dir, "documents"), most_changed=MOST_CHANGED)

@@ -174,6 +174,18 @@ def test_license_wording_decides(spark):
     assert {(r.doc_id, r.block, r.license) for r in found} == {(1, 1, "CC-BY-NC-4.0"), (2, 0, "CC-BY-4.0")}
 
 
+def test_reworded_license_notices_are_found(spark, tmp_path):
+    # Made-up rewordings: the first two keep the license's name, the others name another license or none.
+    texts = ["Permission is hereby granted, free of charge, to any individual obtaining a copy of this program and "
+             "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+             "This work is licensed under the Creative Commons Attribution 4.0 International License.",
+             "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+             "Released under the License."]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = licenses.document_licenses(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "MIT"), (1, "CC-BY-4.0")}
+
+
 def test_wrapped_license_notices_are_found():
     # The usual opening sentences, in the line breaks and comment signs of source headers; the program around is made up.
     mit = """x = 1
