@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import byte_slices, word_codes
 from ledgerflow.llm.corpus import bounded_sample, fit_in_task, held_out, read_table
+from ledgerflow.operators.keys import nearest_rank_values
 
 HASH_BITS = 18
 TRAIN_ROWS = 1_500
@@ -231,14 +232,16 @@ def language_of(spark: SparkSession, model: ChainModel | None):
     return predict
 
 
-def least_familiar(docs: DataFrame, predict: Callable[[str], Column], max_rows: int = TRAIN_ROWS) -> float:
+def least_familiar(docs: DataFrame, predict: Callable[[str], Column]) -> float:
     """Share of familiar words below which a text is in none of the learnt languages.
 
-    It lies a quarter below what all but one in a hundred held-out documents with a known language reach; 0 without any.
+    It lies a quarter below what all but one in a hundred of all held-out documents with a known language reach; 0 without any.
     """
     known = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & held_out(F.col("doc_id")))
-    sample = bounded_sample(known, "doc_id", max_rows).select(predict("text")["familiar"].alias("familiar"))
-    reached = sample.filter("familiar > 0").agg(F.percentile("familiar", F.lit(0.01))).first()[0]
+    # The always-true test keeps Spark from moving filters below the prediction, which would then run twice.
+    shares = known.select(F.when(F.spark_partition_id() >= 0, predict("text")["familiar"]).alias("familiar"))
+    met = shares.select(F.when(F.col("familiar") > 0, F.col("familiar")).alias("familiar"))
+    reached = nearest_rank_values(met, "familiar", {"least": 0.01}).first()["least"]
     return 0.75 * (reached or 0.0)
 
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerflow.llm import stages
+from ledgerflow.llm import language, stages
+from ledgerflow.llm.corpus import held_out
 from test_operators import ODD, SCHEMA, made_up_docs
 
 
@@ -48,6 +49,13 @@ def test_documents_in_a_language_never_learnt_go(spark, corpus):
     assert {r.doc_id for r in known.select("doc_id").collect()} == {*range(240), 1003}
 
 
+def test_language_threshold_counts_every_held_out_document(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "string(xxhash64(id) & 1048575) AS text", "'en' AS lang")
+    shares = sorted(int(r.text) for r in docs.filter(held_out(F.col("doc_id"))).collect())
+    least = language.least_familiar(docs, lambda text: F.struct(F.col(text).cast("double").alias("familiar")))
+    assert least == 0.75 * shares[-(-len(shares) // 100) - 1]
+
+
 def test_stages_take_empty_tables_and_keep_columns(spark, corpus):
     docs, folder = corpus
     for _, stage in corpus_pipeline.STAGES:
