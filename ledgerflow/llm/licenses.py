@@ -115,12 +115,14 @@ class LicenseMatcher:
         """(first word, end, reduction, match) of every notice in a block that begins at word ``start`` of its text."""
         if self.cues.isdisjoint(words):
             return []
-        data, found = " ".join(words).encode(), []
+        data, held, found = " ".join(words).encode(), set(words), []
         alone = len(self.plain.compress(data))
         ranked = sorted(((1 - len(compressor.compress(data)) / alone, -n) for n, (_, _, _, compressor) in
                          enumerate(self.notices)), reverse=True)
         for reduction, n in ranked:
             name, notice, naming, _ = self.notices[-n]
+            if not naming <= held or len(set(notice) - held) > self.most_changed * len(notice):
+                continue  # too many of its words are nowhere in the block
             left = words
             while True:
                 span, missing, added = differences(notice, left)
@@ -158,7 +160,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                             for part in byte_slices(batch) for text in part.to_pylist()], kind)
 
     cues = cue_words([WORD.findall(text.lower()) for texts in templates.values() for text in texts], most_changed)
-    suspects = docs.filter(F.col("text").rlike("(?iu)" + "|".join(re.escape(word) for word in sorted(cues))))
+    start = r"(?iu)(?<![\p{L}\p{Nd}_])"  # cue words are looked for only where a word begins
+    suspects = docs.filter(F.col("text").rlike(f"{start}(?:{'|'.join(re.escape(word) for word in sorted(cues))})"))
     notices = suspects.select("doc_id", F.explode(find.asNondeterministic()("text")).alias("notice"))
     return notices.select("doc_id", "notice.*")
 
