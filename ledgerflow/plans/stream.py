@@ -21,7 +21,6 @@ from ledgerflow.streaming import payment_job, queue, running_totals
 
 FILE_MESSAGES = 10_000
 BATCH_FILES = 24
-TOTALS_FILES = 192
 DELIVERY_COUNTS = ["received", "stored", *payments.REJECT_REASONS]
 
 
@@ -108,8 +107,9 @@ def _totals(spark: SparkSession, data_dir: str, grouping: str) -> DataFrame:
     run = _processed(spark, _messages(spark, data_dir), f"totals_{grouping}")
     cols = running_totals.GROUPINGS[grouping]
     out = f"{run.root}/totals_{grouping}"
+    # Every micro-batch rewrites the state of the ids held so far, so the waiting log is taken in one.
     q = running_totals.start_totals(spark, run.table.log_path, cols, out, f"{run.root}/checkpoints/{grouping}",
-                                    max_files_per_trigger=TOTALS_FILES)
+                                    max_files_per_trigger=None)
     q.awaitTermination()
     return running_totals.read_totals(spark, out, cols)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import normalized, spark_rows
 from ledgerflow.plans import payments as batch
 from ledgerflow.plans import stream
+from ledgerflow.sinks.keyed import KeyedPaymentTable
 from ledgerflow.streaming import running_totals
 
 COMPARED = ["transaction_id", "user_id", "amount", "currency", "merchant", "transaction_timestamp_utc",
@@ -161,3 +162,17 @@ def test_restart_drill_takes_few_micro_batches(spark, mid_dir, monkeypatch):
     monkeypatch.setattr(stream.payment_job, "keyed_result", result)
     stream.payment_stream_restart(spark, mid_dir)
     assert tables[0].counts().select("batch_id").distinct().count() == 4
+
+
+def test_totals_take_a_long_waiting_log_in_one_micro_batch(spark, tmp_path, monkeypatch):
+    table = KeyedPaymentTable(spark, str(tmp_path / "table"))
+    items = spark.range(400).select(
+        F.col("id").alias("seq"), F.concat(F.lit("t"), F.col("id") % 300).alias("transaction_id"),
+        F.concat(F.lit("u"), (F.col("id") / 100).cast("int")).alias("user_id"), F.lit(2).cast("decimal(38,18)").alias("amount"))
+    table.write_batch(items.repartition(200), 0)
+    monkeypatch.setattr(stream, "_messages", lambda *_: None)
+    monkeypatch.setattr(stream, "_processed", lambda *_: SimpleNamespace(root=str(tmp_path), table=table))
+    got = stream.user_payment_totals_stream(spark, "")
+    # Items 300 to 399 replace the first hundred, which were all of u0.
+    assert {(r.user_id, r.items, int(r.total_amount)) for r in got.collect()} == {("u1", 100, 200), ("u2", 100, 200), ("u3", 100, 200)}
+    assert len(list((tmp_path / "totals_user_id").glob("batch_id=*"))) == 1
