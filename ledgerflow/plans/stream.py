@@ -19,7 +19,7 @@ from ledgerflow.sinks.keyed import KeyedPaymentTable
 from ledgerflow.sources.tables import RawTables
 from ledgerflow.streaming import payment_job, queue, running_totals
 
-FILE_MESSAGES = 10_000
+FILE_MESSAGES = 50_000
 BATCH_FILES = 24
 DELIVERY_COUNTS = ["received", "stored", *payments.REJECT_REASONS]
 
@@ -29,9 +29,10 @@ class _Run:
 
     The drop folder gets files of up to ``FILE_MESSAGES`` messages and each
     trigger takes ``BATCH_FILES`` of them, so a longer queue makes more
-    micro-batches and not larger ones. All micro-batches get the same number of
-    files, which keeps the cores busy in each. A short queue is still cut into
-    ``least_batches`` of them.
+    micro-batches and not larger ones. Each has a fixed cost of a second or more,
+    so files are large enough to make that small beside the work on their messages.
+    All micro-batches get the same number of files, which keeps the cores busy in
+    each. A short queue is still cut into ``least_batches`` of them.
     """
 
     def __init__(self, spark: SparkSession, messages: DataFrame, name: str, least_batches: int = 2):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import payment_rules as R
 from conftest import sf_dir
+from ledgerflow.functions import messages as m
 from ledgerflow.operators import payments
 from ledgerflow.plans import payments as plans
 from ledgerflow.plans import stream
@@ -259,3 +260,21 @@ def test_merchant_daily_payments_match_rules(spark, odd_dir):
     got = {(r.merchant, r.currency, r.event_date): (r.items, r.total_amount)
            for r in plans.merchant_daily_payments(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_payloads_from_typed_columns_read_as_serialised_objects(spark):
+    """Messages made up for the test: known fields only, and each thing that needs the whole object."""
+    known = {"transaction_id": "t", "user_id": 'q"\\\n\u0001/é€😀', "currency": "", "merchant": "1234567890123456.50"}
+    bodies = [known | more for more in (
+        {}, {"amount": 12}, {"amount": -0.5}, {"amount": True}, {"amount": 9223372036854775807}, {"amount": 10**25},
+        {"amount": 1e300}, {"amount": 0.1234567890123456789}, {"merchant": None}, {"user_id": 5}, {"note": [1.50, {"a": "b"}]},
+        {"transaction_category": "x"}, {"processed_at_utc": None})]
+    df = spark.createDataFrame([(i, json.dumps(b)) for i, b in enumerate(bodies)], "seq long, body string")
+    typed = payments.tiered(df)
+    sets = {"transaction_category": F.col("transaction_category"), "processed_at_utc": F.lit("2025-11-01T00:00:00")}
+    whole = m.shortest_numbers(m.object_json(m.with_fields(F.col("_fields"), **sets)))
+    rows = payments.with_payload(typed, **sets).select("seq", "payload", whole.alias("whole")).collect()
+    assert len(rows) == len(bodies)
+    for r in rows:
+        got, want = (json.loads(text, parse_float=Decimal, object_pairs_hook=list) for text in (r.payload, r.whole))
+        assert got == want

@@ -176,3 +176,9 @@ def test_totals_take_a_long_waiting_log_in_one_micro_batch(spark, tmp_path, monk
     # Items 300 to 399 replace the first hundred, which were all of u0.
     assert {(r.user_id, r.items, int(r.total_amount)) for r in got.collect()} == {("u1", 100, 200), ("u2", 100, 200), ("u3", 100, 200)}
     assert len(list((tmp_path / "totals_user_id").glob("batch_id=*"))) == 1
+
+
+def test_a_long_queue_takes_few_micro_batches(spark):
+    messages = spark.range(500_000).select(F.col("id").alias("seq"), F.lit("{}").alias("body"))
+    run = stream._Run(spark, messages, "long_queue")
+    assert len(spark.read.parquet(run.queue).inputFiles()) == 2 * stream.BATCH_FILES
